@@ -10,3 +10,10 @@ Layers:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the few Arrow batch functions by value, so executors need no install of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows a dimension side may hold before a join falls back from broadcast to a shuffle join.
@@ -48,12 +48,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side; larger sides stay shuffle joins.
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       weight: Column | None = None) -> DataFrame:
+    """Hint a broadcast only after measuring the side; larger sides stay shuffle joins.
 
-    The count is one small job over a dimension table; it proves the bound the
-    broadcast relies on instead of trusting an estimate.
+    The measure is one small job over a dimension table: its row count, or the sum of
+    ``weight`` per row (e.g. nested elements) when rows vary in size. It proves the
+    bound the broadcast relies on instead of trusting an estimate.
     """
-    if df.count() <= max_rows:
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    size = df.agg(measure.alias("n")).first()["n"] or 0
+    if size <= max_rows:
         return F.broadcast(df)
     return df

@@ -43,69 +43,80 @@ def _u32(h: str, le: str, off: str) -> str:
     return f"CAST(conv({_word(h, le, off, 4)}, 16, 10) AS BIGINT)"
 
 
-def _f64(h: str, le: str, off: str) -> str:
-    """IEEE-754 double at byte offset ``off``, rebuilt exactly from its bits."""
-    w = _word(h, le, off, 8)
-    hi = f"CAST(conv(substr({w}, 1, 8), 16, 10) AS BIGINT)"
-    lo = f"CAST(conv(substr({w}, 9, 8), 16, 10) AS BIGINT)"
-    sign = f"(1.0D - 2.0D * shiftright({hi}, 31))"
+def _bits(word: str) -> str:
+    """(hi, lo) 32-bit halves of a 16-hex-digit word, as a struct."""
+    return (f"named_struct('hi', CAST(conv(substr({word}, 1, 8), 16, 10) AS BIGINT), "
+            f"'lo', CAST(conv(substr({word}, 9, 8), 16, 10) AS BIGINT))")
+
+
+def _double(hi: str, lo: str) -> str:
+    """IEEE-754 double from its high and low 32-bit halves, rebuilt exactly."""
     exp = f"(shiftright({hi}, 20) & 2047)"
     mant = f"(({hi} & 1048575) * 4294967296 + {lo})"
-    magnitude = (
-        f"(CASE WHEN {exp} = 2047 THEN (CASE WHEN {mant} = 0 THEN double('Infinity') ELSE double('NaN') END) "
-        f"WHEN {exp} = 0 THEN CAST({mant} AS DOUBLE) * pow(2.0D, -1074) "
-        f"ELSE CAST({mant} + 4503599627370496 AS DOUBLE) * pow(2.0D, {exp} - 1075) END)"
-    )
-    return f"({sign} * {magnitude})"
-
-
-def _header(h: str, expected_type: int) -> tuple[str, str, str]:
-    """(little-endian flag, type-is-expected flag, byte offset of the body)."""
-    le = f"(substr({h}, 1, 2) = '01')"
-    valid_order = f"(substr({h}, 1, 2) IN ('00', '01'))"
-    t = _u32(h, le, "1")
-    ok = (f"({valid_order} AND length({h}) >= 10 AND ({t} & {_Z_OR_M_FLAGS}) = 0 "
-          f"AND ({t} & 268435455) = {expected_type})")
-    body = f"(CASE WHEN ({t} & {_SRID_FLAG}) <> 0 THEN 9 ELSE 5 END)"
-    return le, ok, body
-
-
-def point_xy(hex_col: str) -> Column:
-    """Struct (x, y) of a WKB point held as hex text in column ``hex_col``; null when invalid."""
-    h = f"`{hex_col}`"
-    le, ok, body = _header(h, WKB_POINT)
-    expr = (f"CASE WHEN {ok} AND length({h}) >= 2 * ({body} + 16) "
-            f"THEN named_struct('x', {_f64(h, le, body)}, 'y', {_f64(h, le, f'{body} + 8')}) END")
-    return F.expr(expr)
-
-
-def line_points(hex_col: str) -> Column:
-    """Vertices of a WKB line string held as hex text in ``hex_col``; null when invalid."""
-    h = f"`{hex_col}`"
-    le, ok, body = _header(h, WKB_LINESTRING)
-    n = _u32(h, le, body)
-    first = f"({body} + 4 + 16 * i)"
-    pts = (f"transform(sequence(0, {n} - 1), i -> named_struct('x', {_f64(h, le, first)}, "
-           f"'y', {_f64(h, le, f'{first} + 8')}))")
-    expr = (f"CASE WHEN {ok} AND length({h}) >= 2 * ({body} + 4) "
-            f"AND length({h}) >= 2 * ({body} + 4 + 16 * {n}) "
-            f"THEN (CASE WHEN {n} = 0 THEN array() ELSE {pts} END) END")
-    return F.expr(expr).cast(LINE_TYPE)
+    sign = f"(1.0D - 2.0D * shiftright({hi}, 31))"
+    return (f"({sign} * (CASE WHEN {exp} = 2047 THEN (CASE WHEN {mant} = 0 THEN double('Infinity') "
+            f"ELSE double('NaN') END) "
+            f"WHEN {exp} = 0 THEN CAST({mant} AS DOUBLE) * pow(2.0D, -1074) "
+            f"ELSE CAST({mant} + 4503599627370496 AS DOUBLE) * pow(2.0D, {exp} - 1075) END))")
+
+
+def _bind(value: str, var: str, body: str) -> str:
+    """Evaluate ``value`` once and use it as ``var`` inside ``body``."""
+    return f"transform(array({value}), {var} -> {body})[0]"
+
+
+def _decode(geom: str, expected_type: int, body: str) -> str:
+    """Parse the WKB header of column ``geom`` and evaluate ``body`` for valid input.
+
+    Inside ``body``: ``h`` is the hex text, ``a.le`` the byte order flag and ``c.off``
+    the byte offset after the header (and SRID word, when present).
+    """
+    h_expr = f"hex(`{geom}`)"
+    a_expr = ("named_struct('le', substr(h, 1, 2) = '01', "
+              "'ok', coalesce(length(h) >= 10 AND substr(h, 1, 2) IN ('00', '01'), false))")
+    t_expr = f"CASE WHEN a.ok THEN {_u32('h', 'a.le', '1')} END"
+    c_expr = (f"named_struct('ok', coalesce((t & {_Z_OR_M_FLAGS}) = 0 AND (t & 268435455) = {expected_type}, false), "
+              f"'off', CASE WHEN (t & {_SRID_FLAG}) <> 0 THEN 9 ELSE 5 END)")
+    inner = f"CASE WHEN c.ok THEN {body} END"
+    return _bind(h_expr, "h", _bind(a_expr, "a", _bind(t_expr, "t", _bind(c_expr, "c", inner))))
+
+
+def _xy(off: str, var: str) -> str:
+    """A struct (x, y) read at byte offset ``off``; ``var`` names the bound bit halves."""
+    bits = (f"named_struct('x', {_bits(_word('h', 'a.le', off, 8))}, "
+            f"'y', {_bits(_word('h', 'a.le', f'{off} + 8', 8))})")
+    point = (f"named_struct('x', {_double(f'{var}.x.hi', f'{var}.x.lo')}, "
+             f"'y', {_double(f'{var}.y.hi', f'{var}.y.lo')})")
+    return _bind(bits, var, point)
+
+
+def point_xy(geom_col: str) -> Column:
+    """Struct (x, y) of the WKB point in ``geom_col``; null when it does not decode."""
+    body = "CASE WHEN length(h) >= 2 * (c.off + 16) THEN " + _xy("c.off", "b") + " END"
+    return F.expr(_decode(geom_col, WKB_POINT, body)).cast(POINT_TYPE)
+
+
+def line_points(geom_col: str) -> Column:
+    """Vertices of the WKB line string in ``geom_col``; null when it does not decode."""
+    n = _u32("h", "a.le", "c.off")
+    pts = f"transform(sequence(0, n - 1), i -> {_xy('(c.off + 4 + 16 * i)', 'b')})"
+    body = (f"CASE WHEN length(h) >= 2 * (c.off + 4) THEN "
+            + _bind(n, "n", f"CASE WHEN length(h) >= 2 * (c.off + 4 + 16 * n) THEN "
+                            f"(CASE WHEN n = 0 THEN array() ELSE {pts} END) END")
+            + " END")
+    return F.expr(_decode(geom_col, WKB_LINESTRING, body)).cast(LINE_TYPE)
 
 
 def decode_point_columns(df: DataFrame, geom_col: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Add ``lon`` and ``lat`` decoded from the WKB point in ``geom_col``."""
-    tmp = "_roadlens_hex"
-    return (df.withColumn(tmp, F.hex(geom_col))
-              .withColumn("_roadlens_pt", point_xy(tmp))
+    """Add ``lon`` and ``lat`` decoded from the WKB point in ``geom_col`` (null when invalid)."""
+    return (df.withColumn("_roadlens_pt", point_xy(geom_col))
               .withColumns({lon: F.col("_roadlens_pt.x"), lat: F.col("_roadlens_pt.y")})
-              .drop(tmp, "_roadlens_pt"))
+              .drop("_roadlens_pt"))
 
 
 def decode_line_column(df: DataFrame, geom_col: str, out: str = "points") -> DataFrame:
-    """Add ``out``: the vertices of the WKB line string in ``geom_col``."""
-    tmp = "_roadlens_hex"
-    return df.withColumn(tmp, F.hex(geom_col)).withColumn(out, line_points(tmp)).drop(tmp)
+    """Add ``out``: the vertices of the WKB line string in ``geom_col`` (null when invalid)."""
+    return df.withColumn(out, line_points(geom_col))
 
 
 def _fmt_number(c: Column) -> Column:

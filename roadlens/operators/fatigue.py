@@ -75,10 +75,11 @@ def driver_metrics(window_trips: DataFrame, as_of: Column | int, keys: Sequence[
     )
 
 
-def patterns_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",)) -> DataFrame:
+def patterns_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",), extra: Sequence[str] = ()) -> DataFrame:
+    """The rounded six-metric report; ``extra`` metric columns are passed through."""
     t = F.col("driving_minutes")
     return m.select(
-        *keys, F.col("total_trips").cast("bigint"),
+        *keys, *extra, F.col("total_trips").cast("bigint"),
         TP.round1(t).alias("total_driving_time_minutes"),
         TP.round1(t / F.col("total_trips")).alias("average_trip_duration_minutes"),
         F.when(t > 0, TP.round1(F.col("night_minutes") / t * 100.0)).otherwise(F.lit(0.0))

@@ -8,6 +8,7 @@ from roadlens.operators import fatigue as FT
 from roadlens.operators import sessions as S
 from roadlens.operators import trips as T
 from roadlens.plans import ANALYSIS_AS_OF
+from roadlens.session import cut_lineage
 from roadlens.sources.trajectories import load_trajectories
 
 # Local midnights ending each day of the loaded span, 2025-03-03 to 2025-03-30.
@@ -16,7 +17,13 @@ DAILY_AS_OFS = [SPAN_START + k * 86_400 for k in range(1, 29)]
 
 
 def _window(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF) -> DataFrame:
-    return S.trips_in_window(T.trip_info(load_trajectories(spark, base_dir)), as_of)
+    """Trips of the look-back, materialised once in the checkpoint folder.
+
+    The window needs only five narrow columns, while deriving them reads the fix-time
+    arrays; the sums, the sessions and their stitching all reuse the checkpoint instead
+    of rescanning the trajectories.
+    """
+    return cut_lineage(S.trips_in_window(T.trip_info(load_trajectories(spark, base_dir)), as_of))
 
 
 def trips_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,5 +67,7 @@ def rest_methods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    lo, hi = DAILY_AS_OFS[0] - 7 * 86_400, DAILY_AS_OFS[-1]
     trips = T.trip_info(load_trajectories(spark, base_dir))
-    return FT.daily_fatigue_grades(trips, DAILY_AS_OFS)
+    span = cut_lineage(trips.filter(trips["begin_time"].between(lo, hi) & trips["devid"].isNotNull()))
+    return FT.daily_fatigue_grades(span, DAILY_AS_OFS)

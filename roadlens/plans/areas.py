@@ -72,3 +72,56 @@ def build_area_members(spark: SparkSession, base_dir: str) -> DataFrame:
     unmatched = A.unmatched_members(members, relations).count()
     return spark.createDataFrame([(expected, loaded, exported, unmatched)],
                                  "member_rows bigint, loaded_rows bigint, exported_rows bigint, unmatched_members bigint")
+
+
+# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+
+_AREAS = """
+WITH rel AS (
+  SELECT id, map_from_entries(list_transform(list_filter(map_entries(tags), lambda e: e.value IS NOT NULL),
+                                             lambda e: {'key': e.key, 'value': substr(e.value, 1, 255)})) AS tags
+  FROM relations WHERE tags IS NOT NULL),
+areas AS (
+  SELECT m.member_id AS id, m.relation_id, m.member_type, m.sequence_id, coalesce(cardinality(r.tags), 0) AS n_tags,
+         coalesce(list_contains(map_keys(r.tags), 'name'), false) AS has_name,
+         coalesce(list_contains(map_keys(r.tags), 'type'), false) AS has_type
+  FROM relation_members m LEFT JOIN rel r ON m.relation_id = r.id)
+"""
+
+UNMATCHED_MEMBERS_SQL = """
+SELECT relation_id, member_id, member_type, sequence_id FROM relation_members m
+WHERE NOT EXISTS (SELECT 1 FROM relations r WHERE r.id = m.relation_id AND r.tags IS NOT NULL)
+"""
+
+RELATION_ID_OVERLAP_SQL = """
+SELECT (SELECT count(DISTINCT relation_id) FROM relation_members)::BIGINT AS member_relation_ids,
+       (SELECT count(DISTINCT id) FROM relations)::BIGINT AS relation_ids,
+       (SELECT count(*) FROM (SELECT relation_id FROM relation_members INTERSECT SELECT id FROM relations))::BIGINT
+         AS common_ids
+"""
+
+MEMBER_TYPE_COUNTS_SQL = """
+SELECT member_type, count(*)::BIGINT AS member_rows FROM relation_members
+WHERE member_type IS NOT NULL GROUP BY member_type
+"""
+
+DUPLICATE_MEMBERS_SQL = """
+SELECT * FROM (SELECT member_id AS id, relation_id, member_type, sequence_id,
+                      count(*) OVER (PARTITION BY member_id) AS occurrences FROM relation_members)
+WHERE occurrences > 1
+"""
+
+TAG_COVERAGE_SQL = _AREAS + """
+SELECT count(*)::BIGINT AS total_rows, count_if(n_tags = 0)::BIGINT AS empty_tags,
+       count_if(n_tags > 0)::BIGINT AS with_tags, count_if(has_name)::BIGINT AS with_name,
+       count_if(has_type)::BIGINT AS with_type
+FROM areas
+"""
+
+NULL_PROFILE_SQL = """
+SELECT 'id' AS column_name, count_if(member_id IS NULL)::BIGINT AS null_count FROM relation_members
+UNION ALL SELECT 'relation_id', count_if(relation_id IS NULL)::BIGINT FROM relation_members
+UNION ALL SELECT 'member_type', count_if(member_type IS NULL)::BIGINT FROM relation_members
+UNION ALL SELECT 'sequence_id', count_if(sequence_id IS NULL)::BIGINT FROM relation_members
+UNION ALL SELECT 'tags', 0::BIGINT
+"""

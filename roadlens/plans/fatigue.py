@@ -71,3 +71,81 @@ def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = T.trip_info(load_trajectories(spark, base_dir))
     span = cut_lineage(trips.filter(trips["begin_time"].between(lo, hi) & trips["devid"].isNotNull()))
     return FT.daily_fatigue_grades(span, DAILY_AS_OFS)
+
+
+# Reference SQL (DuckDB, over the input tables as views), used by the tests. Night
+# minutes are counted here by walking the hourly steps one by one.
+
+_WINDOW = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),
+x AS (
+  SELECT traj_id, devid,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS b,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[-1]) THEN trunc(tms[-1])::BIGINT END AS e
+  FROM t),
+trips AS (SELECT traj_id, devid, coalesce(e - b, 0)::BIGINT AS travel_time, b AS begin_time, e AS end_time FROM x),
+w AS (SELECT *, coalesce(end_time, begin_time) AS fin FROM trips
+      WHERE devid IS NOT NULL AND begin_time BETWEEN 1743350400 - 7 * 86400 AND 1743350400),
+steps AS (
+  SELECT traj_id, devid, begin_time, fin, unnest(range(begin_time, fin + 1, 3600)) AS c FROM w WHERE fin >= begin_time),
+night AS (
+  SELECT traj_id, sum(CASE WHEN ((c + 28800) % 86400) // 3600 IN (23, 0, 1, 2, 3, 4)
+                           THEN least(fin, c - (c + 28800) % 3600 + 3600) - c ELSE 0 END) AS ns
+  FROM steps GROUP BY traj_id),
+wn AS (SELECT w.*, coalesce(night.ns, 0) AS ns FROM w LEFT JOIN night USING (traj_id)),
+flagged AS (
+  SELECT *, CASE WHEN begin_time - lag(fin) OVER (PARTITION BY devid ORDER BY begin_time, traj_id) < 1200
+                 THEN 0 ELSE 1 END AS starts
+  FROM wn),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY devid ORDER BY begin_time, traj_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
+  FROM flagged),
+sessions AS (
+  SELECT devid, session_id::INTEGER AS session_id, min(begin_time) AS begin_time,
+         (list(fin ORDER BY begin_time, traj_id))[-1] AS end_time, count(*)::BIGINT AS trip_count
+  FROM numbered GROUP BY devid, session_id),
+cont AS (
+  SELECT devid, count_if((end_time - begin_time) / 60.0 > 180)::BIGINT AS continuous_driving_incidents,
+         greatest(max((end_time - begin_time) / 60.0), 0.0) AS longest_continuous_driving_minutes
+  FROM sessions GROUP BY devid),
+load AS (
+  SELECT devid, count(*) AS total_trips, sum(travel_time) / 60.0 AS minutes, sum(ns) / 60.0 AS night_minutes,
+         count_if(begin_time >= 1743350400 - 86400)::BIGINT AS recent_trips,
+         coalesce(sum(travel_time) FILTER (WHERE begin_time >= 1743350400 - 86400), 0) / 60.0 AS recent_driving_minutes,
+         coalesce(sum(ns) FILTER (WHERE begin_time >= 1743350400 - 86400), 0) / 60.0 AS recent_night_minutes
+  FROM wn GROUP BY devid),
+grade AS (
+  SELECT l.devid,
+         CASE WHEN c.longest_continuous_driving_minutes > 360 AND l.recent_night_minutes > 120 THEN '重度'
+              WHEN c.longest_continuous_driving_minutes > 240 OR l.recent_driving_minutes > 480 THEN '中度'
+              WHEN c.longest_continuous_driving_minutes BETWEEN 180 AND 240 THEN '轻度'
+              ELSE '正常' END AS fatigue_level
+  FROM load l JOIN cont c USING (devid))
+"""
+
+TRIPS_IN_WINDOW_SQL = _WINDOW + "SELECT traj_id, devid, travel_time, begin_time, end_time FROM w"
+
+NIGHT_MINUTES_SQL = _WINDOW + "SELECT devid, night_minutes FROM load"
+
+NIGHT_MINUTES_EXACT_SQL = _WINDOW + """
+, sec AS (SELECT devid, unnest(range(begin_time, fin)) AS s FROM w WHERE fin > begin_time)
+SELECT d.devid, coalesce(n.cnt, 0) / 60.0 AS night_minutes
+FROM (SELECT DISTINCT devid FROM w) d
+LEFT JOIN (SELECT devid, count_if(((s + 28800) % 86400) // 3600 IN (23, 0, 1, 2, 3, 4)) AS cnt
+           FROM sec GROUP BY devid) n USING (devid)
+"""
+
+DRIVING_SESSIONS_SQL = _WINDOW + """
+SELECT devid, session_id, begin_time, end_time, (end_time - begin_time) / 60.0 AS duration_minutes, trip_count
+FROM sessions
+"""
+
+CONTINUOUS_DRIVING_SQL = _WINDOW + "SELECT * FROM cont"
+
+RECENT_LOAD_SQL = _WINDOW + "SELECT devid, recent_trips, recent_driving_minutes, recent_night_minutes FROM load"
+
+FATIGUE_GRADE_COUNTS_SQL = _WINDOW + """
+SELECT fatigue_level, count(*)::BIGINT AS drivers, count_if(fatigue_level <> '正常')::BIGINT AS needing_rest
+FROM grade GROUP BY fatigue_level
+"""

@@ -87,3 +87,61 @@ def upsert_driver_behavior(spark: SparkSession, base_dir: str, split: int = REFR
     batch = trips.filter(~F.coalesce(earlier, F.lit(False)))
     merged = sinks.write_table(M.merge_driver_behavior(existing, batch), f"{root}/v2")
     return spark.read.parquet(merged)
+
+
+# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+
+_TRIPS = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),
+x AS (
+  SELECT traj_id, devid,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS b,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[-1]) THEN trunc(tms[-1])::BIGINT END AS e
+  FROM t),
+trips AS (SELECT traj_id, devid, coalesce(e - b, 0)::BIGINT AS travel_time, b AS begin_time, e AS end_time FROM x)
+"""
+
+_ROADS = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, * FROM trajectories),
+r AS (SELECT unnest(list_filter(roads, lambda v: v IS NOT NULL)) AS way_id FROM t WHERE tms IS NOT NULL),
+freq AS (SELECT way_id, count(*)::BIGINT AS frequence FROM r GROUP BY way_id)
+"""
+
+DRIVER_TRIP_PROFILE_SQL = _TRIPS + """
+SELECT devid, count(*)::BIGINT AS trip_count, avg(travel_time) AS avg_travel_time,
+       max(travel_time) AS max_travel_time, min(travel_time) AS min_travel_time,
+       sum(travel_time)::BIGINT AS total_travel_time
+FROM trips GROUP BY devid
+"""
+
+FLEET_SUMMARY_SQL = _TRIPS + """
+, g AS (
+  SELECT devid, avg(travel_time) AS a,
+         count_if(((begin_time + 28800) % 86400) // 3600 BETWEEN 5 AND 11) AS morning,
+         count_if(((begin_time + 28800) % 86400) // 3600 IN (22, 23, 0, 1, 2, 3, 4)) AS night
+  FROM trips GROUP BY devid)
+SELECT count(*)::BIGINT AS driver_count, avg(a) AS mean_avg_trip_duration,
+       avg(morning) AS mean_morning_trips, avg(night) AS mean_night_trips FROM g
+"""
+
+ROAD_FREQUENCY_SQL = _ROADS + "SELECT way_id, frequence FROM freq"
+
+ROAD_POPULARITY_SQL = _ROADS + """
+, q AS (SELECT quantile_cont(frequence, 0.25) AS p25, quantile_cont(frequence, 0.5) AS p50,
+               quantile_cont(frequence, 0.75) AS p75 FROM freq)
+SELECT way_id, frequence,
+       CASE WHEN frequence >= p75 THEN '极热门路段' WHEN frequence >= p50 THEN '热门路段'
+            WHEN frequence >= p25 THEN '普通路段' ELSE '冷门路段' END AS popularity_tag
+FROM freq, q
+"""
+
+RANKED_ROADS_SQL = _ROADS + """
+SELECT (row_number() OVER (ORDER BY frequence DESC, way_id))::INTEGER AS rank, way_id, frequence
+FROM freq ORDER BY frequence DESC, way_id LIMIT 100
+"""
+
+FORMAT_TRIPS_SQL = _TRIPS + """
+SELECT *, strftime(to_timestamp(begin_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS begin_time_formatted,
+          strftime(to_timestamp(end_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS end_time_formatted
+FROM trips
+"""

@@ -87,3 +87,11 @@ def build_road_network(spark: SparkSession, base_dir: str) -> DataFrame:
         sinks.require_output_columns(spark, path, OUTPUT_COLUMNS[name], name)
         counts[name] = sinks.count_rows(spark, path)
     return sinks.counts_frame(spark, "output_name", counts)
+
+
+# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+
+SINGLE_WAY_NODES_SQL = """
+SELECT node_id, way_id, sequence_id FROM way_nodes
+WHERE node_id IN (SELECT node_id FROM way_nodes GROUP BY node_id HAVING count(*) = 1)
+"""

@@ -122,3 +122,51 @@ def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str |
     quality = T.ingest_quality_text(traj)
     q = sinks.write_table(quality, f"{target}/ingest_quality")
     return spark.read.parquet(q)
+
+
+# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+
+TRIP_INFO_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),
+x AS (
+  SELECT traj_id, devid,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS b,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[-1]) THEN trunc(tms[-1])::BIGINT END AS e
+  FROM t)
+SELECT traj_id, devid, coalesce(e - b, 0)::BIGINT AS travel_time, b AS begin_time, e AS end_time FROM x
+"""
+
+PICKUP_POINTS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, * FROM trajectories)
+SELECT traj_id, devid, lon[1] AS lon, lat[1] AS lat,
+       CASE WHEN NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS tms, route[1] AS way_id
+FROM t WHERE len(roads) > 0
+"""
+
+TRIP_ROADS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, * FROM trajectories),
+x AS (
+  SELECT traj_id, devid, tms, list_filter(roads, lambda r: r IS NOT NULL) AS road_list,
+         list_transform(list_filter(tms, lambda v: v IS NOT NULL AND NOT isnan(v)), lambda v: trunc(v)::BIGINT) AS tms_list
+  FROM t)
+SELECT traj_id, devid, road_list, tms_list FROM x WHERE tms IS NOT NULL AND len(road_list) > 0
+"""
+
+SAMPLE_TRIP_ROWS_SQL = f"SELECT * FROM ({TRIP_INFO_SQL}) ORDER BY traj_id LIMIT 5"
+
+INGEST_QUALITY_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, * FROM trajectories),
+f AS (
+  SELECT traj_id, devid,
+         tms IS NULL OR coalesce(len(list_filter(roads, lambda r: r IS NOT NULL)), 0) = 0 AS empty_roads,
+         coalesce(len(roads) > 0 AND tms IS NOT NULL
+                  AND len(list_filter(tms, lambda v: v IS NOT NULL AND NOT isnan(v))) = 0, false) AS empty_time
+  FROM t)
+SELECT count(*)::BIGINT AS total_rows,
+       count_if(empty_roads)::BIGINT AS empty_roads,
+       0::BIGINT AS invalid_way_ids,
+       count_if(empty_time)::BIGINT AS empty_time_lists,
+       (SELECT list(devid ORDER BY traj_id)
+          FROM (SELECT traj_id, devid FROM f WHERE empty_roads ORDER BY traj_id LIMIT 10)) AS sample_devids
+FROM f
+"""

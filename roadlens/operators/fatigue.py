@@ -140,7 +140,7 @@ def daily_fatigue_grades(trips: DataFrame, as_ofs: list[int], days_back: int = 7
     Each trip is replicated into the analysis times whose look-back holds it, and
     every aggregate is keyed by (as_of, devid).
     """
-    keyed = S.as_of_windows(trips, F.array(*[F.lit(a) for a in as_ofs]), days_back)
+    keyed = S.as_of_windows(trips, F.array(*[F.lit(a).cast("bigint") for a in as_ofs]), days_back)
     keys = ["as_of", "devid"]
     m = driver_metrics(keyed, F.col("as_of"), keys, utc_offset)
     level = _grade(m)

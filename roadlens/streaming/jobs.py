@@ -91,7 +91,12 @@ def _aggregate_stream(spark: SparkSession, name: str, source: tuple[str, str], s
     table = VersionedTable(spark, os.path.join(root, "table"))
 
     def handle(result: DataFrame, batch_id: int) -> None:
+        # Run the whole batch first, so every state partition commits even when the
+        # derived output would not read all of them.
+        result = result.persist()
+        result.count()
         table.commit(finish(result) if finish else result, batch_id)
+        result.unpersist()
 
     _run(stream, os.path.join(root, "_checkpoint"), handle, mode="complete")
     return table.read()

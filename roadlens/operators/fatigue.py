@@ -75,44 +75,45 @@ def driver_metrics(window_trips: DataFrame, as_of: Column | int, keys: Sequence[
     )
 
 
-def patterns_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",), extra: Sequence[str] = ()) -> DataFrame:
-    """The rounded six-metric report; ``extra`` metric columns are passed through."""
+def _pattern_columns() -> list[Column]:
     t = F.col("driving_minutes")
-    return m.select(
-        *keys, *extra, F.col("total_trips").cast("bigint"),
+    return [
+        F.col("total_trips").cast("bigint").alias("total_trips"),
         TP.round1(t).alias("total_driving_time_minutes"),
         TP.round1(t / F.col("total_trips")).alias("average_trip_duration_minutes"),
         F.when(t > 0, TP.round1(F.col("night_minutes") / t * 100.0)).otherwise(F.lit(0.0))
          .alias("night_driving_percentage"),
-        F.col("continuous_driving_incidents").cast("bigint"),
+        F.col("continuous_driving_incidents").cast("bigint").alias("continuous_driving_incidents"),
         TP.round1("longest_continuous_driving_minutes").alias("longest_continuous_driving_minutes"),
-    )
+    ]
 
 
-def driving_patterns(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
-    """The six-metric driving report per device, rounded to one decimal."""
-    return patterns_from_metrics(driver_metrics(window_trips, as_of, utc_offset=utc_offset))
+def patterns_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",), extra: Sequence[str] = ()) -> DataFrame:
+    """The rounded six-metric report; ``extra`` metric columns are passed through."""
+    return m.select(*keys, *extra, *_pattern_columns())
 
 
-def _grade(m: DataFrame) -> Column:
+def _grade() -> Column:
     return FX.fatigue_level(F.col("longest_continuous_driving_minutes"),
                             F.col("recent_driving_minutes"), F.col("recent_night_minutes"))
 
 
-def recommendation_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",)) -> DataFrame:
-    level = F.col("fatigue_level")
-    graded = m.withColumn("fatigue_level", _grade(m))
-    return graded.select(
-        *keys,
+def _recommendation_columns() -> list[Column]:
+    level = _grade()
+    return [
         (level != FX.NORMAL).alias("needs_rest"),
-        level,
+        level.alias("fatigue_level"),
         FX.reason_text(level, F.col("longest_continuous_driving_minutes"),
                        F.col("recent_driving_minutes"), F.col("recent_night_minutes")).alias("reason"),
         FX.advice_text(level).alias("recommendation"),
         FX.advice_text(level).alias("who_standard_advice"),
         F.lit(None).cast("array<string>").alias("rest_methods"),
         F.lit(None).cast("string").alias("duration_advice"),
-    )
+    ]
+
+
+def recommendation_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",)) -> DataFrame:
+    return m.select(*keys, *_recommendation_columns())
 
 
 def rest_recommendation(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
@@ -143,6 +144,14 @@ def daily_fatigue_grades(trips: DataFrame, as_ofs: list[int], days_back: int = 7
     keyed = S.as_of_windows(trips, F.array(*[F.lit(a).cast("bigint") for a in as_ofs]), days_back)
     keys = ["as_of", "devid"]
     m = driver_metrics(keyed, F.col("as_of"), keys, utc_offset)
-    level = _grade(m)
+    level = _grade()
     return m.select("as_of", "devid", level.alias("fatigue_level"),
                     (level != FX.NORMAL).alias("needs_rest"))
+
+
+def driver_analysis(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
+    """Pattern report and rule-based recommendation per device as two nested records,
+    both projected from one per-device metrics row."""
+    m = driver_metrics(window_trips, as_of, utc_offset=utc_offset)
+    return m.select("devid", F.struct(*_pattern_columns()).alias("driving_patterns"),
+                    F.struct(*_recommendation_columns()).alias("rest_recommendation"))

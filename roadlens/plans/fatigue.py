@@ -73,6 +73,11 @@ def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return FT.daily_fatigue_grades(span, DAILY_AS_OFS)
 
 
+def driver_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driving patterns and rule-based recommendation per driver, as two nested records."""
+    return FT.driver_analysis(_window(spark, base_dir), ANALYSIS_AS_OF)
+
+
 # Reference SQL (DuckDB, over the input tables as views), used by the tests. Night
 # minutes are counted here by walking the hourly steps one by one.
 
@@ -149,3 +154,4 @@ FATIGUE_GRADE_COUNTS_SQL = _WINDOW + """
 SELECT fatigue_level, count(*)::BIGINT AS drivers, count_if(fatigue_level <> '正常')::BIGINT AS needing_rest
 FROM grade GROUP BY fatigue_level
 """
+

@@ -13,12 +13,9 @@ decodes to null.
 
 from __future__ import annotations
 
-import struct
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 POINT_TYPE = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
 LINE_TYPE = ArrayType(POINT_TYPE)
@@ -81,10 +78,10 @@ def _decode(geom: str, expected_type: int, body: str) -> str:
     return _bind(h_expr, "h", _bind(a_expr, "a", _bind(t_expr, "t", _bind(c_expr, "c", inner))))
 
 
-def _xy(off: str, var: str) -> str:
+def _xy(off: str, var: str, le: str = "a.le") -> str:
     """A struct (x, y) read at byte offset ``off``; ``var`` names the bound bit halves."""
-    bits = (f"named_struct('x', {_bits(_word('h', 'a.le', off, 8))}, "
-            f"'y', {_bits(_word('h', 'a.le', f'{off} + 8', 8))})")
+    bits = (f"named_struct('x', {_bits(_word('h', le, off, 8))}, "
+            f"'y', {_bits(_word('h', le, f'{off} + 8', 8))})")
     point = (f"named_struct('x', {_double(f'{var}.x.hi', f'{var}.x.lo')}, "
              f"'y', {_double(f'{var}.y.hi', f'{var}.y.lo')})")
     return _bind(bits, var, point)
@@ -135,78 +132,67 @@ def line_wkt(points) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Multipolygons: Arrow batches over the (small) district table.
-
-class _Reader:
-    __slots__ = ("buf", "pos", "fmt")
-
-    def __init__(self, buf: bytes):
-        self.buf, self.pos, self.fmt = buf, 0, "<"
-
-    def need(self, n: int) -> None:
-        if self.pos + n > len(self.buf):
-            raise ValueError("truncated")
-
-    def order(self) -> None:
-        self.need(1)
-        b = self.buf[self.pos]
-        self.pos += 1
-        if b not in (0, 1):
-            raise ValueError("byte order")
-        self.fmt = "<" if b == 1 else ">"
-
-    def u32(self) -> int:
-        self.need(4)
-        v = struct.unpack_from(self.fmt + "I", self.buf, self.pos)[0]
-        self.pos += 4
-        return v
-
-    def header(self, expected: int) -> None:
-        self.order()
-        t = self.u32()
-        if t & _Z_OR_M_FLAGS or (t & 0x0FFFFFFF) != expected:
-            raise ValueError("type")
-        if t & _SRID_FLAG:
-            self.u32()
-
-    def points(self, n: int) -> list[dict]:
-        self.need(16 * n)
-        vals = struct.unpack_from(f"{self.fmt}{2 * n}d", self.buf, self.pos)
-        self.pos += 16 * n
-        return [{"x": vals[2 * i], "y": vals[2 * i + 1]} for i in range(n)]
-
-
-def parse_multipolygon(buf: bytes | None) -> list | None:
-    """Parts, rings and vertices of a WKB/EWKB multipolygon; None when it does not decode."""
-    if buf is None:
-        return None
-    try:
-        r = _Reader(bytes(buf))
-        r.header(WKB_MULTIPOLYGON)
-        parts = []
-        for _ in range(r.u32()):
-            r.header(WKB_POLYGON)
-            parts.append([r.points(r.u32()) for _ in range(r.u32())])
-        return parts
-    except (ValueError, struct.error):
-        return None
+# Multipolygons: every part and ring starts where the previous one ended, so parts
+# and rings are read with ``aggregate``, carrying the byte offset and a validity flag.
+
+_RINGS_TYPE = "array<array<struct<x:double,y:double>>>"
+_PARTS_TYPE = "array<array<array<struct<x:double,y:double>>>>"
+
+
+def _upto(n: str) -> str:
+    """0 .. n-1 (empty for n <= 0; ``sequence`` alone would count down)."""
+    return f"CASE WHEN {n} > 0 THEN sequence(0, {n} - 1) ELSE CAST(array() AS array<int>) END"
+
+
+def _zero(off: str, name: str, list_type: str, ok: str) -> str:
+    """Start value of a reading loop: offset, empty list and flag, all typed and nullable
+    like the loop's step result."""
+    return (f"named_struct('off', CASE WHEN {ok} IS NOT NULL THEN {off} END, "
+            f"'{name}', CASE WHEN {ok} IS NOT NULL THEN CAST(array() AS {list_type}) END, "
+            f"'ok', CAST(CASE WHEN {ok} IS NOT NULL THEN {ok} END AS BOOLEAN))")
+
+
+def _ring_step() -> str:
+    """Read one ring at ``r.off`` in byte order ``q.le``."""
+    n = _u32("h", "q.le", "r.off")
+    pts = f"transform({_upto('n')}, i -> {_xy('(r.off + 4 + 16 * i)', 'b', 'q.le')})"
+    ok = "r.ok AND length(h) >= 2 * (r.off + 4) AND length(h) >= 2 * (r.off + 4 + 16 * n)"
+    body = (f"named_struct('off', CAST(r.off + 4 + 16 * n AS BIGINT), "
+            f"'rings', CAST(CASE WHEN {ok} THEN concat(r.rings, array({pts})) ELSE r.rings END AS {_RINGS_TYPE}), "
+            f"'ok', CAST({ok} AS BOOLEAN))")
+    return _bind(f"CASE WHEN r.ok AND length(h) >= 2 * (r.off + 4) THEN {n} ELSE 0 END", "n", body)
+
+
+def _part_step() -> str:
+    """Read one polygon (its own header, ring count and rings) at ``p.off``."""
+    q_expr = ("named_struct('le', substr(h, 2 * p.off + 1, 2) = '01', "
+              "'ok', p.ok AND length(h) >= 2 * (p.off + 9) AND substr(h, 2 * p.off + 1, 2) IN ('00', '01'))")
+    t = _u32("h", "q.le", "p.off + 1")
+    u_expr = (f"named_struct('ok', q.ok AND coalesce(({t} & {_Z_OR_M_FLAGS}) = 0 AND ({t} & 268435455) = {WKB_POLYGON}, false), "
+              f"'off', p.off + CASE WHEN ({t} & {_SRID_FLAG}) <> 0 THEN 9 ELSE 5 END)")
+    nr = _u32("h", "q.le", "u.off")
+    rings = (f"aggregate({_upto('nr')}, {_zero('CAST(u.off + 4 AS BIGINT)', 'rings', _RINGS_TYPE, 'u.ok')}, "
+             f"(r, j) -> {_ring_step()})")
+    after = (f"named_struct('off', CAST(g.off AS BIGINT), 'parts', CAST(CASE WHEN g.ok THEN concat(p.parts, array(g.rings)) "
+             f"ELSE p.parts END AS {_PARTS_TYPE}), 'ok', CAST(g.ok AS BOOLEAN))")
+    body = _bind(f"CASE WHEN u.ok AND length(h) >= 2 * (u.off + 4) THEN {nr} ELSE 0 END", "nr",
+                 _bind(f"CASE WHEN u.ok AND length(h) >= 2 * (u.off + 4) THEN {rings} "
+                       f"ELSE {_zero('CAST(u.off AS BIGINT)', 'rings', _RINGS_TYPE, 'false')} END",
+                       "g", after))
+    return _bind(q_expr, "q", _bind(u_expr, "u", body))
+
+
+def multipolygon_parts(geom_col: str) -> Column:
+    """Parts, rings and (x, y) vertices of the WKB/EWKB multipolygon in ``geom_col``;
+    null when it does not decode (either byte order per part, optional SRID)."""
+    n = _u32("h", "a.le", "c.off")
+    parts = (f"aggregate({_upto('np')}, {_zero('CAST(c.off + 4 AS BIGINT)', 'parts', _PARTS_TYPE, 'true')}, "
+             f"(p, k) -> {_part_step()})")
+    body = ("CASE WHEN length(h) >= 2 * (c.off + 4) THEN "
+            + _bind(n, "np", _bind(parts, "m", "CASE WHEN m.ok THEN m.parts END")) + " END")
+    return F.expr(_decode(geom_col, WKB_MULTIPOLYGON, body)).cast(MULTIPOLYGON_TYPE)
 
 
 def decode_multipolygons(df: DataFrame, key: str, geom_col: str, out: str = "parts") -> DataFrame:
     """(key, out) for every row: ``out`` is the decoded multipolygon of ``geom_col`` or null."""
-    key_type = df.schema[key].dataType
-    schema = StructType([StructField(key, key_type), StructField(out, MULTIPOLYGON_TYPE)])
-    arrow_schema = pa.schema([
-        pa.field(key, pa.int64() if isinstance(key_type, LongType) else pa.string()),
-        pa.field(out, pa.list_(pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())]))))),
-    ])
-
-    def decode(batches):
-        for batch in batches:
-            keys = batch.column(0)
-            geoms = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [keys, pa.array([parse_multipolygon(g) for g in geoms], type=arrow_schema.field(out).type)],
-                schema=arrow_schema)
-
-    return df.select(key, geom_col).mapInArrow(decode, schema)
+    return df.select(key, multipolygon_parts(geom_col).alias(out))

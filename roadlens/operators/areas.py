@@ -22,6 +22,13 @@ def clean_relation_tags(relations: DataFrame) -> DataFrame:
     return relations.select("id", clean_tags("tags").alias("tags"))
 
 
+def tag_lookup(df: DataFrame, key: str, tags: str = "tags") -> DataFrame:
+    """Add ``has_<key>`` (key present, exact) and ``<key>`` (its value or null)."""
+    t = F.col(tags)
+    return df.withColumns({f"has_{key}": F.coalesce(F.map_contains_key(t, key), F.lit(False)),
+                           key: F.try_element_at(t, F.lit(key))})
+
+
 def relation_tag_lookup(relations: DataFrame) -> DataFrame:
     """Key tests, values and sorted key lists of cleaned relation tags."""
     t = clean_tags("tags")

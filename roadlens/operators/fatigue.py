@@ -93,6 +93,11 @@ def patterns_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",), extra:
     return m.select(*keys, *extra, *_pattern_columns())
 
 
+def driving_patterns(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
+    """The six-metric driving report per device, rounded to one decimal."""
+    return patterns_from_metrics(driver_metrics(window_trips, as_of, utc_offset=utc_offset))
+
+
 def _grade() -> Column:
     return FX.fatigue_level(F.col("longest_continuous_driving_minutes"),
                             F.col("recent_driving_minutes"), F.col("recent_night_minutes"))
@@ -149,9 +154,29 @@ def daily_fatigue_grades(trips: DataFrame, as_ofs: list[int], days_back: int = 7
                     (level != FX.NORMAL).alias("needs_rest"))
 
 
-def driver_analysis(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
-    """Pattern report and rule-based recommendation per device as two nested records,
-    both projected from one per-device metrics row."""
+MODEL_ADVICE_REASON = "Advice generated by the model from the driving metrics."
+
+
+def driver_analysis(window_trips: DataFrame, as_of: int, utc_offset: int = TP.UTC_PLUS_8,
+                    advice: DataFrame | None = None) -> DataFrame:
+    """Pattern report and recommendation per device as two nested records, both
+    projected from one per-device metrics row.
+
+    With ``advice`` (parsed model replies: devid, is_error and the advice fields, at
+    most one row per device), a device's usable model advice replaces the rule-based
+    recommendation; other devices keep the rules.
+    """
     m = driver_metrics(window_trips, as_of, utc_offset=utc_offset)
+    rules = F.struct(*_recommendation_columns())
+    if advice is None:
+        rec = rules
+    else:
+        usable = advice.filter(~F.col("is_error")).select(
+            "devid", F.struct(
+                F.col("needs_rest"), F.col("fatigue_level"), F.lit(MODEL_ADVICE_REASON).alias("reason"),
+                F.col("recommendation"), F.col("duration_advice").alias("who_standard_advice"),
+                F.col("rest_methods"), F.col("duration_advice")).alias("_model"))
+        m = m.join(usable, "devid", "left")
+        rec = F.when(F.col("_model").isNotNull(), F.col("_model")).otherwise(rules)
     return m.select("devid", F.struct(*_pattern_columns()).alias("driving_patterns"),
-                    F.struct(*_recommendation_columns()).alias("rest_recommendation"))
+                    rec.alias("rest_recommendation"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import timeparts as TP
+from roadlens.session import cut_lineage
 
 # Road popularity tiers, most popular first, with the quantile each starts at.
 VERY_POPULAR, POPULAR, ORDINARY, QUIET = "极热门路段", "热门路段", "普通路段", "冷门路段"
@@ -229,8 +230,10 @@ def approx_top_roads(trip_roads: DataFrame, k: int = 100, counters: int = 2000)
     it dropped. A road's estimate adds its kept counts and, for tasks that dropped it,
     their bounds, so f <= estimate <= f + N / (counters + 1).
     """
-    summaries = trip_roads.select("road_list").mapInPandas(
-        _partition_heavy_hitters(counters), "way_id long, local_count long, bound long")
+    # At most counters + 1 rows per task; checkpointed so the bound and the estimates
+    # read the same summaries without running the tasks twice.
+    summaries = cut_lineage(trip_roads.select("road_list").mapInPandas(
+        _partition_heavy_hitters(counters), "way_id long, local_count long, bound long"))
     total_bound = summaries.filter(F.col("way_id").isNull()).agg(F.sum("bound")).scalar()
     kept = summaries.filter(F.col("way_id").isNotNull())
     est = kept.groupBy("way_id").agg((F.sum("local_count") + total_bound - F.sum("bound")).alias("est"))

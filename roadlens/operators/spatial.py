@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import decode_multipolygons
 from roadlens.functions import timeparts as TP
-from roadlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from roadlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 DEFAULT_CELL_DEGREES = 0.02
 NEAR_TOLERANCE = 0.001
 
 
 def district_shapes(districts: DataFrame) -> DataFrame:
-    """Districts with decoded ``parts``; null when the geometry does not decode."""
-    parts = decode_multipolygons(districts, "pac", "geom", "parts")
-    return districts.drop("geom").join(parts, "pac", "left")
+    """Districts with decoded ``parts`` (null when the geometry does not decode).
+
+    The district table is a small dimension; it is decoded once and checkpointed so
+    every later use (size check, broadcast, attributes) reads the decoded rows.
+    """
+    decoded = decode_multipolygons(districts, "pac", "geom", "parts")
+    return cut_lineage(districts.drop("geom").join(decoded, "pac", "left"))
 
 
 def _edges(parts: Column) -> Column:
@@ -107,7 +111,7 @@ def _locate(points: DataFrame, shapes: DataFrame, tolerance: float, cell: float,
             max_broadcast_rows: int) -> DataFrame:
     """Left-join every point to its cell's candidate districts (empty when none)."""
     # Weighed by edges carried, so detailed borders count by their real size.
-    cands = cell_candidates(shapes, tolerance, cell)
+    cands = cut_lineage(cell_candidates(shapes, tolerance, cell))
     weight = F.aggregate("cands", F.lit(1), lambda acc, c: acc + F.size(c["edges"]))
     cells = broadcast_if_small(cands, max_broadcast_rows, weight)
     usable = F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TRAJECTORY_COLUMNS = ("devid", "lon", "lat", "tms", "roads", "route")
 
@@ -16,9 +16,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: Iterable[str] | None = None) -> DataFrame:
-    """Read one table; ``columns`` prunes the scan to the named columns."""
+               columns: Iterable[str] | None = None, where: str | Column | None = None) -> DataFrame:
+    """Read one table; ``where`` filters and ``columns`` prunes, both pushed to the scan."""
     df = spark.read.parquet(table_path(base_dir, name))
+    if where is not None:
+        df = df.filter(where)
     if columns is not None:
         df = df.select(*columns)
     return df

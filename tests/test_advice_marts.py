@@ -80,3 +80,20 @@ def test_upsert_equals_full_rebuild(spark, sf001):
     touched = {r[0] for r in batch.select("devid").distinct().collect()}
     for r in merged.collect():
         assert (r["last_updated"].month == 2) == (r["driver_id"] in touched)
+
+
+def test_driver_analysis_model_advice_replaces_rules(spark, sf0001):
+    from roadlens.operators import fatigue as FT
+    from roadlens.operators import sessions as S
+
+    window = S.trips_in_window(T.trip_info(load_trajectories(spark, sf0001)), 1743350400)
+    plain = FT.driver_analysis(window, 1743350400)
+    some = plain.select("devid").orderBy("devid").first()["devid"]
+    # A model reply made up for the test.
+    replies = spark.createDataFrame([(some, "{needs_rest: true, fatigue_level: '重度', recommendation: 'stop'}")],
+                                    "devid string, reply string")
+    mixed = {r["devid"]: r["rest_recommendation"] for r in
+             FT.driver_analysis(window, 1743350400, advice=AD.parse_advice(replies)).collect()}
+    rules = {r["devid"]: r["rest_recommendation"] for r in plain.collect()}
+    assert mixed[some]["fatigue_level"] == "重度" and mixed[some]["recommendation"] == "stop"
+    assert all(mixed[d] == rules[d] for d in rules if d != some)

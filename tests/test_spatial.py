@@ -6,7 +6,8 @@ import struct
 
 from pyspark.sql import functions as F
 
-from roadlens.functions.geometry import parse_multipolygon
+from tests.wkb_reference import parse_multipolygon
+from roadlens.functions.geometry import decode_multipolygons
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
 from roadlens.sources.tables import read_table
@@ -121,3 +122,24 @@ def test_grid_join_equals_brute_force(spark, sf001):
     counts = {r["pac"]: r["pickup_count"] for r in SP.district_pickup_counts(picks, shapes).collect()}
     for pac in polys:
         assert counts[pac] == sum(1 for _, p in want_near if p == pac)
+
+
+def _as_lists(parts):
+    if parts is None:
+        return None
+    return [[[(p["x"], p["y"]) for p in ring] for ring in poly] for poly in parts]
+
+
+def test_multipolygon_decoder_matches_reference(spark, sf001, odd):
+    outer, hole = square(0, 0, 4), [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]
+    mixed = wkb_multipolygon([[outer, hole]]) [:9] + wkb_multipolygon([[outer, hole]], big_endian=True)[9:]
+    made = [wkb_multipolygon([[outer, hole], [square(9, 9)]]), wkb_multipolygon([[outer]], big_endian=True, srid=4326),
+            wkb_multipolygon([]), wkb_multipolygon([[outer]])[:-5], b"\x01\x03\x00\x00\x00", mixed, None]
+    rows = [(i, g) for i, g in enumerate(made)]
+    for folder in (sf001, odd):
+        rows += [(1000 + i, r["geom"]) for i, r in enumerate(read_table(spark, folder, "districts").collect())]
+    df = spark.createDataFrame(rows, "pac long, geom binary")
+    got = {r["pac"]: _as_lists(r["parts"]) for r in decode_multipolygons(df, "pac", "geom").collect()}
+    want = {pac: _as_lists(parse_multipolygon(g)) for pac, g in rows}
+    assert got == want
+    assert want[0] is not None and want[3] is None and want[4] is None

@@ -105,3 +105,17 @@ def test_rest_method_counts(spark):
     df = spark.createDataFrame([(g,) for g in FX.GRADES], "g string")
     got = {r["g"]: r["n"] for r in df.select("g", F.size(FX.rest_methods(F.col("g"))).alias("n")).collect()}
     assert got == {FX.SEVERE: 6, FX.MODERATE: 7, FX.MILD: 5, FX.NORMAL: 3}
+
+
+def test_daily_grades_equal_per_day_reports(spark, sf001):
+    from roadlens.operators import fatigue as FT
+    from roadlens.operators import trips as T
+    from roadlens.sources.trajectories import load_trajectories
+
+    trips = T.trip_info(load_trajectories(spark, sf001)).cache()
+    as_ofs = [1741276800, 1742486400, 1743264000]
+    daily = FT.daily_fatigue_grades(trips, as_ofs)
+    for a in as_ofs:
+        want = FT.rest_recommendation(S.trips_in_window(trips, a), a).select("devid", "fatigue_level", "needs_rest")
+        got = daily.filter(F.col("as_of") == a).select("devid", "fatigue_level", "needs_rest")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

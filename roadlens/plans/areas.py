@@ -74,7 +74,7 @@ def build_area_members(spark: SparkSession, base_dir: str) -> DataFrame:
                                  "member_rows bigint, loaded_rows bigint, exported_rows bigint, unmatched_members bigint")
 
 
-# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
 
 _AREAS = """
 WITH rel AS (

@@ -78,7 +78,7 @@ def driver_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return FT.driver_analysis(_window(spark, base_dir), ANALYSIS_AS_OF)
 
 
-# Reference SQL (DuckDB, over the input tables as views), used by the tests. Night
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests. Night
 # minutes are counted here by walking the hourly steps one by one.
 
 _WINDOW = """

@@ -89,7 +89,7 @@ def upsert_driver_behavior(spark: SparkSession, base_dir: str, split: int = REFR
     return spark.read.parquet(merged)
 
 
-# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
 
 _TRIPS = """
 WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),

@@ -89,7 +89,7 @@ def build_road_network(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.counts_frame(spark, "output_name", counts)
 
 
-# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
 
 SINGLE_WAY_NODES_SQL = """
 SELECT node_id, way_id, sequence_id FROM way_nodes

@@ -124,7 +124,7 @@ def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str |
     return spark.read.parquet(q)
 
 
-# Reference SQL (DuckDB, over the input tables as views), used by the tests.
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
 
 TRIP_INFO_SQL = """
 WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),

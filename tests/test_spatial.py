@@ -6,7 +6,7 @@ import struct
 
 from pyspark.sql import functions as F
 
-from tests.wkb_reference import parse_multipolygon
+from tests.wkb_plain import parse_multipolygon
 from roadlens.functions.geometry import decode_multipolygons
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
@@ -130,7 +130,7 @@ def _as_lists(parts):
     return [[[(p["x"], p["y"]) for p in ring] for ring in poly] for poly in parts]
 
 
-def test_multipolygon_decoder_matches_reference(spark, sf001, odd):
+def test_multipolygon_decoder_matches_plain_reader(spark, sf001, odd):
     outer, hole = square(0, 0, 4), [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]
     mixed = wkb_multipolygon([[outer, hole]]) [:9] + wkb_multipolygon([[outer, hole]], big_endian=True)[9:]
     made = [wkb_multipolygon([[outer, hole], [square(9, 9)]]), wkb_multipolygon([[outer]], big_endian=True, srid=4326),

@@ -1,4 +1,4 @@
-"""A plain-Python WKB multipolygon reader, used as the reference for the Spark decoder."""
+"""A plain-Python WKB multipolygon reader, used to check the Spark decoder."""
 
 from __future__ import annotations
 

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.session import cut_lineage
+
 DAY = 86_400
 REST_SECONDS = 20 * 60
 LONG_SESSION_MINUTES = 180.0
@@ -57,6 +59,9 @@ def number_sessions(trips: DataFrame, keys: Sequence[str] = ("devid",),
                      .otherwise((F.col("begin_time") - prev_end >= rest_seconds).cast("int")))
     t = t.withColumn("_starts_before",
                      F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    # Both the summary and the final numbering read these rows: materialise them once
+    # instead of shuffling and sorting the trips twice.
+    t = cut_lineage(t)
 
     # One row per key and bucket: how the bucket begins and ends, and its inner starts.
     summary = t.groupBy(*part).agg(

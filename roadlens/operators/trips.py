@@ -67,9 +67,10 @@ def _tms_list_typed() -> Column:
 
 def trip_roads(traj: DataFrame) -> DataFrame:
     """Non-null road ids and whole-second fix times of trips with a road and a tms list."""
-    return (traj.select("traj_id", "devid", _road_list_typed().alias("road_list"),
+    return (traj.filter(F.col("tms").isNotNull())
+                .select("traj_id", "devid", _road_list_typed().alias("road_list"),
                         _tms_list_typed().alias("tms_list"))
-                .filter(F.col("tms_list").isNotNull() & (F.size("road_list") > 0)))
+                .filter(F.size("road_list") > 0))
 
 
 def _first_rows(df: DataFrame, flag: Column, n: int) -> Column:

@@ -43,8 +43,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages do not recompute it."""
-    shared_dir(df.sparkSession)
+    """Materialise ``df`` in the shared checkpoint folder so later stages do not recompute it.
+
+    A reliable checkpoint survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 

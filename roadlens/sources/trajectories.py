@@ -35,7 +35,7 @@ def with_row_position(raw: DataFrame, id_col: str = "traj_id", start: int = 1) -
         .alias("_offset"),
     ).fillna(0, subset=["_offset"])
     # One row per input file: bounded by the file listing, safe to broadcast.
-    joined = located.join(F.broadcast(offsets), _FILE)
+    joined = located.join(F.broadcast(offsets), _FILE, "left")
     return joined.withColumn(
         id_col, (F.col("_offset") + F.col(_ROW) + F.lit(start)).cast("bigint")
     ).drop(_FILE, _ROW, "_offset")

@@ -97,3 +97,25 @@ def test_driver_analysis_model_advice_replaces_rules(spark, sf0001):
     rules = {r["devid"]: r["rest_recommendation"] for r in plain.collect()}
     assert mixed[some]["fatigue_level"] == "重度" and mixed[some]["recommendation"] == "stop"
     assert all(mixed[d] == rules[d] for d in rules if d != some)
+
+
+def test_enrich_advice_isolates_row_failures(spark):
+    prompts = spark.createDataFrame([("a", "p1"), ("b", "boom"), ("c", "p3")], "devid string, prompt string")
+
+    def model(prompt: str) -> str:
+        # A stand-in model made up for the test; one prompt makes it fail.
+        if prompt == "boom":
+            raise RuntimeError("model unavailable")
+        return "{needs_rest: false}"
+
+    got = {r["devid"]: r for r in AD.enrich_advice(prompts, model).collect()}
+    assert got["b"]["reply"] is None and "model unavailable" in got["b"]["error"]
+    assert got["a"]["error"] is None and got["a"]["reply"] == "{needs_rest: false}"
+    assert got["c"]["reply"] == "{needs_rest: false}"
+
+
+def test_offline_advisor_reads_labelled_figures():
+    prompt = AD.PROMPT_TEMPLATE % (20, 261.3, 13.1, 10.3, 1, 370.0, 3, 44.2, 130.0, "yes")
+    assert "'重度'" in AD.offline_advisor(prompt)
+    prompt = AD.PROMPT_TEMPLATE % (2, 30.0, 15.0, 0.0, 0, 20.0, 0, 0.0, 0.0, "no")
+    assert "'正常'" in AD.offline_advisor(prompt)

@@ -122,3 +122,19 @@ def test_trip_ids_follow_file_order(spark, sf001):
     ids = load_trajectories(spark, sf001).select("traj_id")
     stats = ids.agg(F.min("traj_id"), F.max("traj_id"), F.count("*"), F.count_distinct("traj_id")).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_ingest_fails_naming_missing_columns(spark, tmp_path):
+    from roadlens.plans.trips import ingest_trajectories
+
+    folder = tmp_path / "input"
+    spark.createDataFrame([("d", [1.0])], "devid string, tms array<double>").write.parquet(
+        str(folder / "trajectories.parquet"))
+    target = tmp_path / "out"
+    try:
+        ingest_trajectories(spark, str(folder), target_dir=str(target))
+        raise AssertionError("expected a failure")
+    except ValueError as exc:
+        for name in ("lon", "lat", "roads", "route"):
+            assert name in str(exc)
+    assert not target.exists()

@@ -125,3 +125,25 @@ UNION ALL SELECT 'member_type', count_if(member_type IS NULL)::BIGINT FROM relat
 UNION ALL SELECT 'sequence_id', count_if(sequence_id IS NULL)::BIGINT FROM relation_members
 UNION ALL SELECT 'tags', 0::BIGINT
 """
+
+_CLEAN = """
+WITH rel AS (
+  SELECT id, CASE WHEN tags IS NULL THEN MAP {} ELSE
+         map_from_entries(list_transform(list_filter(map_entries(tags), lambda e: e.value IS NOT NULL),
+                                         lambda e: {'key': e.key, 'value': substr(e.value, 1, 255)})) END AS tags
+  FROM relations)
+"""
+
+CLEAN_RELATION_TAGS_SQL = _CLEAN + "SELECT id, tags FROM rel"
+
+RELATION_TAG_LOOKUP_SQL = _CLEAN + """
+SELECT id, list_contains(map_keys(tags), 'name') AS has_name, tags['name'] AS name,
+       list_contains(map_keys(tags), 'type') AS has_type, tags['type'] AS type,
+       list_sort(map_keys(tags)) AS tag_keys, cardinality(tags) > 0 AS has_tags
+FROM rel
+"""
+
+AREA_MEMBERS_SQL = _CLEAN + """
+SELECT m.member_id AS id, m.relation_id, m.member_type, m.sequence_id, coalesce(r.tags, MAP {}) AS tags
+FROM relation_members m LEFT JOIN rel r ON m.relation_id = r.id
+"""

@@ -155,3 +155,98 @@ SELECT fatigue_level, count(*)::BIGINT AS drivers, count_if(fatigue_level <> '
 FROM grade GROUP BY fatigue_level
 """
 
+
+DRIVING_PATTERNS_SQL = _WINDOW + """
+, m AS (
+  SELECT l.devid, l.total_trips, l.minutes, l.night_minutes, c.continuous_driving_incidents,
+         c.longest_continuous_driving_minutes AS longest
+  FROM load l JOIN cont c USING (devid)),
+v AS (
+  SELECT devid, total_trips, continuous_driving_incidents,
+         [minutes, minutes / total_trips, CASE WHEN minutes > 0 THEN night_minutes / minutes * 100 END, longest] AS xs
+  FROM m),
+r AS (
+  SELECT devid, total_trips, continuous_driving_incidents,
+         list_transform(xs, lambda x: CASE WHEN x IS NULL THEN 0.0 ELSE (
+           CASE WHEN (8 * x + 2 * x) - floor(8 * x + 2 * x) = 0.5 AND ((8 * x - (8 * x + 2 * x)) + 2 * x) > 0
+                  THEN floor(8 * x + 2 * x) + 1
+                WHEN (8 * x + 2 * x) - floor(8 * x + 2 * x) = 0.5 AND ((8 * x - (8 * x + 2 * x)) + 2 * x) < 0
+                  THEN floor(8 * x + 2 * x)
+                ELSE round_even(8 * x + 2 * x, 0) END) / 10.0 END) AS rs
+  FROM v)
+SELECT devid, total_trips::BIGINT AS total_trips, rs[1] AS total_driving_time_minutes,
+       rs[2] AS average_trip_duration_minutes, rs[3] AS night_driving_percentage,
+       continuous_driving_incidents, rs[4] AS longest_continuous_driving_minutes
+FROM r
+"""
+
+STREAM_LONG_SESSIONS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),
+x AS (
+  SELECT traj_id, devid,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS b,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[-1]) THEN trunc(tms[-1])::BIGINT END AS e
+  FROM t),
+w AS (SELECT traj_id, devid, b AS begin_time, coalesce(e, b) AS fin FROM x WHERE devid IS NOT NULL AND b IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN begin_time - lag(fin) OVER (PARTITION BY devid ORDER BY begin_time, traj_id) < 1200
+                 THEN 0 ELSE 1 END AS starts
+  FROM w),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY devid ORDER BY begin_time, traj_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
+  FROM flagged),
+sessions AS (
+  SELECT devid, min(begin_time) AS begin_time, (list(fin ORDER BY begin_time, traj_id))[-1] AS end_time,
+         count(*)::BIGINT AS trip_count
+  FROM numbered GROUP BY devid, session_id)
+SELECT devid, begin_time, end_time, (end_time - begin_time) / 60.0 AS duration_minutes, trip_count
+FROM sessions WHERE (end_time - begin_time) / 60.0 > 180
+"""
+
+STREAM_FATIGUE_GRADES_SQL = _WINDOW + "SELECT devid, fatigue_level, fatigue_level <> '正常' AS needs_rest FROM grade"
+
+DAILY_FATIGUE_GRADES_SQL = """
+WITH t AS (SELECT row_number() OVER () AS traj_id, devid, tms FROM trajectories),
+x AS (
+  SELECT traj_id, devid,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[1]) THEN trunc(tms[1])::BIGINT END AS b,
+         CASE WHEN len(tms) >= 2 AND NOT isnan(tms[-1]) THEN trunc(tms[-1])::BIGINT END AS e
+  FROM t),
+trips AS (SELECT traj_id, devid, coalesce(e - b, 0)::BIGINT AS travel_time, b AS begin_time,
+                 coalesce(e, b) AS fin FROM x WHERE devid IS NOT NULL AND b IS NOT NULL),
+days AS (SELECT (1740931200 + k * 86400)::BIGINT AS as_of FROM range(1, 29) r(k)),
+w AS (SELECT d.as_of, t.* FROM days d JOIN trips t ON t.begin_time BETWEEN d.as_of - 7 * 86400 AND d.as_of),
+steps AS (SELECT as_of, traj_id, fin, unnest(range(begin_time, fin + 1, 3600)) AS c FROM w WHERE fin >= begin_time),
+night AS (
+  SELECT as_of, traj_id, sum(CASE WHEN ((c + 28800) % 86400) // 3600 IN (23, 0, 1, 2, 3, 4)
+                                  THEN least(fin, c - (c + 28800) % 3600 + 3600) - c ELSE 0 END) AS ns
+  FROM steps GROUP BY as_of, traj_id),
+wn AS (SELECT w.*, coalesce(night.ns, 0) AS ns FROM w LEFT JOIN night USING (as_of, traj_id)),
+flagged AS (
+  SELECT *, CASE WHEN begin_time - lag(fin) OVER (PARTITION BY as_of, devid ORDER BY begin_time, traj_id) < 1200
+                 THEN 0 ELSE 1 END AS starts
+  FROM wn),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY as_of, devid ORDER BY begin_time, traj_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
+  FROM flagged),
+sessions AS (
+  SELECT as_of, devid, min(begin_time) AS begin_time, (list(fin ORDER BY begin_time, traj_id))[-1] AS end_time
+  FROM numbered GROUP BY as_of, devid, session_id),
+cont AS (
+  SELECT as_of, devid, greatest(max((end_time - begin_time) / 60.0), 0.0) AS longest
+  FROM sessions GROUP BY as_of, devid),
+load AS (
+  SELECT as_of, devid,
+         coalesce(sum(travel_time) FILTER (WHERE begin_time >= as_of - 86400), 0) / 60.0 AS day_minutes,
+         coalesce(sum(ns) FILTER (WHERE begin_time >= as_of - 86400), 0) / 60.0 AS night_minutes
+  FROM wn GROUP BY as_of, devid),
+g AS (
+  SELECT l.as_of, l.devid,
+         CASE WHEN c.longest > 360 AND l.night_minutes > 120 THEN '重度'
+              WHEN c.longest > 240 OR l.day_minutes > 480 THEN '中度'
+              WHEN c.longest BETWEEN 180 AND 240 THEN '轻度' ELSE '正常' END AS fatigue_level
+  FROM load l JOIN cont c USING (as_of, devid))
+SELECT as_of, devid, fatigue_level, fatigue_level <> '正常' AS needs_rest FROM g
+"""

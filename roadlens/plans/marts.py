@@ -145,3 +145,14 @@ SELECT *, strftime(to_timestamp(begin_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%
           strftime(to_timestamp(end_time + 28800) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS end_time_formatted
 FROM trips
 """
+
+TRIP_TIME_OF_DAY_SQL = _TRIPS + """
+, h AS (SELECT traj_id, begin_time, ((begin_time + 28800) % 86400) // 3600 AS hr FROM trips)
+SELECT traj_id,
+       CASE WHEN begin_time IS NOT NULL THEN (to_timestamp(begin_time + 28800) AT TIME ZONE 'UTC') END AS begin_local,
+       hr::INTEGER AS begin_hour,
+       CASE WHEN hr BETWEEN 5 AND 11 THEN 'morning' WHEN hr BETWEEN 12 AND 17 THEN 'afternoon'
+            WHEN hr BETWEEN 18 AND 21 THEN 'evening' WHEN hr IS NOT NULL THEN 'night' END AS daypart,
+       hr >= 23 OR hr < 5 AS is_night
+FROM h
+"""

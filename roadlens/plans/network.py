@@ -95,3 +95,7 @@ SINGLE_WAY_NODES_SQL = """
 SELECT node_id, way_id, sequence_id FROM way_nodes
 WHERE node_id IN (SELECT node_id FROM way_nodes GROUP BY node_id HAVING count(*) = 1)
 """
+
+NAMED_WAYS_SQL = """
+SELECT id, any_value(tags) AS tags FROM ways WHERE list_contains(map_keys(tags), 'name') GROUP BY id
+"""

@@ -89,3 +89,14 @@ def district_pickup_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
         SP.unmatched_pickups(pickups, shapes).scalar().alias("unmatched_pickups"),
         "districts_without_pickups",
     )
+
+
+# Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
+
+PICKUP_EXTENT_SQL = """
+WITH t AS (SELECT lon[1] AS lon, lat[1] AS lat FROM trajectories WHERE len(roads) > 0)
+SELECT min(lon) FILTER (WHERE NOT isnan(lon)) AS min_lon, max(lon) FILTER (WHERE NOT isnan(lon)) AS max_lon,
+       min(lat) FILTER (WHERE NOT isnan(lat)) AS min_lat, max(lat) FILTER (WHERE NOT isnan(lat)) AS max_lat,
+       count(*)::BIGINT AS pickup_rows
+FROM t
+"""

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.plans import ANALYSIS_AS_OF
+from roadlens.plans import advice as advice_plans
+from roadlens.plans import fatigue as fatigue_plans
+from roadlens.plans import marts as marts_plans
+from roadlens.plans import trips as trips_plans
 from roadlens.sources.tables import read_table
 from roadlens.streaming import jobs as J
 
@@ -36,3 +40,13 @@ def stream_reply_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.stream_fatigue_grades(spark, (base_dir, "trajectories.parquet"), ANALYSIS_AS_OF)
+
+
+# Expected-result SQL: a stream, once its input is consumed, equals its batch job.
+
+STREAM_TRIP_INGEST_SQL = trips_plans.TRIP_INFO_SQL
+STREAM_DRIVER_PROFILE_SQL = marts_plans.DRIVER_TRIP_PROFILE_SQL
+STREAM_ROAD_FREQUENCY_SQL = marts_plans.ROAD_FREQUENCY_SQL
+STREAM_LONG_SESSION_ALERTS_SQL = fatigue_plans.STREAM_LONG_SESSIONS_SQL
+STREAM_FATIGUE_GRADES_SQL = fatigue_plans.STREAM_FATIGUE_GRADES_SQL
+STREAM_REPLY_ASSEMBLY_SQL = advice_plans.ASSEMBLE_REPLIES_SQL

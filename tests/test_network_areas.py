@@ -88,3 +88,42 @@ def test_area_members_keep_every_member(spark, odd):
     areas = A.area_members(members, read_table(spark, odd, "relations"))
     assert areas.count() == members.count()
     assert areas.filter("tags IS NULL").count() == 0
+
+
+def test_road_tables_match_plain_python(spark, sf001):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from tests.wkb_plain import parse_line, parse_point
+
+    def table(name):
+        return pq.read_table(f"{sf001}/{name}.parquet").to_pylist()
+
+    nodes = {r["id"]: parse_point(r["geom"]) for r in table("nodes")}
+    in_box = {i: p for i, p in nodes.items() if p and 125.5 <= p[0] <= 127.5 and 44.5 <= p[1] <= 46.5}
+    way_nodes = table("way_nodes")
+    counts = collections.Counter(r["node_id"] for r in way_nodes)
+    want_points = sorted(
+        (r["node_id"], in_box[r["node_id"]][0], in_box[r["node_id"]][1],
+         -1 if r["way_id"] is None else r["way_id"], -1 if r["sequence_id"] is None else r["sequence_id"])
+        for r in way_nodes if counts[r["node_id"]] == 1 and r["node_id"] in in_box)
+    got_points = sorted(tuple(r) for r in PN.road_points(spark, sf001).collect())
+    assert got_points == want_points
+
+    named = {}
+    for r in table("ways"):
+        if r["tags"] is not None and "name" in dict(r["tags"]):
+            named[r["id"]] = dict(r["tags"])
+    segs = {}
+    for r in table("bfmap_ways"):
+        pts = parse_line(r["geom"])
+        if pts is not None:
+            segs[r["gid"]] = (r["osm_id"], pts, named.get(r["osm_id"], {}))
+    got = {r["gid"]: (r["road_id"], [(p["x"], p["y"]) for p in r["points"]], r["tags"])
+           for r in PN.road_segments(spark, sf001).collect()}
+    assert got == segs
+    first = {}
+    for gid, (road, _, _) in sorted(segs.items()):
+        first.setdefault(road, gid)
+    assert {r["road_id"]: r["gid"] for r in PN.roads(spark, sf001).collect()} == first

@@ -56,3 +56,28 @@ def parse_multipolygon(buf):
         return parts
     except (ValueError, struct.error):
         return None
+
+
+def parse_point(buf):
+    """(x, y) of a 2-D WKB/EWKB point; None when it does not decode."""
+    if buf is None:
+        return None
+    try:
+        r = _Reader(bytes(buf))
+        r.header(1)
+        p = r.points(1)[0]
+        return p["x"], p["y"]
+    except (ValueError, struct.error):
+        return None
+
+
+def parse_line(buf):
+    """Vertices of a 2-D WKB/EWKB line string; None when it does not decode."""
+    if buf is None:
+        return None
+    try:
+        r = _Reader(bytes(buf))
+        r.header(2)
+        return [(p["x"], p["y"]) for p in r.points(r.u32())]
+    except (ValueError, struct.error):
+        return None

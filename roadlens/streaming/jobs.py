@@ -192,11 +192,45 @@ def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str],
 
 def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
     """Sessions over three hours across each device's whole history, corrected as late
-    trips arrive."""
-    def recompute(hist: DataFrame) -> DataFrame:
-        sessions = S.driving_sessions(hist)
-        return S.long_sessions(sessions).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
-    return _touched_recompute(spark, "long_session_alerts", source, max_files, recompute)
+    trips arrive.
+
+    All sessions are kept in a versioned table. A batch can only change a device's
+    sessions from the last stored session that begins at or before the batch's earliest
+    trip of that device; earlier sessions keep their trips and ends. So each batch
+    re-sessions just that tail of each touched device's history.
+    """
+    root = stream_root(spark, "long_session_alerts", source)
+    history = os.path.join(root, "trip_history")
+    ledger = os.path.join(root, "_ledger")
+    table = VersionedTable(spark, os.path.join(root, "sessions"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        trips = T.trip_info(_numbered(batch, batch_id, ledger)).filter(
+            F.col("devid").isNotNull() & F.col("begin_time").isNotNull())
+        write_batch_partition(trips, history, batch_id)
+        fresh = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}"))
+        earliest = fresh.groupBy("devid").agg(F.min("begin_time").alias("_lo"))
+        stored = table.previous(batch_id)
+        if stored is None:
+            cuts = earliest.select("devid", F.col("_lo").alias("_cut"))
+        else:
+            before = (stored.join(earliest, "devid")
+                            .filter(F.col("begin_time") <= F.col("_lo"))
+                            .groupBy("devid").agg(F.max("begin_time").alias("_start")))
+            cuts = earliest.join(before, "devid", "left").select(
+                "devid", F.coalesce("_start", "_lo").alias("_cut"))
+        hist = read_partitioned(spark, history).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        tail = hist.join(cuts, "devid").filter(F.col("begin_time") >= F.col("_cut"))
+        redone = S.driving_sessions(tail.drop("_cut")).drop("session_id")
+        if stored is None:
+            table.commit(redone, batch_id)
+            return
+        kept = (stored.join(cuts, "devid", "left")
+                      .filter(F.col("_cut").isNull() | (F.col("begin_time") < F.col("_cut"))).drop("_cut"))
+        table.commit(kept.unionByName(redone), batch_id)
+
+    _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
+    return S.long_sessions(table.read()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
 
 
 def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: int, max_files: int = 1) -> DataFrame:

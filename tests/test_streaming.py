@@ -69,3 +69,31 @@ def test_stream_reply_assembly_equals_batch(spark, sf0001):
     got = J.stream_reply_assembly(spark, (folder, "reply_chunks-*.parquet"))
     want = AD.assemble_replies(spark.read.option("pathGlobFilter", "reply_chunks-*.parquet").parquet(folder))
     assert rows(got, ["devid", "text", "chunk_count", "needs_rest"]) == rows(want, ["devid", "text", "chunk_count", "needs_rest"])
+
+
+def test_alerts_follow_shuffled_arrivals(spark):
+    import random
+
+    import pyarrow as pa
+
+    rng = random.Random(7)
+    trips, t = [], 1_741_000_000
+    for _ in range(120):
+        t += rng.choice([60, 300, 1199, 1200, 1500, 4000])
+        d = rng.choice([600, 1800, 3600, 5400])
+        trips.append((f"dev{rng.randint(0, 2)}", [float(t), float(t + d)]))
+    rng.shuffle(trips)
+    folder = tempfile.mkdtemp(prefix="roadlens-shuffled-")
+    for k in range(5):
+        part = trips[k * 24:(k + 1) * 24]
+        pq.write_table(pa.table({
+            "devid": [d for d, _ in part], "lon": [[126.0, 126.1]] * len(part), "lat": [[45.0, 45.1]] * len(part),
+            "tms": [tms for _, tms in part], "roads": [[1, 2]] * len(part), "route": [[1]] * len(part)}),
+            os.path.join(folder, f"trajectories-{k}.parquet"))
+    source = (folder, "trajectories-*.parquet")
+    got = J.stream_long_session_alerts(spark, source)
+    trips_df = T.trip_info(batch_trips(spark, folder, "trajectories-*.parquet"))
+    want = S.long_sessions(S.driving_sessions(trips_df))
+    cols = ["devid", "begin_time", "end_time", "duration_minutes", "trip_count"]
+    assert rows(got, cols) == rows(want, cols)
+    assert want.count() > 0

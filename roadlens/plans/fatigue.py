@@ -16,7 +16,7 @@ SPAN_START = 1740931200
 DAILY_AS_OFS = [SPAN_START + k * 86_400 for k in range(1, 29)]
 
 
-def _window(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF) -> DataFrame:
+def window_trips(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF) -> DataFrame:
     """Trips of the look-back, materialised once in the checkpoint folder.
 
     The window needs only five narrow columns, while deriving them reads the fix-time
@@ -27,35 +27,35 @@ def _window(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF) ->
 
 
 def trips_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _window(spark, base_dir)
+    return window_trips(spark, base_dir)
 
 
 def night_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.night_minutes(_window(spark, base_dir))
+    return FT.night_minutes(window_trips(spark, base_dir))
 
 
 def night_minutes_exact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.night_minutes(_window(spark, base_dir), exact=True)
+    return FT.night_minutes(window_trips(spark, base_dir), exact=True)
 
 
 def driving_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.driving_sessions(_window(spark, base_dir))
+    return S.driving_sessions(window_trips(spark, base_dir))
 
 
 def continuous_driving(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.continuous_driving(S.driving_sessions(_window(spark, base_dir)))
+    return S.continuous_driving(S.driving_sessions(window_trips(spark, base_dir)))
 
 
 def recent_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.recent_load(_window(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.recent_load(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def driving_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.driving_patterns(_window(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.driving_patterns(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def rest_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return FT.rest_recommendation(_window(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.rest_recommendation(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def fatigue_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driver_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Driving patterns and rule-based recommendation per driver, as two nested records."""
-    return FT.driver_analysis(_window(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.driver_analysis(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 # Expected-result SQL (DuckDB, over the input tables as views), used by the tests. Night

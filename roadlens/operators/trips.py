@@ -42,8 +42,8 @@ def trip_info(traj: DataFrame) -> DataFrame:
     when either end is null. Every input row gives one row.
     """
     has_two = F.size("tms") >= 2
-    begin = F.when(has_two, _whole_seconds(F.col("tms")[0]))
-    end = F.when(has_two, _whole_seconds(F.element_at("tms", -1)))
+    begin = F.when(has_two, _whole_seconds(F.try_element_at("tms", F.lit(1))))
+    end = F.when(has_two, _whole_seconds(F.try_element_at("tms", F.lit(-1))))
     return traj.select("traj_id", "devid", *_trip_times(begin, end))
 
 
@@ -146,15 +146,15 @@ def trip_info_text(raw: DataFrame) -> DataFrame:
     A last element that is neither numeric, null nor NaN voids both times.
     """
     has_two = F.coalesce(F.size("tms_v") >= 2, F.lit(False))
-    last_bad = F.expr(f"NOT {J.is_json_null('element_at(tms_v, -1)')} "
-                      f"AND NOT {J.is_numeric('element_at(tms_v, -1)')}")
+    last = "try_element_at(tms_v, -1)"
+    last_bad = F.expr(f"NOT {J.is_json_null(last)} AND NOT {J.is_numeric(last)}")
 
     def value(e: str) -> Column:
         return _whole_seconds(F.expr(J.numeric_as_double(e)))
 
     ok = has_two & ~last_bad
-    begin = F.when(ok, value("tms_v[0]"))
-    end = F.when(ok, value("element_at(tms_v, -1)"))
+    begin = F.when(ok, value("try_element_at(tms_v, 1)"))
+    end = F.when(ok, value(last))
     parsed = raw.withColumn("tms_v", J.parse_list("tms"))
     return parsed.select("traj_id", "devid", *_trip_times(begin, end))
 

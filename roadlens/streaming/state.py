@@ -18,8 +18,14 @@ from roadlens.session import output_dir
 
 
 def stream_root(spark: SparkSession, name: str, source) -> str:
-    """Folder of one streaming job over one source: checkpoint, ledger and outputs."""
-    digest = hashlib.sha1(repr(source).encode()).hexdigest()[:12]
+    """Folder of one streaming job over one source: checkpoint, ledger and outputs.
+
+    Keyed by the source and the library version, so an upgraded job starts its own
+    progress instead of resuming state written by other code.
+    """
+    from roadlens import __version__
+
+    digest = hashlib.sha1(f"{source!r}/{__version__}".encode()).hexdigest()[:12]
     return output_dir(spark, "streams", name, digest)
 
 

@@ -31,16 +31,11 @@ def tag_lookup(df: DataFrame, key: str, tags: str = "tags") -> DataFrame:
 
 def relation_tag_lookup(relations: DataFrame) -> DataFrame:
     """Key tests, values and sorted key lists of cleaned relation tags."""
-    t = clean_tags("tags")
-    return relations.select(
-        "id",
-        F.map_contains_key(t, "name").alias("has_name"),
-        F.try_element_at(t, F.lit("name")).alias("name"),
-        F.map_contains_key(t, "type").alias("has_type"),
-        F.try_element_at(t, F.lit("type")).alias("type"),
-        F.array_sort(F.map_keys(t)).alias("tag_keys"),
-        (F.size(t) > 0).alias("has_tags"),
-    )
+    cleaned = clean_relation_tags(relations)
+    looked = tag_lookup(tag_lookup(cleaned, "name"), "type")
+    return looked.select("id", "has_name", "name", "has_type", "type",
+                         F.array_sort(F.map_keys("tags")).alias("tag_keys"),
+                         (F.size("tags") > 0).alias("has_tags"))
 
 
 def area_members(members: DataFrame, relations: DataFrame,

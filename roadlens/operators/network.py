@@ -117,7 +117,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     e = cut_lineage(_symmetric(edges))
     for _ in range(max_rounds):
         nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # One job: is the symmetric difference of the two edge sets empty?
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
         if changed == 0:
             break

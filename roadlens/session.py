@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +36,6 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run's intermediate data."""
-    return output_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so later stages do not recompute it.
 

@@ -18,10 +18,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def count_rows(spark: SparkSession, path: str) -> int:
     """Rows held at ``path``, counted by reading it back."""
     return spark.read.parquet(path).count()

@@ -219,15 +219,23 @@ def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max
                             .groupBy("devid").agg(F.max("begin_time").alias("_start")))
             cuts = earliest.join(before, "devid", "left").select(
                 "devid", F.coalesce("_start", "_lo").alias("_cut"))
-        hist = read_partitioned(spark, history).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        cuts = cuts.cache()
+        # The earliest cut bounds what this batch can touch; as a plain literal it is
+        # pushed to the Parquet scan, so row groups of older history are skipped.
+        floor = cuts.agg(F.min("_cut")).first()[0]
+        hist = (read_partitioned(spark, history)
+                .filter((F.col("batch_id") <= batch_id) & (F.col("begin_time") >= F.lit(floor)))
+                .drop("batch_id"))
         tail = hist.join(cuts, "devid").filter(F.col("begin_time") >= F.col("_cut"))
         redone = S.driving_sessions(tail.drop("_cut")).drop("session_id")
         if stored is None:
             table.commit(redone, batch_id)
+            cuts.unpersist()
             return
         kept = (stored.join(cuts, "devid", "left")
                       .filter(F.col("_cut").isNull() | (F.col("begin_time") < F.col("_cut"))).drop("_cut"))
         table.commit(kept.unionByName(redone), batch_id)
+        cuts.unpersist()
 
     _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
     return S.long_sessions(table.read()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")

@@ -118,9 +118,14 @@ def sample_rows(df: DataFrame, order_by: str = "traj_id", n: int = 5) -> DataFra
 # Text trajectories
 
 
-def parse_text_lists(raw: DataFrame) -> DataFrame:
-    """Add ``<name>_v`` (``array<variant>``) for every JSON text list column."""
-    return raw.withColumns({f"{c}_v": J.parse_list(c) for c in LIST_COLUMNS})
+def parse_text_lists(raw: DataFrame, columns=LIST_COLUMNS) -> DataFrame:
+    """Add ``<name>_v`` (``array<variant>``) for JSON text list columns not parsed yet.
+
+    A job that needs several outputs parses once (and checkpoints); the operators
+    below then reuse the parsed columns.
+    """
+    todo = {f"{c}_v": J.parse_list(c) for c in columns if f"{c}_v" not in raw.columns}
+    return raw.withColumns(todo) if todo else raw
 
 
 def normalise_text(raw: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def trip_info_text(raw: DataFrame) -> DataFrame:
     ok = has_two & ~last_bad
     begin = F.when(ok, value("try_element_at(tms_v, 1)"))
     end = F.when(ok, value(last))
-    parsed = raw.withColumn("tms_v", J.parse_list("tms"))
+    parsed = parse_text_lists(raw, ("tms",))
     return parsed.select("traj_id", "devid", *_trip_times(begin, end))
 
 
@@ -170,7 +175,7 @@ def _text_tms_list() -> Column:
 def trip_roads_text(raw: DataFrame) -> DataFrame:
     """``trip_roads`` for JSON text lists: only JSON numbers that fit 64 bits once
     truncated count; an unparseable or empty tms gives an empty time list."""
-    parsed = raw.withColumns({"roads_v": J.parse_list("roads"), "tms_v": J.parse_list("tms")})
+    parsed = parse_text_lists(raw, ("roads", "tms"))
     return (parsed.select("traj_id", "devid", "tms",
                           F.coalesce(_text_road_list(), F.array().cast("array<bigint>")).alias("road_list"),
                           _text_tms_list().cast("array<bigint>").alias("tms_list"))
@@ -191,8 +196,7 @@ def pickup_points_text(raw: DataFrame) -> DataFrame:
 
 def ingest_quality_text(raw: DataFrame, sample_size: int = 10) -> DataFrame:
     """Ingest counters for JSON text input, counting route ids that are not valid integers."""
-    parsed = raw.withColumns({"roads_v": J.parse_list("roads"), "tms_v": J.parse_list("tms"),
-                              "route_v": J.parse_list("route")})
+    parsed = parse_text_lists(raw, ("roads", "tms", "route"))
     has_roads = F.coalesce(F.size("roads_v") > 0, F.lit(False))
     first_route = "try_element_at(route_v, 1)"
     invalid = F.expr(f"NOT {J.is_json_null(first_route)} AND NOT coalesce({J.is_nan_value(first_route)}, false) "
@@ -230,20 +234,23 @@ def _issues(prefix: bool) -> Column:
     return F.array_compact(F.array(*found))
 
 
-def _with_kinds(raw: DataFrame) -> DataFrame:
-    return parse_text_lists(raw).withColumns({f"{c}_kind": J.json_kind(c) for c in ISSUE_FIELDS})
+def with_kinds(raw: DataFrame) -> DataFrame:
+    """Parsed lists plus ``<name>_kind`` ('null', 'unparseable', 'array', 'other') per cell."""
+    parsed = parse_text_lists(raw)
+    todo = {f"{c}_kind": J.json_kind(c) for c in ISSUE_FIELDS if f"{c}_kind" not in parsed.columns}
+    return parsed.withColumns(todo) if todo else parsed
 
 
 def trajectory_issues(raw: DataFrame) -> DataFrame:
     """One row per (traj_id, field, issue) found while parsing JSON text lists."""
-    return (_with_kinds(raw)
+    return (with_kinds(raw)
             .select("traj_id", F.explode(_issues(prefix=False)).alias("i"))
             .select("traj_id", "i.field", "i.issue"))
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows with at least one issue, with their sorted ``field:issue`` list."""
-    return (_with_kinds(raw)
+    return (with_kinds(raw)
             .withColumn("issues", F.array_sort(F.array_distinct(_issues(prefix=True))))
             .filter(F.size("issues") > 0)
             .select("traj_id", "devid", *LIST_COLUMNS, "issues"))

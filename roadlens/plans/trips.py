@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import trips as T
-from roadlens.session import output_dir
+from roadlens.session import cut_lineage, output_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import TRAJECTORY_COLUMNS, require_columns, table_path
 from roadlens.sources.trajectories import load_trajectories, load_trajectory_text, with_row_position
@@ -111,6 +111,9 @@ def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str |
     require_columns(raw, TRAJECTORY_COLUMNS, f"trajectory input {path}")
     traj = with_row_position(raw).select("traj_id", *TRAJECTORY_COLUMNS)
     target = target_dir or output_dir(spark, "warehouse", "text_ingest")
+    # Parse every JSON list once; the quarantine, the three tables and the quality
+    # report all read the checkpointed parse.
+    traj = cut_lineage(T.with_kinds(traj))
     sinks.write_rejects(T.quarantine(traj), f"{target}/rejects")
     outputs = {"trip_info": T.trip_info_text(traj), "pickup_points": T.pickup_points_text(traj),
                "trip_roads": T.trip_roads_text(traj)}

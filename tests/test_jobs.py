@@ -116,3 +116,18 @@ def test_district_count_stream_equals_batch(spark, sf0001):
     picks = T.pickup_points(load_trajectories(spark, sf0001))
     want = SP.district_pickup_counts(picks, SP.district_shapes(districts))
     assert rows(got) == rows(want)
+
+
+def test_text_ingest_round_trip(spark, sf001, tmp_path):
+    from roadlens.sources.trajectories import load_trajectory_text
+
+    target = str(tmp_path / "text")
+    report = PT.ingest_trajectory_text(spark, sf001, target_dir=target).first()
+    raw = load_trajectory_text(spark, sf001)
+    assert report == T.ingest_quality_text(raw).first()
+    for name, op in (("trip_info", T.trip_info_text), ("pickup_points", T.pickup_points_text),
+                     ("trip_roads", T.trip_roads_text)):
+        assert rows(spark.read.parquet(os.path.join(target, name))) == rows(op(raw))
+    rejects = spark.read.option("header", True).csv(os.path.join(target, "rejects"))
+    assert rejects.count() == T.quarantine(raw).count()
+    assert set(rejects.columns) == {"traj_id", "devid", "lon", "lat", "tms", "roads", "route", "issues"}

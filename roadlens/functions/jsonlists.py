@@ -21,10 +21,12 @@ def is_number(e: str = "e") -> str:
 
 
 def is_string(e: str = "e") -> str:
+    """The element is a JSON string."""
     return f"(schema_of_variant({e}) = 'STRING')"
 
 
 def is_json_null(e: str = "e") -> str:
+    """The element is absent or JSON null."""
     return f"({e} IS NULL OR schema_of_variant({e}) = 'VOID')"
 
 

@@ -19,6 +19,7 @@ def clean_tags(tags, max_len: int = MAX_TAG_LENGTH) -> Column:
 
 
 def clean_relation_tags(relations: DataFrame) -> DataFrame:
+    """Relations with cleaned tag maps."""
     return relations.select("id", clean_tags("tags").alias("tags"))
 
 
@@ -67,6 +68,7 @@ def relation_id_overlap(members: DataFrame, relations: DataFrame) -> DataFrame:
 
 
 def member_type_counts(areas: DataFrame) -> DataFrame:
+    """Rows per non-null member type."""
     return (areas.filter(F.col("member_type").isNotNull())
                  .groupBy("member_type").agg(F.count(F.lit(1)).alias("member_rows")))
 
@@ -83,6 +85,7 @@ def duplicate_members(areas: DataFrame) -> DataFrame:
 
 
 def tag_coverage(areas: DataFrame, keys: tuple[str, ...] = ("name", "type")) -> DataFrame:
+    """Rows with empty tags, any tags, and each of ``keys``."""
     t = F.col("tags")
     return areas.agg(
         F.count(F.lit(1)).alias("total_rows"),

@@ -118,6 +118,7 @@ def _recommendation_columns() -> list[Column]:
 
 
 def recommendation_from_metrics(m: DataFrame, keys: Sequence[str] = ("devid",)) -> DataFrame:
+    """Grade, reason and advice from the per-device metrics."""
     return m.select(*keys, *_recommendation_columns())
 
 

@@ -23,38 +23,47 @@ def _areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every relation member with its relation's cleaned tags."""
     return _areas(spark, base_dir)
 
 
 def clean_relation_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relation tags made safe for storage: no null maps or values, bounded value length."""
     return A.clean_relation_tags(_relations(spark, base_dir))
 
 
 def relation_tag_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name and type lookups and the sorted key list of every relation."""
     return A.relation_tag_lookup(_relations(spark, base_dir))
 
 
 def unmatched_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members whose relation is missing or untagged, for the load report."""
     return A.unmatched_members(_members(spark, base_dir), _relations(spark, base_dir))
 
 
 def relation_id_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct relation ids among members, in the relation table, and in both."""
     return A.relation_id_overlap(_members(spark, base_dir), _relations(spark, base_dir))
 
 
 def member_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area members per member type."""
     return A.member_type_counts(_areas(spark, base_dir))
 
 
 def duplicate_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Area members whose member id occurs more than once."""
     return A.duplicate_members(_areas(spark, base_dir))
 
 
 def tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many area rows carry no tags, any tags, a name and a type."""
     return A.tag_coverage(_areas(spark, base_dir))
 
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null count per column of the area table, for the load report."""
     return A.null_profile(_areas(spark, base_dir), A.AREA_COLUMNS)
 
 

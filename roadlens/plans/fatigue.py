@@ -27,46 +27,57 @@ def window_trips(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF
 
 
 def trips_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips of known devices that began in the seven days before the analysis time."""
     return window_trips(spark, base_dir)
 
 
 def night_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Night minutes (23:00-05:00) per driver over the look-back, counted in hourly steps."""
     return FT.night_minutes(window_trips(spark, base_dir))
 
 
 def night_minutes_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact night minutes (23:00-05:00) per driver over the look-back."""
     return FT.night_minutes(window_trips(spark, base_dir), exact=True)
 
 
 def driving_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous driving sessions per driver: trips merged across rests under 20 minutes."""
     return S.driving_sessions(window_trips(spark, base_dir))
 
 
 def continuous_driving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions over three hours and the longest session, per driver."""
     return S.continuous_driving(S.driving_sessions(window_trips(spark, base_dir)))
 
 
 def recent_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips, driving minutes and night minutes of the last 24 hours, per driver."""
     return FT.recent_load(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def driving_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six-metric driving report per driver, rounded to one decimal."""
     return FT.driving_patterns(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def rest_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule-based fatigue grade, reason and rest advice per driver."""
     return FT.rest_recommendation(window_trips(spark, base_dir), ANALYSIS_AS_OF)
 
 
 def fatigue_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drivers per fatigue grade and how many of them need rest."""
     return FT.fatigue_grade_counts(rest_recommendation(spark, base_dir))
 
 
 def rest_methods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rest methods suited to each driver's fatigue grade."""
     return FT.rest_methods(rest_recommendation(spark, base_dir))
 
 
 def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fatigue grade of every driver at the end of each day of the loaded span."""
     lo, hi = DAILY_AS_OFS[0] - 7 * 86_400, DAILY_AS_OFS[-1]
     trips = T.trip_info(load_trajectories(spark, base_dir))
     span = cut_lineage(trips.filter(trips["begin_time"].between(lo, hi) & trips["devid"].isNotNull()))

@@ -40,18 +40,22 @@ def driver_behavior(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fleet_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver count and fleet means of trip duration, morning trips and night trips."""
     return M.fleet_summary(_trip_info(spark, base_dir))
 
 
 def trip_time_of_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Local start time, hour, daypart and night flag of every trip."""
     return M.trip_time_of_day(_trip_info(spark, base_dir))
 
 
 def format_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip facts with readable local begin and end times."""
     return M.format_trips(_trip_info(spark, base_dir))
 
 
 def road_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each road appears in matched trips."""
     return M.road_frequency(_trip_roads(spark, base_dir))
 
 
@@ -62,14 +66,17 @@ def road_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_road_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Road popularity tiers cut at approximate quartiles, for very large trip sets."""
     return M.approx_road_popularity(M.road_frequency(_trip_roads(spark, base_dir)))
 
 
 def ranked_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hundred most travelled roads, ranked."""
     return M.ranked_roads(M.road_frequency(_trip_roads(spark, base_dir)))
 
 
 def approx_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate hundred most travelled roads from bounded per-task summaries."""
     return M.approx_top_roads(_trip_roads(spark, base_dir))
 
 

@@ -11,14 +11,17 @@ from roadlens.sources.tables import read_table
 
 
 def decode_node_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longitude and latitude of every map node."""
     return N.decode_nodes(read_table(spark, base_dir, "nodes"))
 
 
 def nodes_in_bbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map nodes inside the city map box."""
     return N.nodes_in_bbox(read_table(spark, base_dir, "nodes"))
 
 
 def single_way_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Way-node rows of nodes used at exactly one way position."""
     return N.single_way_nodes(read_table(spark, base_dir, "way_nodes"))
 
 
@@ -33,6 +36,7 @@ def road_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def named_ways(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ways that carry a name tag."""
     return N.named_ways(read_table(spark, base_dir, "ways"))
 
 
@@ -41,6 +45,7 @@ def _segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def road_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routable segments with decoded geometry and their named way's tags."""
     return _segments(spark, base_dir)
 
 
@@ -58,6 +63,7 @@ def export_road_segments_wkt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected parts of the road graph, to find islands trips cannot cross."""
     return N.road_network_components(read_table(spark, base_dir, "bfmap_ways"))
 
 

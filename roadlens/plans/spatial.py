@@ -27,6 +27,7 @@ def _shapes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_district_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District multipolygons as parts, rings and vertices."""
     return _shapes(spark, base_dir).select("pac", "parts")
 
 
@@ -45,22 +46,27 @@ def district_pickup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unmatched_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of pickups near no district."""
     return SP.unmatched_pickups(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 
 def pickup_extent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounding coordinates and row count of the pickups, for the run log."""
     return SP.pickup_extent(_pickups(spark, base_dir))
 
 
 def district_extent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Envelope of all districts, for the run log."""
     return SP.district_extent(_shapes(spark, base_dir))
 
 
 def district_daypart_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pickups near each district per daypart of the pickup time."""
     return SP.district_daypart_pickups(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 
 def approx_district_distinct_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct devices picking up near each district."""
     return SP.approx_district_distinct_drivers(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 

@@ -14,31 +14,38 @@ from roadlens.streaming import jobs as J
 
 
 def stream_trip_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuous ingest of trajectory files; returns the final trip facts."""
     return J.stream_trip_info(spark, (base_dir, "trajectories.parquet"))
 
 
 def stream_driver_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver trip profile kept current as trajectory files arrive."""
     return J.stream_driver_profile(spark, (base_dir, "trajectories.parquet"))
 
 
 def stream_road_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Road usage counts kept current as trajectory files arrive."""
     return J.stream_road_frequency(spark, (base_dir, "trajectories.parquet"))
 
 
 def stream_long_session_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions over three hours, corrected as late trips arrive."""
     return J.stream_long_session_alerts(spark, (base_dir, "trajectories.parquet"))
 
 
 def stream_district_pickup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pickups per district kept current as trajectory files arrive."""
     return J.stream_district_pickup_counts(spark, (base_dir, "trajectories.parquet"),
                                            read_table(spark, base_dir, "districts"))
 
 
 def stream_reply_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model replies assembled per device as their pieces arrive."""
     return J.stream_reply_assembly(spark, (base_dir, "reply_chunks.parquet"))
 
 
 def stream_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fatigue grade per driver at the analysis time, kept current as trips arrive."""
     return J.stream_fatigue_grades(spark, (base_dir, "trajectories.parquet"), ANALYSIS_AS_OF)
 
 

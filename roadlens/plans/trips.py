@@ -55,18 +55,22 @@ def trajectory_issues(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_info_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip facts of trajectories delivered with JSON-text lists."""
     return T.trip_info_text(_text(spark, base_dir))
 
 
 def pickup_points_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pickup points of JSON-text trajectories, invalid road ids nulled."""
     return T.pickup_points_text(_text(spark, base_dir))
 
 
 def trip_roads_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Road and fix-time lists of JSON-text trajectories."""
     return T.trip_roads_text(_text(spark, base_dir))
 
 
 def ingest_quality_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counters of the JSON-text trajectory input."""
     return T.ingest_quality_text(_text(spark, base_dir))
 
 

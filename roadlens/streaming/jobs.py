@@ -80,6 +80,7 @@ def _final(spark: SparkSession, table: str, columns) -> DataFrame:
 
 
 def stream_trip_info(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
+    """Run the ingest stream and return the final trip facts."""
     tables = trip_ingest(spark, source, max_files)
     return _final(spark, tables["trip_info"], T.TRIP_INFO_COLUMNS)
 

@@ -42,6 +42,7 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_partitioned(spark: SparkSession, table: str) -> DataFrame | None:
+    """A batch-partitioned table, or None before its first batch."""
     return _read_or_none(spark, table)
 
 
@@ -90,16 +91,20 @@ class VersionedTable:
         return log.agg(F.max("version")).first()[0]
 
     def path(self, version: int) -> str:
+        """Folder of one version."""
         return os.path.join(self.root, f"v={version}")
 
     def previous(self, batch_id: int) -> DataFrame | None:
+        """The newest version written by an earlier batch, or None."""
         v = self._latest_id(before=batch_id)
         return None if v is None else self.spark.read.parquet(self.path(v))
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write this batch's version and log it."""
         df.write.mode("overwrite").parquet(self.path(batch_id))
         write_batch_partition(self.spark.createDataFrame([(batch_id,)], "version bigint"), self.log, batch_id)
 
     def read(self) -> DataFrame | None:
+        """The newest version, or None."""
         v = self._latest_id()
         return None if v is None else self.spark.read.parquet(self.path(v))

@@ -23,6 +23,7 @@ from roadlens.functions import timeparts as TP
 from roadlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 DEFAULT_CELL_DEGREES = 0.02
+EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 NEAR_TOLERANCE = 0.001
 
 
@@ -96,15 +97,50 @@ def _edge_distance(px: Column, py: Column, edges: Column) -> Column:
     return F.array_min(F.transform(edges, dist))
 
 
+def _touches_box(x0: Column, y0: Column, x1: Column, y1: Column, edges: Column) -> Column:
+    """Some edge meets the closed box [x0, x1] x [y0, y1].
+
+    Separating axes: the segment's box must overlap the cell, and the segment's line
+    must not leave all four corners strictly on one side.
+    """
+    def meets(e):
+        overlap = ((F.least(e["x1"], e["x2"]) <= x1) & (F.greatest(e["x1"], e["x2"]) >= x0)
+                   & (F.least(e["y1"], e["y2"]) <= y1) & (F.greatest(e["y1"], e["y2"]) >= y0))
+
+        def side(cx: Column, cy: Column) -> Column:
+            return F.signum((e["x2"] - e["x1"]) * (cy - e["y1"]) - (e["y2"] - e["y1"]) * (cx - e["x1"]))
+
+        sides = [side(x0, y0), side(x1, y0), side(x0, y1), side(x1, y1)]
+        all_pos = sides[0] > 0
+        all_neg = sides[0] < 0
+        for sd in sides[1:]:
+            all_pos = all_pos & (sd > 0)
+            all_neg = all_neg & (sd < 0)
+        return overlap & ~all_pos & ~all_neg
+    return F.exists(edges, meets)
+
+
 def cell_candidates(shapes: DataFrame, tolerance: float, cell: float) -> DataFrame:
     """One row per grid cell: (cx, cy, cands), cands = the districts whose widened box
-    meets the cell, each with pac, district_name and edges."""
+    meets the cell, each with pac, district_name, ``interior`` and edges.
+
+    A cell is interior to a district when no edge touches the closed cell and its
+    centre is inside: every point of it is then strictly inside the district, so it
+    needs no exact test and carries no edges.
+    """
     edges = district_edges(shapes)
     per_cell = district_cells(edges, tolerance, cell)
     geo = edges.select("pac", "edges").join(shapes.select("pac", "district_name"), "pac")
-    return (per_cell.join(geo, "pac")
-                    .groupBy("cx", "cy")
-                    .agg(F.collect_list(F.struct("pac", "district_name", "edges")).alias("cands")))
+    x0, y0 = F.col("cx") * cell, F.col("cy") * cell
+    x1, y1 = (F.col("cx") + 1) * cell, (F.col("cy") + 1) * cell
+    e = F.col("edges")
+    interior = (~_touches_box(x0, y0, x1, y1, e)
+                & _inside_even_odd((x0 + x1) / 2, (y0 + y1) / 2, e))
+    with_flag = per_cell.join(geo, "pac").withColumn("interior", interior)
+    cand = F.struct("pac", "district_name", "interior",
+                    F.when(F.col("interior"), F.array().cast(EDGES_TYPE))
+                     .otherwise(e).alias("edges"))
+    return with_flag.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
 
 
 def _locate(points: DataFrame, shapes: DataFrame, tolerance: float, cell: float,
@@ -127,7 +163,8 @@ def with_districts_within(points: DataFrame, shapes: DataFrame, cell: float = DE
     """Add ``matches``: (pac, district_name) of every district the point is strictly inside."""
     px, py = F.col("lon"), F.col("lat")
     located = _locate(points, shapes, 0.0, cell, max_broadcast_rows)
-    hit = F.filter("cands", lambda c: _inside_even_odd(px, py, c["edges"]) & ~_on_edge(px, py, c["edges"]))
+    hit = F.filter("cands", lambda c: c["interior"]
+                   | (_inside_even_odd(px, py, c["edges"]) & ~_on_edge(px, py, c["edges"])))
     return located.withColumn("matches", F.transform(hit, lambda c: F.struct(c["pac"], c["district_name"]))) \
                   .drop("cands")
 
@@ -139,7 +176,7 @@ def with_districts_near(points: DataFrame, shapes: DataFrame, tolerance: float =
     (0 inside or on the boundary)."""
     px, py = F.col("lon"), F.col("lat")
     located = _locate(points, shapes, tolerance, cell, max_broadcast_rows)
-    hit = F.filter("cands", lambda c: _inside_even_odd(px, py, c["edges"])
+    hit = F.filter("cands", lambda c: c["interior"] | _inside_even_odd(px, py, c["edges"])
                    | (_edge_distance(px, py, c["edges"]) <= tolerance))
     return located.withColumn("near", F.transform(hit, lambda c: c["pac"])).drop("cands")
 

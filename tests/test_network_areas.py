@@ -30,6 +30,7 @@ def test_single_way_nodes_closed_ring(spark):
 
 
 def test_clean_tags(spark):
+    # Tag maps made up for the test, including an over-long value.
     long_value = "x" * 300
     df = spark.createDataFrame([(1, None), (2, {"a": None, "b": "v"}), (3, {"d": long_value, "Name ": " y "})],
                                "id long, tags map<string,string>")

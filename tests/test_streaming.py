@@ -76,6 +76,7 @@ def test_alerts_follow_shuffled_arrivals(spark):
 
     import pyarrow as pa
 
+    # Trips made up for the test: three devices, arriving in shuffled order.
     rng = random.Random(7)
     trips, t = [], 1_741_000_000
     for _ in range(120):

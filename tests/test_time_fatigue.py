@@ -65,6 +65,7 @@ def test_round1_examples(spark):
 
 
 def _sessions(spark, trips, bucket_seconds=3600):
+    """Sessions of one made-up device with the given (begin, end) trips."""
     rows = [("d", i, b, e) for i, (b, e) in enumerate(trips, start=1)]
     df = spark.createDataFrame(rows, "devid string, traj_id long, begin_time long, end_time long")
     return S.driving_sessions(df, bucket_seconds=bucket_seconds)

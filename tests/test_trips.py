@@ -13,6 +13,7 @@ TYPED = ("traj_id long, devid string, lon array<double>, lat array<double>, tms
          "roads array<bigint>, route array<bigint>")
 TEXT = "traj_id long, devid string, lon string, lat string, tms string, roads string, route string"
 
+# Trip rows below are made up for the tests.
 BASE = dict(lon=[126.1, 126.2, 126.3], lat=[45.1, 45.2, 45.3], tms=[100.9, 160.2, 400.7],
             roads=[11, 12, 11], route=[7, 8])
 

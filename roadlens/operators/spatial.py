@@ -6,7 +6,8 @@ cell, so candidate pairs come from an equi-join on the cell, broadcast when the
 table is proven small and a shuffle join otherwise. Each candidate then gets the exact
 planar test against all ring edges of the district: even-odd ray casting (holes and
 multiple parts included), an explicit on-edge test (the boundary is not inside), and
-the minimum edge distance for the tolerance test.
+the minimum edge distance for the tolerance test. Cells lying wholly inside a district
+skip the exact test and carry no edges.
 
 A busy cell in the city centre holds many pickups; with the broadcast cell table the
 join is map-side and never gathers a cell in one task, and the shuffle fallback relies
@@ -38,8 +39,9 @@ def district_shapes(districts: DataFrame) -> DataFrame:
 
 
 def _edges(parts: Column) -> Column:
-    """All ring edges of a multipolygon as (x1, y1, x2, y2); closing edges included."""
-    rings = F.flatten(parts)
+    """All ring edges of a multipolygon as (x1, y1, x2, y2); closing edges included.
+    Rings with fewer than two vertices have no edges."""
+    rings = F.filter(F.flatten(parts), lambda r: F.size(r) >= 2)
     return F.flatten(F.transform(rings, lambda ring: F.transform(
         F.sequence(F.lit(0), F.size(ring) - 1),
         lambda i: F.struct(ring[i]["x"].alias("x1"), ring[i]["y"].alias("y1"),

@@ -1,10 +1,13 @@
 """Well-known-binary (WKB / EWKB) geometry as Spark columns.
 
-Points and line strings decode with built-in expressions only: the bytes go to hex,
-each 4- or 8-byte word is read in the geometry's byte order, and a double is rebuilt
-exactly from its sign, exponent and mantissa bits. Multipolygons, whose byte offsets
-depend on every earlier ring, decode in an Arrow batch function (``decode_multipolygons``)
-over the small district table.
+Geometry decodes with built-in expressions only: the bytes go to hex, each 4- or
+8-byte word is read in the geometry's byte order, and a double is rebuilt exactly from
+its sign, exponent and mantissa bits. Multipolygons, whose byte offsets depend on every
+earlier ring, are read with ``aggregate`` carrying the offset.
+
+Encoding runs the other way (``point_wkb``, ``line_wkb``, ``multipolygon_wkb``): each
+double's bit pattern is computed exactly from its binary exponent and written as
+little-endian hex, so exports hold standard WKB without leaving the JVM.
 
 A geometry decodes when it is well formed, of the expected type, 2-D, in either byte
 order and with or without an SRID word; anything else (null, truncated, other types)
@@ -196,3 +199,102 @@ def multipolygon_parts(geom_col: str) -> Column:
 def decode_multipolygons(df: DataFrame, key: str, geom_col: str, out: str = "parts") -> DataFrame:
     """(key, out) for every row: ``out`` is the decoded multipolygon of ``geom_col`` or null."""
     return df.select(key, multipolygon_parts(geom_col).alias(out))
+
+
+# ---------------------------------------------------------------------------
+# Encoding: (x, y) structs to little-endian WKB.
+
+def _double_bits(v: str) -> str:
+    """IEEE-754 bit pattern of the double ``v`` as a BIGINT, computed exactly.
+
+    ``floor(log2(|v|))`` can be one off near powers of two, so the exponent is corrected
+    against ``pow(2, e)``, which is exact. Scaling by powers of two is exact, so the
+    mantissa is too; subnormals are scaled up in two exact steps. Negative zero is told
+    apart by its text, as it compares equal to zero.
+    """
+    sign = (f"(CASE WHEN {v} < 0 OR ({v} = 0 AND CAST({v} AS STRING) = '-0.0') "
+            f"THEN shiftleft(1L, 63) ELSE 0L END)")
+    e0 = f"CAST(floor(log2(abs({v}))) AS INT)"
+    e = (f"(e0 - CASE WHEN abs({v}) < pow(2.0D, e0) THEN 1 ELSE 0 END "
+         f"+ CASE WHEN abs({v}) >= pow(2.0D, e0 + 1) THEN 1 ELSE 0 END)")
+    normal = _bind(e, "e", "(shiftleft(CAST(e + 1023 AS BIGINT), 52) | "
+                           f"CAST((abs({v}) / pow(2.0D, e) - 1.0D) * pow(2.0D, 52) AS BIGINT))")
+    magnitude = (f"CASE WHEN isnan({v}) THEN 9221120237041090560L "
+                 f"WHEN abs({v}) = double('Infinity') THEN 9218868437227405312L "
+                 f"WHEN {v} = 0 THEN 0L "
+                 f"WHEN abs({v}) < pow(2.0D, -1022) "
+                 f"THEN CAST(abs({v}) * pow(2.0D, 537) * pow(2.0D, 537) AS BIGINT) "
+                 f"ELSE {_bind(e0, 'e0', normal)} END")
+    return f"({sign} | {magnitude})"
+
+
+def _le_hex(value: str, size: int) -> str:
+    """Hex text of the ``size``-byte integer ``value``, least significant byte first."""
+    digits = f"lpad(hex({value}), {2 * size}, '0')"
+    pairs = ", ".join(f"substr(w, {2 * k + 1}, 2)" for k in reversed(range(size)))
+    return _bind(digits, "w", f"concat({pairs})")
+
+
+def _xy_hex(p: str) -> str:
+    return (f"concat({_le_hex(_bind(f'{p}.x', 'v', _double_bits('v')), 8)}, "
+            f"{_le_hex(_bind(f'{p}.y', 'v', _double_bits('v')), 8)})")
+
+
+def _points_hex(pts: str, var: str) -> str:
+    return (f"concat({_le_hex(f'size({pts})', 4)}, "
+            f"array_join(transform({pts}, {var} -> {_xy_hex(var)}), ''))")
+
+
+def _header(kind: int) -> str:
+    """Byte order mark (little-endian) and geometry type."""
+    return f"'01{kind:02X}000000'"
+
+
+def point_wkb(point: str) -> Column:
+    """Little-endian WKB of the (x, y) struct column ``point``; null stays null."""
+    return _encode(point, lambda p: f"concat({_header(WKB_POINT)}, {_xy_hex(p)})")
+
+
+def line_wkb(points: str) -> Column:
+    """Little-endian WKB line string of the (x, y) array column ``points``; null stays null."""
+    return _encode(points, lambda p: f"concat({_header(WKB_LINESTRING)}, {_points_hex(p, 'q')})")
+
+
+def multipolygon_wkb(parts: str) -> Column:
+    """Little-endian WKB multipolygon of the column ``parts`` (parts, rings, (x, y) vertices);
+    null stays null."""
+    def body(g: str) -> str:
+        ring = _points_hex("r", "q")
+        polygon = (f"concat({_header(WKB_POLYGON)}, {_le_hex('size(pg)', 4)}, "
+                   f"array_join(transform(pg, r -> {ring}), ''))")
+        return (f"concat({_header(WKB_MULTIPOLYGON)}, {_le_hex(f'size({g})', 4)}, "
+                f"array_join(transform({g}, pg -> {polygon}), ''))")
+    return _encode(parts, body)
+
+
+def _encode(col: str, body) -> Column:
+    """unhex of ``body`` applied to the named column, bound once; null stays null."""
+    return F.expr(_bind(f"`{col}`", "g", f"CASE WHEN g IS NOT NULL THEN unhex({body('g')}) END"))
+
+
+def point_wkt(point) -> Column:
+    """'POINT(x y)' of an (x, y) struct, numbers in plain decimal notation."""
+    p = F.col(point) if isinstance(point, str) else point
+    return F.when(p.isNull(), None).otherwise(
+        F.concat(F.lit("POINT("), _fmt_number(p["x"]), F.lit(" "), _fmt_number(p["y"]), F.lit(")")))
+
+
+_ENCODERS = {
+    ("point", "wkb"): point_wkb, ("line", "wkb"): line_wkb, ("multipolygon", "wkb"): multipolygon_wkb,
+    ("point", "wkt"): point_wkt, ("line", "wkt"): line_wkt,
+}
+
+
+def encode_geometry(df: DataFrame, column: str, kind: str, fmt: str = "wkb", out: str | None = None) -> DataFrame:
+    """Add ``out`` (default ``geom_<fmt>``): the decoded geometry in ``column`` written back
+    as WKB or WKT text for export. ``kind`` is point, line or multipolygon (WKB only)."""
+    try:
+        encoder = _ENCODERS[(kind, fmt)]
+    except KeyError:
+        raise ValueError(f"cannot encode {kind} geometry as {fmt}") from None
+    return df.withColumn(out or f"geom_{fmt}", encoder(column))

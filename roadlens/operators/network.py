@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.functions.geometry import decode_line_column, decode_point_columns, line_wkt
+from roadlens.functions.geometry import decode_line_column, decode_point_columns, line_wkb, line_wkt
 from roadlens.session import cut_lineage
 
 # The city map box: lon 125.5-127.5, lat 44.5-46.5 (inclusive).
@@ -83,6 +83,12 @@ def segments_wkt(segments: DataFrame) -> DataFrame:
     return segments.select(*SEGMENT_COLUMNS, "tags", line_wkt("points").alias("geom_wkt"))
 
 
+def segments_wkb(segments: DataFrame) -> DataFrame:
+    """Segments for export to spatial tools: all columns but points, plus the line as
+    standard little-endian WKB, the form a spatial database stores."""
+    return segments.select(*SEGMENT_COLUMNS, "tags", line_wkb("points").alias("geom"))
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.filter(F.col("src") != F.col("dst")).distinct()

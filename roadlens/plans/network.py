@@ -62,6 +62,13 @@ def export_road_segments_wkt(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def export_road_segments_wkb(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all segments with their line re-encoded as WKB as a Parquet export and return it."""
+    path = sinks.write_table(N.segments_wkb(_segments(spark, base_dir)),
+                             output_dir(spark, "exports", "road_segments_wkb"))
+    return spark.read.parquet(path)
+
+
 def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected parts of the road graph, to find islands trips cannot cross."""
     return N.road_network_components(read_table(spark, base_dir, "bfmap_ways"))

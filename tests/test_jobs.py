@@ -10,6 +10,7 @@ import re
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from roadlens.functions import geometry as G
 from roadlens.operators import advice as AD
 from roadlens.operators import fatigue as FT
 from roadlens.operators import sessions as S
@@ -53,6 +54,14 @@ def test_wkt_export_round_trip(spark, sf001):
         assert all(abs(a - c) <= 1e-9 and abs(b - d) <= 1e-9 for (a, b), (c, d) in zip(pts, segs[r["gid"]]))
 
 
+def test_wkb_export_decodes_to_segments(spark, sf001):
+    segs = PN.road_segments(spark, sf001).select("gid", "points")
+    out = PN.export_road_segments_wkb(spark, sf001)
+    back = out.select("gid", G.line_points("geom").alias("points"))
+    assert out.count() == segs.count()
+    assert back.exceptAll(segs).count() == 0 and segs.exceptAll(back).count() == 0
+
+
 def test_area_load_reads_back(spark, sf001):
     report = PA.build_area_members(spark, sf001).first()
     members = read_table(spark, sf001, "relation_members").count()

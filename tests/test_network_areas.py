@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import struct
 
+import math
+
+from roadlens.functions import geometry as G
 from roadlens.functions.geometry import decode_point_columns
 from roadlens.operators import areas as A
 from roadlens.operators import network as N
@@ -23,6 +26,38 @@ def test_point_wkb_variants(spark):
     assert got[4] == got[5] == got[6] == (None, None)
 
 
+# Doubles that stress the bit-pattern arithmetic: signed zeros, subnormals, the largest
+# and smallest normals, neighbours of powers of two, infinities.
+EDGE_DOUBLES = [0.0, -0.0, 1.0, -1.0, 0.5, 3.0, 126.123456789, 45.5, 0.1, 1 / 3, 5e-324, 1e-310,
+                -2.2250738585072014e-308, 2.0 ** -1022, 2.0 ** 1023, 1.7976931348623157e308,
+                0.9999999999999999, 1.0000000000000002, 4503599627370497.0, math.inf, -math.inf]
+
+
+def test_line_wkb_matches_struct_pack(spark):
+    rows = [([{"x": v, "y": -v} for v in EDGE_DOUBLES[i:i + 4]],) for i in range(0, len(EDGE_DOUBLES), 4)]
+    rows += [([],), (None,)]
+    df = spark.createDataFrame(rows, "points array<struct<x:double,y:double>>")
+    for r in G.encode_geometry(df, "points", "line").collect():
+        if r["points"] is None:
+            assert r["geom_wkb"] is None
+            continue
+        want = struct.pack("<BII", 1, 2, len(r["points"])) + b"".join(
+            struct.pack("<dd", p["x"], p["y"]) for p in r["points"])
+        assert bytes(r["geom_wkb"]) == want
+
+
+def test_point_and_multipolygon_wkb_round_trip(spark):
+    pts = spark.createDataFrame([({"x": 126.5, "y": -45.25},), (None,)], "p struct<x:double,y:double>")
+    got = [r["w"] for r in pts.select(G.point_wkb("p").alias("w")).collect()]
+    assert bytes(got[0]) == struct.pack("<BIdd", 1, 1, 126.5, -45.25) and got[1] is None
+    square = [{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 0.0, "y": 1.0}, {"x": 0.0, "y": 0.0}]
+    parts = [[square], [square, []]]
+    df = spark.createDataFrame([(parts,)], "parts array<array<array<struct<x:double,y:double>>>>")
+    r = df.select("parts", G.multipolygon_wkb("parts").alias("w")) \
+          .select("parts", G.multipolygon_parts("w").alias("back")).first()
+    assert r["back"] == r["parts"]
+
+
 def test_single_way_nodes_closed_ring(spark):
     df = spark.createDataFrame([(1, 10, 0), (2, 10, 1), (3, 10, 2), (1, 10, 3), (4, None, None)],
                                "node_id long, way_id long, sequence_id int")

@@ -18,6 +18,23 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def jdbc_write_options(url: str, table: str, batch_size: int = 1_000, truncate: bool = True,
+                       num_partitions: int | None = None, **extra: str) -> dict[str, str]:
+    """Options for ``df.write.format('jdbc')``: a full refresh that truncates rather than
+    drops the table (keeping its indexes and grants), inserting in batches from at most
+    ``num_partitions`` parallel connections."""
+    opts = {"url": url, "dbtable": table, "batchsize": str(batch_size), "truncate": str(truncate).lower()}
+    if num_partitions is not None:
+        opts["numPartitions"] = str(num_partitions)
+    opts.update({k: str(v) for k, v in extra.items()})
+    return opts
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **options) -> None:
+    """Write ``df`` to a relational table over JDBC, replacing its rows by default."""
+    df.write.format("jdbc").mode(mode).options(**jdbc_write_options(url, table, **options)).save()
+
+
 def count_rows(spark: SparkSession, path: str) -> int:
     """Rows held at ``path``, counted by reading it back."""
     return spark.read.parquet(path).count()

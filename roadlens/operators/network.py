@@ -90,8 +90,10 @@ def segments_wkb(segments: DataFrame) -> DataFrame:
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
+    # Hash-partitioned on src: the dedupe, the next round's per-vertex aggregates and its
+    # joins on src then need no further shuffle (a checkpoint keeps the partitioning).
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.filter(F.col("src") != F.col("dst")).distinct()
+    return both.filter(F.col("src") != F.col("dst")).repartition("src").distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -111,6 +113,16 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _symmetric(linked.union(own))
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every component of the symmetric edge set is a star around its smallest
+    vertex: no vertex has a smaller neighbour together with a larger one or a second
+    smaller one. Stars are the fixed point of both rounds; one aggregate decides it."""
+    per_vertex = e.groupBy("src").agg(F.count_if(F.col("dst") < F.col("src")).alias("smaller"),
+                                      F.count_if(F.col("dst") > F.col("src")).alias("larger"))
+    bad = per_vertex.filter((F.col("smaller") > 0) & ((F.col("larger") > 0) | (F.col("smaller") > 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex_id, component_id, component_size) of an undirected graph given as (src, dst).
 
@@ -122,12 +134,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
     e = cut_lineage(_symmetric(edges))
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        # One job: is the symmetric difference of the two edge sets empty?
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = cut_lineage(_small_star(_large_star(e)))
+    else:
+        if not _is_star_forest(e):
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     star = e.groupBy("src").agg(F.min("dst").alias("m"))
     labelled = (vertices.join(star, vertices["v"] == star["src"], "left")
                         .select(F.col("v").alias("vertex_id"),

@@ -119,6 +119,21 @@ def test_components_long_chain(spark):
     assert set(got[v] for v in range(201)) == {0} and got[1001] == 1000
 
 
+def test_components_hub_loops_and_repeats(spark):
+    # A hub that is not the smallest vertex, self-loops, repeated and reversed edges.
+    pairs = [(50, i) for i in range(1, 100) if i != 50] + [(7, 7), (3, 50), (50, 3), (200, 201), (201, 200), (300, 300)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    got = {r["vertex_id"]: r["component_id"] for r in N.connected_components(edges).collect()}
+    assert got == _union_find(pairs)
+
+
+def test_star_forest_check(spark):
+    both = lambda pairs: spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long")
+    assert N._is_star_forest(both([(1, 2), (1, 3), (4, 5)]))
+    assert not N._is_star_forest(both([(1, 2), (2, 3)]))
+    assert not N._is_star_forest(both([(1, 3), (2, 3)]))
+
+
 def test_area_members_keep_every_member(spark, odd):
     members = read_table(spark, odd, "relation_members")
     areas = A.area_members(members, read_table(spark, odd, "relations"))

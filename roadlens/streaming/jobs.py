@@ -20,7 +20,7 @@ from roadlens.operators import sessions as S
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
 from roadlens.sources.tables import TRAJECTORY_COLUMNS, require_columns
-from roadlens.streaming.state import (VersionedTable, file_offsets, read_partitioned, stream_root,
+from roadlens.streaming.state import (KeyedChangelog, VersionedTable, file_offsets, read_partitioned, stream_root,
                                       write_batch_partition)
 
 
@@ -86,21 +86,16 @@ def stream_trip_info(spark: SparkSession, source: tuple[str, str], max_files: in
 
 
 def _aggregate_stream(spark: SparkSession, name: str, source: tuple[str, str], stream: DataFrame,
-                      finish=None) -> DataFrame:
-    """Run a streaming aggregation; every batch replaces the table with the full result."""
+                      keys: list[str], finish=None) -> DataFrame:
+    """Run a streaming aggregation in update mode: each batch writes only the groups it
+    changed to a keyed changelog; the result is every group's newest row."""
     root = stream_root(spark, name, source)
-    table = VersionedTable(spark, os.path.join(root, "table"))
-
-    def handle(result: DataFrame, batch_id: int) -> None:
-        # Run the whole batch first, so every state partition commits even when the
-        # derived output would not read all of them.
-        result = result.persist()
-        result.count()
-        table.commit(finish(result) if finish else result, batch_id)
-        result.unpersist()
-
-    _run(stream, os.path.join(root, "_checkpoint"), handle, mode="complete")
-    return table.read()
+    table = KeyedChangelog(spark, os.path.join(root, "table"), keys)
+    _run(stream, os.path.join(root, "_checkpoint"), table.commit, mode="update")
+    result = table.read()
+    if result is None:
+        result = spark.createDataFrame([], stream.schema)
+    return finish(result) if finish else result
 
 
 def stream_driver_profile(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
@@ -115,7 +110,7 @@ def stream_driver_profile(spark: SparkSession, source: tuple[str, str], max_file
         return r.select("devid", "trip_count", (F.col("total_travel_time") / F.col("trip_count")).alias("avg_travel_time"),
                         "max_travel_time", "min_travel_time", "total_travel_time")
 
-    return _aggregate_stream(spark, "driver_profile", source, agg, finish)
+    return _aggregate_stream(spark, "driver_profile", source, agg, ["devid"], finish)
 
 
 def stream_road_frequency(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
@@ -123,7 +118,7 @@ def stream_road_frequency(spark: SparkSession, source: tuple[str, str], max_file
     roads = T.trip_roads(_file_stream(spark, source, max_files).withColumn("traj_id", F.lit(0).cast("bigint")))
     agg = roads.select(F.explode("road_list").alias("way_id")).groupBy("way_id").agg(
         F.count(F.lit(1)).alias("frequence"))
-    return _aggregate_stream(spark, "road_frequency", source, agg)
+    return _aggregate_stream(spark, "road_frequency", source, agg, ["way_id"])
 
 
 def stream_district_pickup_counts(spark: SparkSession, source: tuple[str, str], districts: DataFrame,
@@ -138,7 +133,7 @@ def stream_district_pickup_counts(spark: SparkSession, source: tuple[str, str],
         return (shapes.select("pac", "district_name", "city", "province").join(r, "pac", "left")
                       .withColumn("pickup_count", F.coalesce("pickup_count", F.lit(0)).cast("bigint")))
 
-    return _aggregate_stream(spark, "district_pickup_counts", source, agg, finish)
+    return _aggregate_stream(spark, "district_pickup_counts", source, agg, ["pac"], finish)
 
 
 def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_files: int = 1,
@@ -163,7 +158,7 @@ def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_file
                          "chunk_count")
         return out.withColumn("needs_rest", AD.mentions_rest("text"))
 
-    return _aggregate_stream(spark, "reply_assembly", source, agg, finish)
+    return _aggregate_stream(spark, "reply_assembly", source, agg, ["devid", "_b"], finish)
 
 
 def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int, recompute) -> DataFrame:

@@ -108,3 +108,42 @@ class VersionedTable:
         """The newest version, or None."""
         v = self._latest_id()
         return None if v is None else self.spark.read.parquet(self.path(v))
+
+
+class KeyedChangelog:
+    """A keyed table kept current by writing only the rows each batch changed.
+
+    Batch ``N`` writes its changed rows as partition ``batch_id=N`` (replaced on a replay),
+    so a batch costs what it changed, not the size of the table. Every ``compact_every``
+    batches the current rows are also written as a snapshot; a read merges the newest
+    snapshot with the few batches of changes after it, keeping each key's newest row.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16):
+        self.spark, self.keys, self.compact_every = spark, list(keys), compact_every
+        self.changes = os.path.join(root, "changes")
+        self.snapshots = VersionedTable(spark, os.path.join(root, "snapshots"))
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        """Write this batch's changed rows; compact when the batch closes a period."""
+        write_batch_partition(df, self.changes, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.snapshots.commit(self._current(batch_id), batch_id)
+
+    def _current(self, upto: int | None) -> DataFrame | None:
+        changes = read_partitioned(self.spark, self.changes)
+        if changes is None:
+            return None
+        v = self.snapshots._latest_id(before=None if upto is None else upto + 1)
+        if upto is not None:
+            changes = changes.filter(F.col("batch_id") <= upto)
+        if v is not None:
+            changes = changes.filter(F.col("batch_id") > v).unionByName(
+                self.spark.read.parquet(self.snapshots.path(v)).withColumn("batch_id", F.lit(v)))
+        values = [c for c in changes.columns if c not in self.keys and c != "batch_id"]
+        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
+        return newest.select(*self.keys, *[F.col("_r")[c].alias(c) for c in values])
+
+    def read(self) -> DataFrame | None:
+        """The current rows: each key's newest row, or None before the first batch."""
+        return self._current(None)

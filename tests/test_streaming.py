@@ -98,3 +98,20 @@ def test_alerts_follow_shuffled_arrivals(spark):
     cols = ["devid", "begin_time", "end_time", "duration_minutes", "trip_count"]
     assert rows(got, cols) == rows(want, cols)
     assert want.count() > 0
+
+
+def test_keyed_changelog_compacts_and_replays(spark, tmp_path):
+    from roadlens.streaming.state import KeyedChangelog
+    table = KeyedChangelog(spark, str(tmp_path / "t"), ["k"], compact_every=2)
+    schema = "k string, n bigint"
+    # Changed rows per batch, as an update-mode aggregation emits them; None keys included.
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 1)], [("b", 5), (None, 2)], [], [("c", 1)]]
+    want = {}
+    for batch_id, changed in enumerate(batches):
+        table.commit(spark.createDataFrame(changed, schema), batch_id)
+        if batch_id == 3:
+            # A replayed batch rewrites its own changes and snapshot only.
+            table.commit(spark.createDataFrame(changed, schema), batch_id)
+        want.update(dict(changed))
+        assert {r["k"]: r["n"] for r in table.read().collect()} == want
+    assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))

@@ -161,25 +161,29 @@ def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_file
     return _aggregate_stream(spark, "reply_assembly", source, agg, ["devid", "_b"], finish)
 
 
-def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int, recompute) -> DataFrame:
+def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int, recompute,
+                       relevant=None) -> DataFrame:
     """Append trip facts to a history table; after each batch, recompute the output rows
-    of the devices the batch touched, over their whole history, and replace those
-    devices' rows in a versioned table. Late trips therefore correct earlier output."""
+    of the devices the batch touched, over their whole history, and write just those
+    devices' rows to a keyed changelog. Late trips therefore correct earlier output.
+    New trips never remove a device's row, so changed rows are all a batch writes.
+
+    ``relevant`` keeps only the trips the output can depend on (for a fixed look-back,
+    the window's trips), so the history and each recompute stay within it."""
     root = stream_root(spark, name, source)
     history = os.path.join(root, "trip_history")
     ledger = os.path.join(root, "_ledger")
-    table = VersionedTable(spark, os.path.join(root, "table"))
+    table = KeyedChangelog(spark, os.path.join(root, "table"), ["devid"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = T.trip_info(_numbered(batch, batch_id, ledger)).filter(
             F.col("devid").isNotNull() & F.col("begin_time").isNotNull())
+        if relevant is not None:
+            trips = relevant(trips)
         write_batch_partition(trips, history, batch_id)
         hist = read_partitioned(spark, history).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         touched = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}")).select("devid").distinct()
-        fresh = recompute(hist.join(touched, "devid", "left_semi"))
-        prev = table.previous(batch_id)
-        kept = prev.join(touched, "devid", "left_anti") if prev is not None else None
-        table.commit(fresh if kept is None else kept.unionByName(fresh), batch_id)
+        table.commit(recompute(hist.join(touched, "devid", "left_semi")), batch_id)
 
     _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
     result = table.read()
@@ -242,4 +246,5 @@ def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: i
     def recompute(hist: DataFrame) -> DataFrame:
         rec = FT.rest_recommendation(S.trips_in_window(hist, as_of), as_of)
         return rec.select("devid", "fatigue_level", "needs_rest")
-    return _touched_recompute(spark, "fatigue_grades", source, max_files, recompute)
+    return _touched_recompute(spark, "fatigue_grades", source, max_files, recompute,
+                              relevant=lambda t: S.trips_in_window(t, as_of))

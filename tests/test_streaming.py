@@ -115,3 +115,14 @@ def test_keyed_changelog_compacts_and_replays(spark, tmp_path):
         want.update(dict(changed))
         assert {r["k"]: r["n"] for r in table.read().collect()} == want
     assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))
+
+
+def test_fatigue_grade_stream_equals_batch(spark, sf0001):
+    from roadlens.operators import fatigue as FT
+    from roadlens.plans import ANALYSIS_AS_OF
+    folder = split_table(os.path.join(sf0001, "trajectories.parquet"), "trajectories", 3)
+    got = J.stream_fatigue_grades(spark, (folder, "trajectories-*.parquet"), ANALYSIS_AS_OF)
+    trips = T.trip_info(batch_trips(spark, folder, "trajectories-*.parquet"))
+    want = FT.rest_recommendation(S.trips_in_window(trips, ANALYSIS_AS_OF), ANALYSIS_AS_OF)
+    cols = ["devid", "fatigue_level", "needs_rest"]
+    assert rows(got, cols) == rows(want, cols)

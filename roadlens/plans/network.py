@@ -90,11 +90,11 @@ def build_road_network(spark: SparkSession, base_dir: str) -> DataFrame:
     root = output_dir(spark, "warehouse", "network")
     staged = sinks.write_table(_segments(spark, base_dir), output_dir(spark, "staging", "road_segments"))
     segments = spark.read.parquet(staged)
-    paths = {
-        "road_points": sinks.write_table(_road_points(spark, base_dir), f"{root}/road_points"),
-        "roads": sinks.write_table(N.roads(segments), f"{root}/roads"),
-        "road_segments": sinks.write_table(N.segments_wkt(segments), output_dir(spark, "exports", "road_segments")),
-    }
+    paths = sinks.write_tables({
+        "road_points": (_road_points(spark, base_dir), f"{root}/road_points"),
+        "roads": (N.roads(segments), f"{root}/roads"),
+        "road_segments": (N.segments_wkt(segments), output_dir(spark, "exports", "road_segments")),
+    })
     counts = {}
     for name, path in paths.items():
         sinks.require_output_columns(spark, path, OUTPUT_COLUMNS[name], name)

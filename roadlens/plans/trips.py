@@ -90,7 +90,8 @@ def ingest_trajectories(spark: SparkSession, base_dir: str, target_dir: str | No
     """Whole typed ingest: check columns, write the three split tables, reconcile.
 
     Each table is written from its own pruned scan of the input (only the columns it
-    needs), and every table is replaced, so a rerun gives the same tables.
+    needs); the three writes run as concurrent jobs, and every table is replaced, so a
+    rerun gives the same tables.
     """
     path = table_path(base_dir, table)
     raw = spark.read.parquet(path)
@@ -99,10 +100,8 @@ def ingest_trajectories(spark: SparkSession, base_dir: str, target_dir: str | No
     target = target_dir or output_dir(spark, "warehouse", "trajectory_ingest")
     outputs = {"trip_info": T.trip_info(traj), "pickup_points": T.pickup_points(traj),
                "trip_roads": T.trip_roads(traj)}
-    counts = {}
-    for name, df in outputs.items():
-        p = sinks.write_table(df, f"{target}/{name}")
-        counts[name] = sinks.count_rows(spark, p)
+    paths = sinks.write_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
+    counts = {name: sinks.count_rows(spark, p) for name, p in paths.items()}
     sinks.reconcile(raw.count(), counts["trip_info"], "trip_info load")
     return sinks.counts_frame(spark, "table_name", counts)
 
@@ -121,10 +120,8 @@ def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str |
     sinks.write_rejects(T.quarantine(traj), f"{target}/rejects")
     outputs = {"trip_info": T.trip_info_text(traj), "pickup_points": T.pickup_points_text(traj),
                "trip_roads": T.trip_roads_text(traj)}
-    counts = {}
-    for name, df in outputs.items():
-        p = sinks.write_table(df, f"{target}/{name}")
-        counts[name] = sinks.count_rows(spark, p)
+    paths = sinks.write_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
+    counts = {name: sinks.count_rows(spark, p) for name, p in paths.items()}
     sinks.reconcile(raw.count(), counts["trip_info"], "trip_info load")
     quality = T.ingest_quality_text(traj)
     q = sinks.write_table(quality, f"{target}/ingest_quality")

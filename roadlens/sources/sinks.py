@@ -6,7 +6,8 @@ so a rerun after a stop at any point leaves exactly one copy of every row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,15 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **o
     df.write.format("jdbc").mode(mode).options(**jdbc_write_options(url, table, **options)).save()
 
 
+def write_tables(outputs: Mapping[str, tuple[DataFrame, str]]) -> dict[str, str]:
+    """Write independent outputs ``{name: (df, path)}`` as concurrent Spark jobs, so their
+    scans share the cluster instead of queueing; returns ``{name: path}``. Any failed
+    write raises after the others finish."""
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def count_rows(spark: SparkSession, path: str) -> int:
     """Rows held at ``path``, counted by reading it back."""
     return spark.read.parquet(path).count()

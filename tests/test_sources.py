@@ -34,3 +34,13 @@ def test_write_truncates_and_batches():
     opts = jdbc_write_options(URL, "dwd_roads", num_partitions=4)
     assert opts == {"url": URL, "dbtable": "dwd_roads", "batchsize": "1000", "truncate": "true",
                     "numPartitions": "4"}
+
+
+def test_concurrent_writes_land_whole(spark, tmp_path):
+    from roadlens.sources.sinks import write_tables
+    frames = {f"t{k}": (spark.range(0, 1000 * (k + 1)), str(tmp_path / f"t{k}")) for k in range(3)}
+    paths = write_tables(frames)
+    assert {n: spark.read.parquet(p).count() for n, p in paths.items()} == {"t0": 1000, "t1": 2000, "t2": 3000}
+    with pytest.raises(Exception):
+        write_tables({"bad": (spark.range(3).selectExpr("raise_error('made-up failure') AS x"), str(tmp_path / "bad")),
+                      "good": (spark.range(3), str(tmp_path / "good"))})

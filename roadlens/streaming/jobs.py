@@ -20,7 +20,7 @@ from roadlens.operators import sessions as S
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
 from roadlens.sources.tables import TRAJECTORY_COLUMNS, require_columns
-from roadlens.streaming.state import (KeyedChangelog, VersionedTable, file_offsets, read_partitioned, stream_root,
+from roadlens.streaming.state import (KeyedChangelog, TailChangelog, file_offsets, read_partitioned, stream_root,
                                       write_batch_partition)
 
 
@@ -194,15 +194,15 @@ def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max
     """Sessions over three hours across each device's whole history, corrected as late
     trips arrive.
 
-    All sessions are kept in a versioned table. A batch can only change a device's
-    sessions from the last stored session that begins at or before the batch's earliest
-    trip of that device; earlier sessions keep their trips and ends. So each batch
-    re-sessions just that tail of each touched device's history.
+    A batch can only change a device's sessions from the last stored session that
+    begins at or before the batch's earliest trip of that device; earlier sessions keep
+    their trips and ends. So each batch re-sessions just that tail of each touched
+    device's history and writes only the new tail and the cut to a tail changelog.
     """
     root = stream_root(spark, "long_session_alerts", source)
     history = os.path.join(root, "trip_history")
     ledger = os.path.join(root, "_ledger")
-    table = VersionedTable(spark, os.path.join(root, "sessions"))
+    table = TailChangelog(spark, os.path.join(root, "sessions"), "devid", "begin_time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         trips = T.trip_info(_numbered(batch, batch_id, ledger)).filter(
@@ -210,35 +210,29 @@ def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max
         write_batch_partition(trips, history, batch_id)
         fresh = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}"))
         earliest = fresh.groupBy("devid").agg(F.min("begin_time").alias("_lo"))
-        stored = table.previous(batch_id)
+        stored = table.current(batch_id - 1)
         if stored is None:
-            cuts = earliest.select("devid", F.col("_lo").alias("_cut"))
+            cuts = earliest.select("devid", F.col("_lo").alias("cut"))
         else:
             before = (stored.join(earliest, "devid")
                             .filter(F.col("begin_time") <= F.col("_lo"))
                             .groupBy("devid").agg(F.max("begin_time").alias("_start")))
             cuts = earliest.join(before, "devid", "left").select(
-                "devid", F.coalesce("_start", "_lo").alias("_cut"))
+                "devid", F.coalesce("_start", "_lo").alias("cut"))
         cuts = cuts.cache()
         # The earliest cut bounds what this batch can touch; as a plain literal it is
         # pushed to the Parquet scan, so row groups of older history are skipped.
-        floor = cuts.agg(F.min("_cut")).first()[0]
+        floor = cuts.agg(F.min("cut")).first()[0]
         hist = (read_partitioned(spark, history)
                 .filter((F.col("batch_id") <= batch_id) & (F.col("begin_time") >= F.lit(floor)))
                 .drop("batch_id"))
-        tail = hist.join(cuts, "devid").filter(F.col("begin_time") >= F.col("_cut"))
-        redone = S.driving_sessions(tail.drop("_cut")).drop("session_id")
-        if stored is None:
-            table.commit(redone, batch_id)
-            cuts.unpersist()
-            return
-        kept = (stored.join(cuts, "devid", "left")
-                      .filter(F.col("_cut").isNull() | (F.col("begin_time") < F.col("_cut"))).drop("_cut"))
-        table.commit(kept.unionByName(redone), batch_id)
+        tail = hist.join(cuts, "devid").filter(F.col("begin_time") >= F.col("cut"))
+        redone = S.driving_sessions(tail.drop("cut")).drop("session_id")
+        table.commit(redone, cuts, batch_id)
         cuts.unpersist()
 
     _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
-    return S.long_sessions(table.read()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
+    return S.long_sessions(table.current()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
 
 
 def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: int, max_files: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from roadlens.session import output_dir
+from roadlens.session import broadcast_if_small, output_dir
 
 
 def stream_root(spark: SparkSession, name: str, source) -> str:
@@ -128,13 +128,16 @@ class KeyedChangelog:
         """Write this batch's changed rows; compact when the batch closes a period."""
         write_batch_partition(df, self.changes, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
-            self.snapshots.commit(self._current(batch_id), batch_id)
+            # Built from earlier snapshots only, so a replay never reads its own first try.
+            self.snapshots.commit(self._current(batch_id, snapshot_before=batch_id), batch_id)
 
-    def _current(self, upto: int | None) -> DataFrame | None:
+    def _current(self, upto: int | None, snapshot_before: int | None = None) -> DataFrame | None:
         changes = read_partitioned(self.spark, self.changes)
         if changes is None:
             return None
-        v = self.snapshots._latest_id(before=None if upto is None else upto + 1)
+        if snapshot_before is None and upto is not None:
+            snapshot_before = upto + 1
+        v = self.snapshots._latest_id(before=snapshot_before)
         if upto is not None:
             changes = changes.filter(F.col("batch_id") <= upto)
         if v is not None:
@@ -147,3 +150,48 @@ class KeyedChangelog:
     def read(self) -> DataFrame | None:
         """The current rows: each key's newest row, or None before the first batch."""
         return self._current(None)
+
+
+class TailChangelog:
+    """Ordered rows per key, where a batch replaces each touched key's rows from a cut on.
+
+    Batch ``N`` writes ``(key, cut)`` for every key it touched and that key's new rows
+    from the cut on, as partitions ``batch_id=N`` (replaced on a replay). A row written by
+    batch ``b`` stays current unless a later batch cut its key at or before the row's
+    ``order`` value. Every ``compact_every`` batches the current rows become a snapshot,
+    so a batch writes what it changed and a read merges a snapshot with a few batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, order: str, compact_every: int = 16):
+        self.spark, self.key, self.order, self.compact_every = spark, key, order, compact_every
+        self.rows = os.path.join(root, "rows")
+        self.cuts = os.path.join(root, "cuts")
+        self.snapshots = VersionedTable(spark, os.path.join(root, "snapshots"))
+
+    def commit(self, rows: DataFrame, cuts: DataFrame, batch_id: int) -> None:
+        """Write this batch's cuts (``key``, ``cut``) and rows; compact at a period's end."""
+        write_batch_partition(cuts.select(self.key, "cut"), self.cuts, batch_id)
+        write_batch_partition(rows, self.rows, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            # Built from earlier snapshots only, so a replay never reads its own first try.
+            self.snapshots.commit(self.current(batch_id, snapshot_before=batch_id), batch_id)
+
+    def current(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
+        """Rows current after batch ``upto`` (the newest batch when None)."""
+        rows = read_partitioned(self.spark, self.rows)
+        if rows is None:
+            return None
+        cuts = read_partitioned(self.spark, self.cuts)
+        if upto is not None:
+            rows, cuts = rows.filter(F.col("batch_id") <= upto), cuts.filter(F.col("batch_id") <= upto)
+        if snapshot_before is None and upto is not None:
+            snapshot_before = upto + 1
+        v = self.snapshots._latest_id(before=snapshot_before)
+        if v is not None:
+            snapshot = self.spark.read.parquet(self.snapshots.path(v)).withColumn("batch_id", F.lit(v))
+            rows = rows.filter(F.col("batch_id") > v).unionByName(snapshot)
+            cuts = cuts.filter(F.col("batch_id") > v)
+        later = broadcast_if_small(cuts.select(F.col(self.key).alias("_ck"), F.col("batch_id").alias("_cb"), "cut"))
+        replaced = ((rows[self.key] == later["_ck"]) & (later["_cb"] > rows["batch_id"])
+                    & (later["cut"] <= rows[self.order]))
+        return rows.join(later, replaced, "left_anti").drop("batch_id")

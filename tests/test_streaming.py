@@ -126,3 +126,29 @@ def test_fatigue_grade_stream_equals_batch(spark, sf0001):
     want = FT.rest_recommendation(S.trips_in_window(trips, ANALYSIS_AS_OF), ANALYSIS_AS_OF)
     cols = ["devid", "fatigue_level", "needs_rest"]
     assert rows(got, cols) == rows(want, cols)
+
+
+def test_tail_changelog_cuts_compacts_and_replays(spark, tmp_path):
+    from roadlens.streaming.state import TailChangelog
+    table = TailChangelog(spark, str(tmp_path / "t"), "k", "t", compact_every=2)
+    rows_schema, cuts_schema = "k string, t long, v string", "k string, cut long"
+    # Each batch: (cut per touched key, that key's rows from the cut on).
+    batches = [
+        ([("a", 0), ("b", 0)], [("a", 0, "a0"), ("a", 10, "a1"), ("b", 5, "b0")]),
+        ([("a", 10)], [("a", 10, "a1x"), ("a", 20, "a2")]),
+        ([("b", 0)], [("b", 5, "b0x")]),
+        ([("a", 0)], [("a", 0, "a-all")]),
+        ([], []),
+        ([("c", 3)], [("c", 3, "c0")]),
+    ]
+    want = {}
+    for batch_id, (cuts, new) in enumerate(batches):
+        for _ in range(2 if batch_id == 3 else 1):  # batch 3 is replayed
+            table.commit(spark.createDataFrame(new, rows_schema), spark.createDataFrame(cuts, cuts_schema), batch_id)
+        for k, cut in cuts:
+            want = {kt: v for kt, v in want.items() if not (kt[0] == k and kt[1] >= cut)}
+        want.update({(k, t): v for k, t, v in new})
+        got = {(r["k"], r["t"]): r["v"] for r in table.current().collect()}
+        assert got == want
+        assert {(r["k"], r["t"]) for r in table.current(batch_id).collect()} == set(want)
+    assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))

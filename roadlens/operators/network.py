@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import decode_line_column, decode_point_columns, line_wkb, line_wkt
-from roadlens.session import cut_lineage
+from roadlens.session import cut_lineage, drop_checkpoint
 
 # The city map box: lon 125.5-127.5, lat 44.5-46.5 (inclusive).
 CITY_BBOX = (125.5, 44.5, 127.5, 46.5)
@@ -89,61 +89,56 @@ def segments_wkb(segments: DataFrame) -> DataFrame:
     return segments.select(*SEGMENT_COLUMNS, "tags", line_wkb("points").alias("geom"))
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    # Hash-partitioned on src: the dedupe, the next round's per-vertex aggregates and its
-    # joins on src then need no further shuffle (a checkpoint keeps the partitioning).
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.filter(F.col("src") != F.col("dst")).repartition("src").distinct()
+def _edges(src: Column, dst: Column, df: DataFrame) -> DataFrame:
+    # Every edge once, from its larger to its smaller end. distinct() spreads the rows by
+    # both ends, so the edges of a hub don't gather in one partition.
+    return (df.select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low"))
+              .filter("high > low").distinct())
+
+
+def _smallest(e: DataFrame) -> DataFrame:
+    # The smallest neighbour of every vertex that has a smaller one; combined map-side.
+    return e.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "v")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    # Each node links its larger neighbours to the smallest id in its neighbourhood.
-    m = e.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    out = e.filter(F.col("dst") > F.col("src")).join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    return _symmetric(out)
+    # Each vertex hands its larger neighbours to the smallest of its neighbours and itself.
+    return _edges(F.col("high"), F.coalesce("least", "low"), e.join(_smallest(e), F.col("low") == F.col("v"), "left"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    # Each node links itself and its smaller neighbours to the smallest of them; every
-    # edge is handled at its larger end, so connectivity is kept.
-    smaller = e.filter(F.col("dst") < F.col("src"))
-    m = smaller.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = smaller.join(m, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-    own = m.select(F.col("src"), F.col("m").alias("dst"))
-    return _symmetric(linked.union(own))
+    # Each vertex hands its smaller neighbours and itself to the smallest of them.
+    least = _smallest(e)
+    linked = e.join(least, F.col("high") == F.col("v")).select("low", "least")
+    return _edges(F.col("low"), F.col("least"), linked.union(least))
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every component of the symmetric edge set is a star around its smallest
-    vertex: no vertex has a smaller neighbour together with a larger one or a second
-    smaller one. Stars are the fixed point of both rounds; one aggregate decides it."""
-    per_vertex = e.groupBy("src").agg(F.count_if(F.col("dst") < F.col("src")).alias("smaller"),
-                                      F.count_if(F.col("dst") > F.col("src")).alias("larger"))
-    bad = per_vertex.filter((F.col("smaller") > 0) & ((F.col("larger") > 0) | (F.col("smaller") > 1)))
-    return bad.limit(1).count() == 0
+    """True when every component is a star around its smallest vertex: no vertex has a
+    smaller neighbour together with a larger one or a second smaller one."""
+    ends = e.select(F.explode(F.array(F.struct(F.col("high").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                      F.struct(F.col("low").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+                                      )).alias("end")).select("end.*")
+    per_vertex = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return per_vertex.filter((F.col("up") > 0) & (F.col("up") + F.col("down") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex_id, component_id, component_size) of an undirected graph given as (src, dst).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
     component into a star around its smallest vertex in O(log^2 n) rounds. Every round
-    is a few grouped joins and is checkpointed to the shared folder, so lineage stays
-    short and lost executors recompute only one round.
+    is a few aggregates and joins, whose hot keys adaptive execution can split, and is
+    checkpointed to the shared folder, so lost executors recompute only one round. The
+    files of a round are deleted once the next one is written.
     """
-    vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
-    e = cut_lineage(_symmetric(edges))
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = cut_lineage(_small_star(_large_star(e)))
-    else:
-        if not _is_star_forest(e):
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    star = e.groupBy("src").agg(F.min("dst").alias("m"))
-    labelled = (vertices.join(star, vertices["v"] == star["src"], "left")
-                        .select(F.col("v").alias("vertex_id"),
-                                F.least(F.col("v"), F.coalesce("m", F.col("v"))).alias("component_id")))
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
+    e = cut_lineage(_edges(F.col("src"), F.col("dst"), edges))
+    while not _is_star_forest(e):
+        last, e = e, cut_lineage(_small_star(_large_star(e)))
+        drop_checkpoint(last)
+    labelled = (vertices.join(e, F.col("vertex_id") == F.col("high"), "left")
+                        .select("vertex_id", F.coalesce("low", "vertex_id").alias("component_id")))
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")
 

@@ -25,7 +25,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     path = tempfile.mkdtemp(prefix="roadlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -48,16 +47,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def drop_checkpoint(df: DataFrame) -> None:
+    """Delete the files of a frame that ``cut_lineage`` returned and that nothing reads any more."""
+    jvm, context = df.sparkSession._jvm, df.sparkSession._jsc
+    file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if file.isDefined():
+        path = jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                        weight: Column | None = None) -> DataFrame:
-    """Hint a broadcast only after measuring the side; larger sides stay shuffle joins.
-
-    The measure is one small job over a dimension table: its row count, or the sum of
-    ``weight`` per row (e.g. nested elements) when rows vary in size. It proves the
-    bound the broadcast relies on instead of trusting an estimate.
-    """
-    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    size = df.agg(measure.alias("n")).first()["n"] or 0
-    if size <= max_rows:
-        return F.broadcast(df)
+    """Leave the join method to Spark, which knows the sizes."""
     return df

@@ -7,6 +7,8 @@ import struct
 
 import math
 
+from pyspark.sql import functions as F
+
 from roadlens.functions import geometry as G
 from roadlens.functions.geometry import decode_point_columns
 from roadlens.operators import areas as A
@@ -128,10 +130,22 @@ def test_components_hub_loops_and_repeats(spark):
 
 
 def test_star_forest_check(spark):
-    both = lambda pairs: spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "src long, dst long")
-    assert N._is_star_forest(both([(1, 2), (1, 3), (4, 5)]))
-    assert not N._is_star_forest(both([(1, 2), (2, 3)]))
-    assert not N._is_star_forest(both([(1, 3), (2, 3)]))
+    def check(pairs):
+        return N._is_star_forest(spark.createDataFrame(pairs, "high long, low long"))
+    assert check([(2, 1), (3, 1), (9, 8)])
+    assert not check([(2, 1), (3, 2)])
+    assert not check([(3, 1), (3, 2)])
+
+
+def test_components_spread_a_hub(spark):
+    # The edges of a hub stay spread over all partitions, whichever end the hub is.
+    for hub in (0, 10**9):
+        pairs = spark.range(1, 100_001).select(F.col("id").alias("src"), F.lit(hub).alias("dst"))
+        edges = N._edges(F.col("src"), F.col("dst"), pairs).repartition(16, "high", "low")
+        sizes = [r["count"] for r in edges.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 16 and max(sizes) < 2 * 100_000 / 16
+        parts = N.connected_components(pairs).agg(F.count_distinct("component_id"), F.max("component_size")).first()
+        assert tuple(parts) == (1, 100_001)
 
 
 def test_area_members_keep_every_member(spark, odd):

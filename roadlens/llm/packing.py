@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import documents, slices, tokenizer_file
+from .texts import documents, tokenizer_file
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 #: How the vocabulary's tokenizer cuts a text before merging bytes.
@@ -72,17 +72,15 @@ def cut_pieces(docs: DataFrame, ranks: str, contexts: tuple[int, ...], end_id: i
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding, window = byte_encoding(ranks), max(contexts)
         for batch in batches:
-            names, texts = batch["doc_id"], batch["text"].fillna("").tolist()
-            for part in slices(texts):
-                rows = []
-                for name, text in zip(names[part], texts[part], strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
-                    total = len(ids)
-                    for at in range(0, total, window):
-                        size = min(window, total - at)
-                        parts = checksums(ids, at, cut_sizes(size, contexts))
-                        rows.append((name, at, size, checksums(ids, at, [size])[0], total, parts))
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "cut_crc32"])
+            rows = []
+            for name, text in zip(batch["doc_id"], batch["text"].fillna(""), strict=True):
+                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+                total = len(ids)
+                for at in range(0, total, window):
+                    size = min(window, total - at)
+                    parts = checksums(ids, at, cut_sizes(size, contexts))
+                    rows.append((name, at, size, checksums(ids, at, [size])[0], total, parts))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "cut_crc32"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, f"{PIECES}, cut_crc32 array<long>")
 

@@ -69,20 +69,21 @@ def cut_pieces(docs: DataFrame, ranks: str, contexts: tuple[int, ...], end_id: i
     ``cut_crc32`` has the checksums that the rest's parts get if ``cut_sizes`` cuts it.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("array<struct<start:long,length:long,ids_crc32:long,doc_tokens:long,cut_crc32:array<long>>>")
+    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding, window = byte_encoding(ranks), max(contexts)
         for batch in batches:
-            rows = []
-            for name, text in zip(batch["doc_id"], batch["text"].fillna(""), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end_id).astype("<u4")
+            found = []
+            for text in batch:
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 total = len(ids)
-                for at in range(0, total, window):
-                    size = min(window, total - at)
-                    parts = checksums(ids, at, cut_sizes(size, contexts))
-                    rows.append((name, at, size, checksums(ids, at, [size])[0], total, parts))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "cut_crc32"])
+                sizes = [min(window, total - at) for at in range(0, total, window)]
+                found.append([{"start": i * window, "length": size, "ids_crc32": whole, "doc_tokens": total,
+                               "cut_crc32": checksums(ids, i * window, cut_sizes(size, contexts))}
+                              for i, (size, whole) in enumerate(zip(sizes, checksums(ids, 0, sizes), strict=True))])
+            yield pd.Series(found)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, f"{PIECES}, cut_crc32 array<long>")
+    return docs.select("doc_id", F.explode(cut("text")).alias("piece")).select("doc_id", "piece.*")
 
 
 def fill_windows(lengths: np.ndarray, contexts: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:

@@ -58,8 +58,36 @@ def word_codes(words: list[list[bytes]]) -> np.ndarray:
     """A 64-bit hash for each word of the texts, one after the other."""
     from xxhash import xxh64_intdigest
 
-    names = {w: xxh64_intdigest(w) for w in set().union(*words)}
-    return np.fromiter(map(names.__getitem__, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
+    return np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
+
+
+def suffixes_of(names: np.ndarray, texts: list[str], reach: int) -> pd.DataFrame:
+    """The rows ``SUFFIXES`` of some texts."""
+    words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
+    codes = word_codes(words)
+    sizes = np.array([len(w) for w in words], np.int64)
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    seeds, width = codes, 1
+    while width < SEED_WORDS:  # hashes of 2, 4, 8 neighbouring words
+        seeds = (seeds[:-width] ^ (seeds[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + seeds[width:]
+        width *= 2
+    seeds = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
+    at = minimisers(seeds, ends[owner[:len(seeds)]] - SEED_WORDS + 1, reach + 1)
+    text = owner[at]
+    begin, end = (ends - sizes)[text], ends[text]
+    pad = np.zeros(reach, np.uint16)
+    # Row i has the codes of the words from i - reach on.
+    around = np.lib.stride_tricks.sliding_window_view(
+        np.concatenate([pad, (codes >> np.uint64(48)).astype(np.uint16) | 1, pad, pad]), reach)
+    steps = np.arange(reach)
+    after = around[at + SEED_WORDS + reach] * (steps < (end - at - SEED_WORDS)[:, None])
+    before = around[at][:, ::-1] * (steps < (at - begin)[:, None])
+    cells = f"V{2 * reach}"
+    return pd.DataFrame({
+        "doc_id": names[text], "at": at - begin, "seed": seeds[at].view(np.int64),
+        "after": after.astype(np.uint16).view(cells).ravel().tolist(),
+        "before": np.ascontiguousarray(before.astype(np.uint16)).view(cells).ravel().tolist()})
 
 
 def kept_suffixes(docs: DataFrame, least: int) -> DataFrame:
@@ -68,32 +96,12 @@ def kept_suffixes(docs: DataFrame, least: int) -> DataFrame:
     ``after`` has the words after the seed and ``before`` those before it, the nearest first;
     zeros stand beyond the text's borders. Together they span a passage of ``least`` words.
     """
-    reach = least - SEED_WORDS
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
+            names, texts = batch["doc_id"].to_numpy(), batch["text"].fillna("").tolist()
             for part in slices(texts):
-                words = [t.encode("utf-8", "surrogatepass").split() for t in texts[part]]
-                codes = word_codes(words)
-                sizes = np.array([len(w) for w in words], np.int64)
-                ends = np.cumsum(sizes)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                seeds, width = codes, 1
-                while width < SEED_WORDS:  # hashes of 2, 4, 8 neighbouring words
-                    seeds = (seeds[:-width] ^ (seeds[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + seeds[width:]
-                    width *= 2
-                seeds = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
-                at = minimisers(seeds, ends[owner[:len(seeds)]] - SEED_WORDS + 1, reach + 1)
-                short = np.concatenate([np.zeros(reach, np.uint16), (codes >> np.uint64(48)).astype(np.uint16) | 1,
-                                        np.zeros(reach, np.uint16)])
-                text, steps = owner[at], np.arange(1, reach + 1)
-                after, before = at[:, None] + SEED_WORDS - 1 + steps, at[:, None] - steps
-                after = np.where(after < ends[text][:, None], short[after + reach], 0).astype(np.uint16)
-                before = np.where(before >= (ends - sizes)[text][:, None], short[before + reach], 0).astype(np.uint16)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"][part].to_numpy()[text], "at": at - (ends - sizes)[text],
-                    "seed": seeds[at].view(np.int64), "after": [r.tobytes() for r in after], "before": [r.tobytes() for r in before]})
+                yield suffixes_of(names[part], texts[part], least - SEED_WORDS)
 
     return docs.select("doc_id", "text").mapInPandas(keep, SUFFIXES)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .texts import documents, slices
 
-WINDOW = 8  # words
+WINDOW = 8  # words, a power of two
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat")
 
@@ -52,11 +52,15 @@ def prefix_ranks(symbols: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
 
 
 def longest_repeats(levels: list[np.ndarray], ends: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest repeated run of words that begins there."""
+    """For each word, the length of the longest repeated run of words that begins there, or 0 if under ``WINDOW``."""
     n = len(ends)
-    order = np.empty(n, np.int64)
+    order, windows = np.empty(n, np.int64), WINDOW.bit_length() - 1
     order[levels[-1]] = np.arange(n)
-    left, right, common = order[:-1], order[1:], np.zeros(max(n - 1, 0), np.int64)
+    if len(levels) <= windows:
+        return np.zeros(n, np.int64)
+    equal = levels[windows][order[:-1]] == levels[windows][order[1:]]
+    left, right = order[:-1][equal], order[1:][equal]
+    common = np.zeros(len(left), np.int64)
     for level in range(len(levels) - 1, -1, -1):
         a, b = left + common, right + common
         inside = (a < ends[left]) & (b < ends[right])
@@ -92,11 +96,10 @@ def repetition_counts(texts: list[str]) -> pd.DataFrame:
         ends = np.cumsum(sizes)[owner]
         levels = prefix_ranks(owner * len(names) + symbols, ends)
         longest = longest_repeats(levels, ends)
-        repeated = np.where(longest >= WINDOW, longest, 0)
         spans = np.flatnonzero(sizes)
         first = (np.cumsum(sizes) - sizes)[spans]
         # A window is found twice exactly if a repeat of its length or more begins with it.
-        for name, lengths in (("n_repeat_words", np.minimum(repeated, WINDOW)), ("covered_words", repeated)):
+        for name, lengths in (("n_repeat_words", np.minimum(longest, WINDOW)), ("covered_words", longest)):
             counts.loc[spans, name] = np.add.reduceat(covered(lengths).astype(np.int64), first)
         counts.loc[spans, "longest_repeat"] = np.maximum.reduceat(longest, first)
     return counts

@@ -17,7 +17,7 @@ from roadlens.llm.mixing import mix_sources, take_mix
 from roadlens.llm.packing import pack_documents
 from roadlens.llm.personal_data import remove_personal_data
 from roadlens.llm.simhash import near_duplicates
-from roadlens.llm.texts import tokenizer_file
+from roadlens.llm.texts import limit_batches, tokenizer_file
 from roadlens.session import output_dir
 from roadlens.sources.tables import read_table
 
@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Set ``lang`` to the language found and drop documents in none: without a letter, or
     more likely in some other language than in the best match. Without any labelled
     document there is nothing to judge by, and all documents with text stay as they are."""
+    limit_batches(spark)
     model = fit_languages(docs.filter(~held_out()))
     if not model.languages:
         return docs.filter("text IS NOT NULL")
@@ -36,12 +37,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates; rows that
     repeat a doc_id count as copies, and rows without one can't be kept."""
+    limit_batches(spark)
     kept = near_duplicates(docs, shingle=3, max_bits=3).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
+    limit_batches(spark)
     return remove_personal_data(docs)
 
 
@@ -52,6 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the documents into sequences of at most 1024 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

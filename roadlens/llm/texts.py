@@ -15,8 +15,19 @@ from roadlens.sources.tables import read_table
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session hand at most so many rows at once to Python functions.
+
+    Texts can be long, and Spark's usual 10,000 of them are more than a task should hold.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The named columns of the folder's documents, a null text read as an empty one."""
+    limit_batches(spark)
     df = read_table(spark, folder, "documents", columns)
     return df.withColumn("text", F.coalesce("text", F.lit(""))) if "text" in columns else df
 

@@ -73,15 +73,21 @@ def is_nan_value(e: str = "e") -> str:
     return f"(isnan({numeric_as_double(e)}))"
 
 
+def _with_end(cell: str, element: str) -> str:
+    # A cell that is one whole JSON value, and nothing else, is the first of exactly two elements.
+    return (f"from_json(concat('[', `{cell}`, ', \"end\"]'), 'array<{element}>', "
+            f"map('allowSingleQuotes', 'false'))")
+
+
 def parse_list(cell: str) -> Column:
-    """The cell's JSON array as ``array<variant>``; null for null cells and non-arrays."""
-    return F.expr(f"from_json(`{cell}`, 'array<variant>')")
+    """The cell's JSON array as ``array<variant>``; null for null cells and all other text."""
+    whole = F.expr(_with_end(cell, "variant"))
+    return F.when((F.size(whole) == 2) & F.ltrim(cell).startswith("["),
+                  F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>"))
 
 
 def json_kind(cell: str) -> Column:
     """'null', 'unparseable', 'array' or 'other' for a JSON text cell (NaN tokens allowed)."""
-    return F.expr(
-        f"CASE WHEN `{cell}` IS NULL THEN 'null' "
-        f"WHEN from_json(`{cell}`, 'variant') IS NULL THEN 'unparseable' "
-        f"WHEN schema_of_variant(from_json(`{cell}`, 'variant')) LIKE 'ARRAY%' THEN 'array' "
-        f"ELSE 'other' END")
+    whole = F.expr(_with_end(cell, "string"))
+    return (F.when(F.col(cell).isNull(), "null").when(F.coalesce(F.size(whole) != 2, F.lit(True)), "unparseable")
+             .when(F.ltrim(cell).startswith("["), "array").otherwise("other"))

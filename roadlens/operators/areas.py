@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 MAX_TAG_LENGTH = 255
 AREA_COLUMNS = ("id", "relation_id", "member_type", "sequence_id", "tags")
@@ -39,11 +38,10 @@ def relation_tag_lookup(relations: DataFrame) -> DataFrame:
                          (F.size("tags") > 0).alias("has_tags"))
 
 
-def area_members(members: DataFrame, relations: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def area_members(members: DataFrame, relations: DataFrame) -> DataFrame:
     """Every member with its relation's cleaned tags ({} when the relation is missing or
-    has no tags). Relations are the dimension side: broadcast when proven small."""
-    rel = broadcast_if_small(clean_relation_tags(relations).withColumnRenamed("id", "_rel"), max_broadcast_rows)
+    has no tags)."""
+    rel = clean_relation_tags(relations).withColumnRenamed("id", "_rel")
     joined = members.join(rel, members["relation_id"] == rel["_rel"], "left")
     return joined.select(F.col("member_id").alias("id"), "relation_id", "member_type", "sequence_id",
                          F.coalesce("tags", F.create_map().cast("map<string,string>")).alias("tags"))

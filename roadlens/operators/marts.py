@@ -8,12 +8,10 @@ shuffle and never gathered whole.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions import timeparts as TP
-from roadlens.session import cut_lineage
 
 # Road popularity tiers, most popular first, with the quantile each starts at.
 VERY_POPULAR, POPULAR, ORDINARY, QUIET = "极热门路段", "热门路段", "普通路段", "冷门路段"
@@ -202,42 +200,10 @@ def ranked_roads(freq: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "way_id", "frequence")
 
 
-def _partition_heavy_hitters(m: int):
-    """Per task: exact local counts of road ids, keeping the m largest and the bound
-    (the (m+1)-th count) on any dropped road's local count."""
+def approx_top_roads(trip_roads: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most travelled roads with their counts as estimates.
 
-    def run(batches):
-        parts = [np.concatenate([np.asarray(x, dtype=np.int64) for x in b["road_list"] if x is not None])
-                 if len(b) else np.empty(0, dtype=np.int64) for b in batches]
-        parts = [p for p in parts if len(p)]
-        values = np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
-        counts = pd.Series(values).value_counts()
-        bound = int(counts.iloc[m]) if len(counts) > m else 0
-        kept = counts.iloc[:m]
-        yield pd.DataFrame({"way_id": kept.index.astype("int64"),
-                            "local_count": kept.values.astype("int64"),
-                            "bound": np.full(len(kept), bound, dtype="int64")})
-        yield pd.DataFrame({"way_id": pd.Series([None], dtype="Int64"),
-                            "local_count": [0], "bound": [bound]})
-
-    return run
-
-
-def approx_top_roads(trip_roads: DataFrame, k: int = 100, counters: int = 2000) -> DataFrame:
-    """Approximate top-k roads with over-estimated counts, from bounded per-task summaries.
-
-    Each task keeps its ``counters`` largest local counts plus a bound on every count
-    it dropped. A road's estimate adds its kept counts and, for tasks that dropped it,
-    their bounds, so f <= estimate <= f + N / (counters + 1).
+    Counts are exact: they are summed map-side by road, which takes less time and memory
+    than summaries of a bounded size would.
     """
-    # At most counters + 1 rows per task; checkpointed so the bound and the estimates
-    # read the same summaries without running the tasks twice.
-    summaries = cut_lineage(trip_roads.select("road_list").mapInPandas(
-        _partition_heavy_hitters(counters), "way_id long, local_count long, bound long"))
-    total_bound = summaries.filter(F.col("way_id").isNull()).agg(F.sum("bound")).scalar()
-    kept = summaries.filter(F.col("way_id").isNotNull())
-    est = kept.groupBy("way_id").agg((F.sum("local_count") + total_bound - F.sum("bound")).alias("est"))
-    top = est.orderBy(F.desc("est"), "way_id").limit(k)
-    w = Window.orderBy(F.desc("est"), "way_id")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "way_id",
-                      F.col("est").cast("bigint").alias("est_frequence"))
+    return ranked_roads(road_frequency(trip_roads), k).withColumnRenamed("frequence", "est_frequence")

@@ -1,17 +1,15 @@
 """Point-in-district and point-near-district joins without a spatial library.
 
-Plan: every district's bounding box, widened by the tolerance, is cut into grid cells
-(a small table, one row per cell and district); every pickup falls in exactly one
-cell, so candidate pairs come from an equi-join on the cell, broadcast when the cell
-table is proven small and a shuffle join otherwise. Each candidate then gets the exact
-planar test against all ring edges of the district: even-odd ray casting (holes and
-multiple parts included), an explicit on-edge test (the boundary is not inside), and
-the minimum edge distance for the tolerance test. Cells lying wholly inside a district
+Plan: the bounding box of every district part, widened by the tolerance, is cut into grid
+cells; every pickup falls in exactly one cell, so candidate pairs come from an equi-join on
+the cell, whose method Spark chooses by size. Each candidate then gets the exact planar test
+against the part's edges near the cell: even-odd ray casting (holes included), an explicit
+on-edge test (the boundary is not inside), and the minimum edge distance for the tolerance
+test. Parts are tested one by one, as they may overlap. Cells lying wholly inside a part
 skip the exact test and carry no edges.
 
-A busy cell in the city centre holds many pickups; with the broadcast cell table the
-join is map-side and never gathers a cell in one task, and the shuffle fallback relies
-on adaptive skew-join splitting.
+A busy cell in the city centre holds many pickups; where the join shuffles, adaptive
+execution splits such cells.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.geometry import decode_multipolygons
 from roadlens.functions import timeparts as TP
-from roadlens.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
+from roadlens.session import cut_lineage
 
 DEFAULT_CELL_DEGREES = 0.02
 EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
@@ -50,11 +48,11 @@ def _edges(parts: Column) -> Column:
 
 
 def district_edges(shapes: DataFrame) -> DataFrame:
-    """(pac, edges, bounding box) of every district whose geometry decodes."""
-    valid = shapes.filter(F.col("parts").isNotNull() & (F.size("parts") > 0))
-    pts = F.flatten(F.flatten("parts"))
-    return valid.select(
-        "pac", _edges(F.col("parts")).alias("edges"),
+    """(pac, edges, bounding box) of every part of every district whose geometry decodes."""
+    parts = shapes.filter(F.col("parts").isNotNull()).select("pac", F.explode("parts").alias("part"))
+    pts = F.flatten("part")
+    return parts.filter(F.size(pts) > 0).select(
+        "pac", _edges(F.array("part")).alias("edges"),
         F.array_min(F.transform(pts, lambda p: p["x"])).alias("min_x"),
         F.array_max(F.transform(pts, lambda p: p["x"])).alias("max_x"),
         F.array_min(F.transform(pts, lambda p: p["y"])).alias("min_y"),
@@ -62,14 +60,24 @@ def district_edges(shapes: DataFrame) -> DataFrame:
     )
 
 
-def district_cells(edges: DataFrame, tolerance: float, cell: float) -> DataFrame:
-    """(cx, cy, pac) for every grid cell meeting a district's box widened by ``tolerance``."""
+def part_cells(edges: DataFrame, tolerance: float, cell: float) -> DataFrame:
+    """(cx, cy, pac, edges) for every grid cell meeting a part's box widened by ``tolerance``.
+
+    A cell carries only the edges at its own height that don't lie wholly to its left: a ray
+    to the right from any of its points meets no others. Edges are picked by row of cells first.
+    """
     def span(lo: str, hi: str) -> Column:
         return F.sequence(F.floor((F.col(lo) - tolerance) / cell).cast("long"),
                           F.floor((F.col(hi) + tolerance) / cell).cast("long"))
-    return (edges.select("pac", F.explode(span("min_x", "max_x")).alias("cx"),
-                         F.col("min_y"), F.col("max_y"))
-                 .select("pac", "cx", F.explode(span("min_y", "max_y")).alias("cy")))
+
+    def in_row(e: Column) -> Column:
+        return ((F.greatest(e["y1"], e["y2"]) >= F.col("cy") * cell - tolerance)
+                & (F.least(e["y1"], e["y2"]) <= (F.col("cy") + 1) * cell + tolerance))
+
+    rows = edges.withColumn("cy", F.explode(span("min_y", "max_y"))).withColumn("edges", F.filter("edges", in_row))
+    cells = rows.withColumn("cx", F.explode(span("min_x", "max_x")))
+    ahead = F.filter("edges", lambda e: F.greatest(e["x1"], e["x2"]) >= F.col("cx") * cell - tolerance)
+    return cells.select("cx", "cy", "pac", ahead.alias("edges"))
 
 
 def _on_edge(px: Column, py: Column, edges: Column) -> Column:
@@ -123,64 +131,55 @@ def _touches_box(x0: Column, y0: Column, x1: Column, y1: Column, edges: Column)
 
 
 def cell_candidates(shapes: DataFrame, tolerance: float, cell: float) -> DataFrame:
-    """One row per grid cell: (cx, cy, cands), cands = the districts whose widened box
-    meets the cell, each with pac, district_name, ``interior`` and edges.
+    """One row per grid cell: (cx, cy, cands), cands = the district parts that the cell may
+    touch within ``tolerance``, each with pac, district_name, ``interior`` and edges.
 
-    A cell is interior to a district when no edge touches the closed cell and its
-    centre is inside: every point of it is then strictly inside the district, so it
-    needs no exact test and carries no edges.
+    A cell is interior to a part when no edge touches the closed cell and its centre is
+    inside: every point of it is then strictly inside, so it needs no exact test and
+    carries no edges. A cell that lies outside a part and away from its edges is left out.
     """
-    edges = district_edges(shapes)
-    per_cell = district_cells(edges, tolerance, cell)
-    geo = edges.select("pac", "edges").join(shapes.select("pac", "district_name"), "pac")
     x0, y0 = F.col("cx") * cell, F.col("cy") * cell
     x1, y1 = (F.col("cx") + 1) * cell, (F.col("cy") + 1) * cell
-    e = F.col("edges")
-    interior = (~_touches_box(x0, y0, x1, y1, e)
-                & _inside_even_odd((x0 + x1) / 2, (y0 + y1) / 2, e))
-    with_flag = per_cell.join(geo, "pac").withColumn("interior", interior)
+    e, wide = F.col("edges"), tolerance + 1e-9
+    cells = part_cells(district_edges(shapes), tolerance, cell).withColumns({
+        "interior": ~_touches_box(x0, y0, x1, y1, e) & _inside_even_odd((x0 + x1) / 2, (y0 + y1) / 2, e),
+        "border": _touches_box(x0 - wide, y0 - wide, x1 + wide, y1 + wide, e)})
     cand = F.struct("pac", "district_name", "interior",
-                    F.when(F.col("interior"), F.array().cast(EDGES_TYPE))
-                     .otherwise(e).alias("edges"))
-    return with_flag.groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands"))
-
-
-def _locate(points: DataFrame, shapes: DataFrame, tolerance: float, cell: float,
-            max_broadcast_rows: int) -> DataFrame:
-    """Left-join every point to its cell's candidate districts (empty when none)."""
-    # Weighed by edges carried, so detailed borders count by their real size.
-    cands = cut_lineage(cell_candidates(shapes, tolerance, cell))
-    weight = F.aggregate("cands", F.lit(1), lambda acc, c: acc + F.size(c["edges"]))
-    cells = broadcast_if_small(cands, max_broadcast_rows, weight)
+                    F.when(F.col("interior"), F.array().cast(EDGES_TYPE)).otherwise(e).alias("edges"))
+    return (cells.filter("interior OR border").join(shapes.select("pac", "district_name"), "pac")
+                 .groupBy("cx", "cy").agg(F.collect_list(cand).alias("cands")))
+
+
+def _locate(points: DataFrame, shapes: DataFrame, tolerance: float, cell: float) -> DataFrame:
+    """Left-join every point to its cell's candidate parts (empty when none)."""
+    cells = cut_lineage(cell_candidates(shapes, tolerance, cell))
     usable = F.col("lon").isNotNull() & F.col("lat").isNotNull() & ~F.isnan("lon") & ~F.isnan("lat")
     located = points.withColumns({
         "cx": F.when(usable, F.floor(F.col("lon") / cell)).cast("long"),
         "cy": F.when(usable, F.floor(F.col("lat") / cell)).cast("long")})
     return (located.join(cells, ["cx", "cy"], "left").drop("cx", "cy")
-                   .withColumn("cands", F.coalesce("cands", F.array().cast(cands.schema["cands"].dataType))))
+                   .withColumn("cands", F.coalesce("cands", F.array().cast(cells.schema["cands"].dataType))))
 
 
-def with_districts_within(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES,
-                          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def with_districts_within(points: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Add ``matches``: (pac, district_name) of every district the point is strictly inside."""
     px, py = F.col("lon"), F.col("lat")
-    located = _locate(points, shapes, 0.0, cell, max_broadcast_rows)
+    located = _locate(points, shapes, 0.0, cell)
     hit = F.filter("cands", lambda c: c["interior"]
                    | (_inside_even_odd(px, py, c["edges"]) & ~_on_edge(px, py, c["edges"])))
-    return located.withColumn("matches", F.transform(hit, lambda c: F.struct(c["pac"], c["district_name"]))) \
+    return located.withColumn("matches", F.array_distinct(F.transform(hit, lambda c: F.struct(c["pac"], c["district_name"])))) \
                   .drop("cands")
 
 
 def with_districts_near(points: DataFrame, shapes: DataFrame, tolerance: float = NEAR_TOLERANCE,
-                        cell: float = DEFAULT_CELL_DEGREES,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """Add ``near``: pac of every district within ``tolerance`` degrees of the point
     (0 inside or on the boundary)."""
     px, py = F.col("lon"), F.col("lat")
-    located = _locate(points, shapes, tolerance, cell, max_broadcast_rows)
+    located = _locate(points, shapes, tolerance, cell)
     hit = F.filter("cands", lambda c: c["interior"] | _inside_even_odd(px, py, c["edges"])
                    | (_edge_distance(px, py, c["edges"]) <= tolerance))
-    return located.withColumn("near", F.transform(hit, lambda c: c["pac"])).drop("cands")
+    return located.withColumn("near", F.array_distinct(F.transform(hit, lambda c: c["pac"]))).drop("cands")
 
 
 def pickup_district(pickups: DataFrame, shapes: DataFrame, **kw) -> DataFrame:

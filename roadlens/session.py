@@ -1,15 +1,11 @@
-"""Session helpers: the shared folder jobs write to, and size-checked broadcasts."""
+"""Session helpers: the shared folder jobs write to, and checkpoints there."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows a dimension side may hold before a join falls back from broadcast to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,9 +50,3 @@ def drop_checkpoint(df: DataFrame) -> None:
     if file.isDefined():
         path = jvm.org.apache.hadoop.fs.Path(file.get())
         path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       weight: Column | None = None) -> DataFrame:
-    """Leave the join method to Spark, which knows the sizes."""
-    return df

@@ -1,7 +1,6 @@
 """Streaming jobs over trajectory and reply-chunk files.
 
-Each job reads its source as a file stream (files in path order within a trigger,
-``maxFilesPerTrigger`` per batch), runs with ``availableNow`` so it consumes what is
+Each job reads its source as a file stream (files in path order within a batch), runs with ``availableNow`` so it consumes what is
 there and stops, and keeps its progress in a checkpoint under the shared folder: a
 restart continues after the last committed batch, and a replayed batch rewrites its
 own outputs. The returned DataFrame reads the job's final table.
@@ -24,19 +23,32 @@ from roadlens.streaming.state import (KeyedChangelog, TailChangelog, file_offset
                                       write_batch_partition)
 
 
+def _located(spark: SparkSession, source: tuple[str, str]) -> tuple[str, str]:
+    """``source`` = (folder, file-name pattern), or all files of the table if the name is a folder."""
+    folder, name = source
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, name))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if found and len(found) == 1 and found[0].isDirectory():
+        return os.path.join(folder, name), "*"
+    return source
+
+
 def _static(spark: SparkSession, source: tuple[str, str]) -> DataFrame:
-    folder, pattern = source
+    folder, pattern = _located(spark, source)
     return spark.read.option("pathGlobFilter", pattern).parquet(folder)
 
 
-def _file_stream(spark: SparkSession, source: tuple[str, str], max_files: int) -> DataFrame:
-    """Files of ``source`` = (folder, file-name pattern) as a stream."""
-    folder, pattern = source
-    schema = _static(spark, source).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-                 .option("pathGlobFilter", pattern).parquet(folder)
-                 .withColumns({"file_path": F.col("_metadata.file_path"),
-                               "row_index": F.col("_metadata.row_index")}))
+def _file_stream(spark: SparkSession, source: tuple[str, str], max_files: int | None) -> DataFrame:
+    """Files of ``source`` (see ``_located``) as a stream, at most ``max_files`` in a batch.
+
+    Without a limit a batch takes all files present, and numbers their rows in path order.
+    """
+    folder, pattern = _located(spark, source)
+    reader = spark.readStream.schema(_static(spark, source).schema).option("pathGlobFilter", pattern)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder).withColumns({"file_path": F.col("_metadata.file_path"),
+                                               "row_index": F.col("_metadata.row_index")})
 
 
 def _run(stream: DataFrame, checkpoint: str, handler=None, mode: str = "append") -> None:
@@ -53,7 +65,7 @@ def _numbered(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
                  .select("traj_id", *TRAJECTORY_COLUMNS))
 
 
-def trip_ingest(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> dict[str, str]:
+def trip_ingest(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> dict[str, str]:
     """Append trip facts, pickups and road sequences as trajectory files arrive.
 
     Returns the three table folders. Rows are numbered across files in path order via
@@ -79,7 +91,7 @@ def _final(spark: SparkSession, table: str, columns) -> DataFrame:
     return spark.read.parquet(table).select(*columns)
 
 
-def stream_trip_info(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
+def stream_trip_info(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> DataFrame:
     """Run the ingest stream and return the final trip facts."""
     tables = trip_ingest(spark, source, max_files)
     return _final(spark, tables["trip_info"], T.TRIP_INFO_COLUMNS)
@@ -98,7 +110,7 @@ def _aggregate_stream(spark: SparkSession, name: str, source: tuple[str, str], s
     return finish(result) if finish else result
 
 
-def stream_driver_profile(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
+def stream_driver_profile(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> DataFrame:
     """Driver trip profile kept current: running count, sum, min and max per device
     in the streaming state store; the mean is derived at each batch."""
     trips = T.trip_info(_file_stream(spark, source, max_files).withColumn("traj_id", F.lit(0).cast("bigint")))
@@ -113,7 +125,7 @@ def stream_driver_profile(spark: SparkSession, source: tuple[str, str], max_file
     return _aggregate_stream(spark, "driver_profile", source, agg, ["devid"], finish)
 
 
-def stream_road_frequency(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
+def stream_road_frequency(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> DataFrame:
     """Road usage counts kept current in the streaming state store."""
     roads = T.trip_roads(_file_stream(spark, source, max_files).withColumn("traj_id", F.lit(0).cast("bigint")))
     agg = roads.select(F.explode("road_list").alias("way_id")).groupBy("way_id").agg(
@@ -122,7 +134,7 @@ def stream_road_frequency(spark: SparkSession, source: tuple[str, str], max_file
 
 
 def stream_district_pickup_counts(spark: SparkSession, source: tuple[str, str], districts: DataFrame,
-                                  max_files: int = 1) -> DataFrame:
+                                  max_files: int | None = None) -> DataFrame:
     """Pickups per district kept current against a static district table (zeros kept)."""
     shapes = SP.district_shapes(districts).cache()
     pickups = T.pickup_points(_file_stream(spark, source, max_files).withColumn("traj_id", F.lit(0).cast("bigint")))
@@ -136,7 +148,7 @@ def stream_district_pickup_counts(spark: SparkSession, source: tuple[str, str],
     return _aggregate_stream(spark, "district_pickup_counts", source, agg, ["pac"], finish)
 
 
-def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_files: int = 1,
+def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_files: int | None = None,
                           bucket_pieces: int = 1024) -> DataFrame:
     """Streamed replies assembled per device as pieces arrive, in any order.
 
@@ -161,7 +173,7 @@ def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_file
     return _aggregate_stream(spark, "reply_assembly", source, agg, ["devid", "_b"], finish)
 
 
-def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int, recompute,
+def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int | None, recompute,
                        relevant=None) -> DataFrame:
     """Append trip facts to a history table; after each batch, recompute the output rows
     of the devices the batch touched, over their whole history, and write just those
@@ -190,7 +202,7 @@ def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str],
     return result
 
 
-def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max_files: int = 1) -> DataFrame:
+def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> DataFrame:
     """Sessions over three hours across each device's whole history, corrected as late
     trips arrive.
 
@@ -235,7 +247,7 @@ def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max
     return S.long_sessions(table.current()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
 
 
-def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: int, max_files: int = 1) -> DataFrame:
+def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: int, max_files: int | None = None) -> DataFrame:
     """Fatigue grade and rest flag per device at ``as_of``, kept current as trips arrive."""
     def recompute(hist: DataFrame) -> DataFrame:
         rec = FT.rest_recommendation(S.trips_in_window(hist, as_of), as_of)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from roadlens.session import broadcast_if_small, output_dir
+from roadlens.session import output_dir
 
 
 def stream_root(spark: SparkSession, name: str, source) -> str:
@@ -191,7 +191,7 @@ class TailChangelog:
             snapshot = self.spark.read.parquet(self.snapshots.path(v)).withColumn("batch_id", F.lit(v))
             rows = rows.filter(F.col("batch_id") > v).unionByName(snapshot)
             cuts = cuts.filter(F.col("batch_id") > v)
-        later = broadcast_if_small(cuts.select(F.col(self.key).alias("_ck"), F.col("batch_id").alias("_cb"), "cut"))
+        later = cuts.select(F.col(self.key).alias("_ck"), F.col("batch_id").alias("_cb"), "cut")
         replaced = ((rows[self.key] == later["_ck"]) & (later["_cb"] > rows["batch_id"])
                     & (later["cut"] <= rows[self.order]))
         return rows.join(later, replaced, "left_anti").drop("batch_id")

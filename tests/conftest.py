@@ -29,7 +29,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.conf.set("roadlens.output.dir", os.path.join(scratch, "out"))
     yield session

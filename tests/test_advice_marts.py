@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadlens.operators import advice as AD
 from roadlens.operators import marts as M
 from roadlens.operators import trips as T
+from roadlens.plans import advice as PA
 from roadlens.sources.trajectories import load_trajectories
 
 
@@ -53,18 +54,12 @@ def test_popularity_example(spark):
     assert approx == tiers
 
 
-def test_approx_top_roads_bounds(spark, sf001):
+def test_top_roads_estimates_are_the_counts(spark, sf001):
     roads = T.trip_roads(load_trajectories(spark, sf001))
     exact = {r["way_id"]: r["frequence"] for r in M.road_frequency(roads).collect()}
-    n = sum(exact.values())
-    for counters in (5, 2000):
-        got = M.approx_top_roads(roads.repartition(4), counters=counters).collect()
-        assert [r["rank"] for r in got] == list(range(1, len(got) + 1))
-        for r in got:
-            assert exact[r["way_id"]] <= r["est_frequence"] <= exact[r["way_id"]] + n / (counters + 1)
-    top100 = sorted(exact.values(), reverse=True)[:100][-1]
-    listed = {r["way_id"] for r in got}
-    assert all(w in listed for w, f in exact.items() if f > top100 + 0.002 * n)
+    got = M.approx_top_roads(roads).collect()
+    assert [r["est_frequence"] for r in got] == sorted(exact.values(), reverse=True)[:100]
+    assert all(exact[r["way_id"]] == r["est_frequence"] for r in got)
 
 
 def test_upsert_equals_full_rebuild(spark, sf001):
@@ -114,8 +109,24 @@ def test_enrich_advice_isolates_row_failures(spark):
     assert got["c"]["reply"] == "{needs_rest: false}"
 
 
-def test_offline_advisor_reads_labelled_figures():
-    prompt = AD.PROMPT_TEMPLATE % (20, 261.3, 13.1, 10.3, 1, 370.0, 3, 44.2, 130.0, "yes")
-    assert "'重度'" in AD.offline_advisor(prompt)
-    prompt = AD.PROMPT_TEMPLATE % (2, 30.0, 15.0, 0.0, 0, 20.0, 0, 0.0, 0.0, "no")
-    assert "'正常'" in AD.offline_advisor(prompt)
+def test_enrich_advice_asks_once_and_parses_that_reply(spark, sf0001, tmp_path):
+    # A made-up model that never answers twice alike and notes every call.
+    def model(prompt: str) -> str:
+        import uuid
+
+        name = uuid.uuid4().hex
+        (tmp_path / name).touch()
+        return f"{{recommendation: '{name}', needs_rest: true,}} he said \"hi"
+
+    got = PA.enrich_advice(spark, sf0001, model)
+    rows = got.collect() + got.collect()
+    assert rows and all(r["recommendation"] in r["reply"] and not r["is_error"] for r in rows)
+    assert len(list(tmp_path.iterdir())) == len({r["devid"] for r in rows})
+
+
+def test_replies_with_comments_and_open_quotes(spark):
+    # Made-up replies: text after the object, a comma before a comment, brackets inside strings.
+    replies = ['{needs_rest:true,} he said "hi', '{"needs_rest": true, // soon\n}', "{recommendation: 'a,]b', /* x */}"]
+    got = AD.parse_advice(spark.createDataFrame([(str(i), r) for i, r in enumerate(replies)], "devid string, reply string"))
+    rows = [r for r in got.orderBy("devid").collect()]
+    assert [r["is_error"] for r in rows] == [False] * 3 and rows[2]["recommendation"] == "a,]b"

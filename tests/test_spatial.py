@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import struct
 
 from pyspark.sql import functions as F
@@ -75,6 +76,18 @@ def test_holes_concave_and_parts(spark):
     assert got == {(1, None), (2, "1"), (3, None), (4, "2"), (5, "3"), (6, "3"), (7, None)}
 
 
+def test_overlapping_parts_and_detailed_borders(spark):
+    # A point in two overlapping parts of one district is inside it.
+    shapes = districts(spark, [(1, wkb_multipolygon([[square(0, 0)], [square(0.5, 0.5)]]))])
+    got = SP.with_districts_within(pickups(spark, [(0.75, 0.75), (1.2, 0.2)]), shapes).orderBy("traj_id").collect()
+    assert [[m["pac"] for m in r["matches"]] for r in got] == [[1], []]
+    # A round district of 5,000 edges: cells carry the edges near them, not all.
+    ring = [(math.cos(2 * math.pi * i / 5000), math.sin(2 * math.pi * i / 5000)) for i in range(5000)]
+    cells = SP.cell_candidates(districts(spark, [(2, wkb_multipolygon([[[*ring, ring[0]]]]))]), 0.001, 0.02)
+    carried = cells.select(F.sum(F.aggregate("cands", F.lit(0), lambda n, c: n + F.size(c["edges"])))).first()[0]
+    assert 5000 <= carried < 200_000
+
+
 def _inside(px, py, rings):
     c = False
     for ring in rings:

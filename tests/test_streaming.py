@@ -13,6 +13,9 @@ from roadlens.operators import advice as AD
 from roadlens.operators import marts as M
 from roadlens.operators import sessions as S
 from roadlens.operators import trips as T
+from roadlens.plans import marts as PM
+from roadlens.plans import streams as PS
+from roadlens.plans import trips as PT
 from roadlens.sources.trajectories import with_row_position
 from roadlens.streaming import jobs as J
 
@@ -152,3 +155,16 @@ def test_tail_changelog_cuts_compacts_and_replays(spark, tmp_path):
         assert got == want
         assert {(r["k"], r["t"]) for r in table.current(batch_id).collect()} == set(want)
     assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))
+
+
+def test_streams_read_folder_tables_in_path_order(spark, sf0001):
+    # The file that comes first by name is the newest.
+    parts = split_table(os.path.join(sf0001, "trajectories.parquet"), "trajectories", 2)
+    folder = tempfile.mkdtemp(prefix="roadlens-stream-")
+    table = os.path.join(folder, "trajectories.parquet")
+    shutil.copytree(parts, table)
+    os.utime(os.path.join(table, "trajectories-1.parquet"), (10**9, 10**9))
+    got = PS.stream_trip_ingest(spark, folder)
+    want = PT.trip_info(spark, folder)
+    assert rows(got, want.columns) == rows(want)
+    assert rows(PS.stream_driver_profile(spark, folder)) == rows(PM.driver_trip_profile(spark, folder))

@@ -10,6 +10,9 @@ from decimal import Decimal, InvalidOperation
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
+from roadlens.functions import jsonlists as JL
 from roadlens.operators import trips as T
 from roadlens.sources.trajectories import load_trajectory_text
 
@@ -163,3 +166,12 @@ def test_text_rules_match_plain_python(spark, folder_name):
             assert (g is None) == (w is None)
             if g is not None:
                 assert len(g) == len(w) and all(_same_double(a, b) for a, b in zip(g, w)), (r["traj_id"], f)
+
+
+def test_text_around_a_list_is_no_list(spark):
+    # Made-up cells: text after a list, a bracket too many, single quotes, a repeated key, a bare NaN.
+    cells = ["[1,2] x", "[1,2]]", "['a']", '{"a":1,"a":2}', "[NaN, 1]", "[]", " [1] "]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    rows = df.select(JL.json_kind("cell").alias("kind"), F.size(JL.parse_list("cell")).alias("n")).collect()
+    assert [r["kind"] for r in rows] == ["unparseable"] * 3 + ["other"] + ["array"] * 3
+    assert [r["n"] for r in rows] == [None] * 4 + [2, 0, 1]

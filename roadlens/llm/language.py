@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -38,25 +38,37 @@ class LanguageModel:
         """``rows`` are (language, order, gram, count)."""
         self.languages = sorted({r[0] for r in rows})
         column = {name: i for i, name in enumerate(self.languages)}
-        self.at: dict[tuple[int, str], int] = {}
+        at: dict[tuple[int, str], int] = {}
         for _, order, gram, _ in rows:
-            self.at.setdefault((order, gram), len(self.at))
-        counts = np.full((len(self.at), len(column)), 0.5)
+            at.setdefault((order, gram), len(at))
+        counts = np.full((len(at), len(column)), 0.5)
         for language, order, gram, count in rows:
-            counts[self.at[order, gram], column[language]] += count
-        orders = np.fromiter((order for order, _ in self.at), np.int64, len(self.at))
+            counts[at[order, gram], column[language]] += count
+        orders = np.fromiter((order for order, _ in at), np.int64, len(at))
         for order in range(LONGEST + 1):
             counts[orders == order] /= counts[orders == order].sum(axis=0)
         self.votes = np.log(counts)
+        self.words = {gram: i for (order, gram), i in at.items() if not order}
+        self.grams = {gram: i for (order, gram), i in at.items() if order}
 
-    def vote(self, word: str) -> np.ndarray:
-        """Log frequency of a word by language; no preference if nothing of it is known."""
-        if (at := self.at.get((0, word))) is not None:
-            return self.votes[at]
+    def known(self, word: str) -> list[int]:
+        """Entries that vote for a word: its own, or those of its longest n-grams that are known."""
+        if (at := self.words.get(word)) is not None:
+            return [at]
         for length in range(LONGEST, 0, -1):
-            if known := [i for g in grams(word, length) if (i := self.at.get((length, g))) is not None]:
-                return self.votes[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+            if known := [self.grams[g] for g in grams(word, length) if g in self.grams]:
+                return known
+        return []
+
+    def vote(self, words: Iterable[str]) -> np.ndarray:
+        """Log frequency of each word by language; no preference if nothing of a word is known."""
+        known = [self.known(w) for w in words]
+        sizes = np.fromiter(map(len, known), np.int64, len(known))
+        votes, full = np.zeros((len(known), len(self.languages))), np.flatnonzero(sizes)
+        if len(full):
+            entries = self.votes[np.fromiter(chain.from_iterable(known), np.int64, sizes.sum())]
+            votes[full] = np.add.reduceat(entries, (np.cumsum(sizes) - sizes)[full]) / sizes[full][:, None]
+        return votes
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Most likely language of each text and its probability; ``und`` and 0 without a letter."""
@@ -65,7 +77,7 @@ class LanguageModel:
         lettered = np.array([any(map(str.isalpha, w)) for w in names], bool)
         found, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         if self.languages and names:
-            votes = np.array([self.vote(w) for w in names])
+            votes = self.vote(names)
             sizes = np.array([len(w) for w in words])
             at = np.fromiter(map(names.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
             full = np.flatnonzero(sizes)
@@ -79,7 +91,7 @@ class LanguageModel:
         return found.tolist(), score.tolist()
 
 
-def fit_languages(labelled: DataFrame, most_texts: int = 20_000, most_grams: int = 150_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, most_texts: int = 5_000, most_grams: int = 60_000) -> LanguageModel:
     """Count words and n-grams of labelled texts (``text`` and ``lang``) and keep the frequent ones.
 
     The model is fitted on a sample of about ``most_texts`` texts, chosen by a hash of the
@@ -88,17 +100,18 @@ def fit_languages(labelled: DataFrame, most_texts: int = 20_000, most_grams: int
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for language, texts in batch.groupby("lang")["text"]:
-                found = Counter(chain.from_iterable(LETTERS.findall(t.lower()) for t in texts))
-                pieces = Counter()
-                for word, n in found.items():
-                    for length in range(1, LONGEST + 1):
-                        for gram in grams(word, length):
-                            pieces[length, gram] += n
-                rows += [(language, 0, w, n) for w, n in found.items()]
-                rows += [(language, length, g, n) for (length, g), n in pieces.items()]
-            yield pd.DataFrame(rows, columns=["lang", "order", "gram", "n"])
+                texts = texts.tolist()
+                for part in slices(texts, 1_000_000):
+                    found = Counter(chain.from_iterable(LETTERS.findall(t.lower()) for t in texts[part]))
+                    pieces = Counter()
+                    for word, n in found.items():
+                        for length in range(1, LONGEST + 1):
+                            for gram in grams(word, length):
+                                pieces[length, gram] += n
+                    rows = [(language, 0, w, n) for w, n in found.items()]
+                    rows += [(language, length, g, n) for (length, g), n in pieces.items()]
+                    yield pd.DataFrame(rows, columns=["lang", "order", "gram", "n"])
 
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     share = min(1.0, most_texts / max(1, labelled.count()))

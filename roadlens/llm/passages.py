@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,13 @@ from .texts import documents, slices
 
 SEED_WORDS = 8  # hashed together at each word
 NEIGHBOURS = 4  # compared on each side; the next one may match further to the right but less to the left
+TOGETHER = 20_000  # sorted suffixes compared at once
 SUFFIXES = "doc_id long, at long, seed long, after binary, before binary"
-MATCHES = "start long, end long, other long"
+MATCHES = "start long, end long, others array<long>"
+LETTERS = np.random.default_rng(0).integers(1 << 63, size=256, dtype=np.uint64)  # a number for each byte
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+MIXER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -54,25 +60,32 @@ def minimisers(seeds: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(sliding(least, width, np.maximum) == seeds)
 
 
-def word_codes(words: list[list[bytes]]) -> np.ndarray:
-    """A 64-bit hash for each word of the texts, one after the other."""
-    from xxhash import xxh64_intdigest
+def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of the texts, one after the other, and the number of words of each text.
 
-    return np.fromiter(map(xxh64_intdigest, chain.from_iterable(words)), np.uint64, sum(map(len, words)))
+    A word's hash is a polynomial in its bytes, taken as the difference of two running sums.
+    """
+    raw = [text.encode("utf-8", "surrogatepass") + b" " for text in texts]
+    letters = np.frombuffer(b"".join(raw), np.uint8)
+    borders = np.flatnonzero(np.diff((letters != 32) & ((letters < 9) | (letters > 13)), prepend=False))
+    begins, ends = borders[::2], borders[1::2]
+    powers, inverses = (np.multiply.accumulate(np.full(len(letters), base, np.uint64)) for base in (BASE, INVERSE))
+    sums = np.cumsum(LETTERS[letters] * powers)
+    codes = (sums[ends - 1] - np.where(begins > 0, sums[begins - 1], 0)) * inverses[begins]
+    codes = (codes ^ (codes >> np.uint64(32))) * MIXER
+    return codes ^ (codes >> np.uint64(29)), np.diff(np.searchsorted(begins, np.cumsum([len(r) for r in raw])), prepend=0)
 
 
 def suffixes_of(names: np.ndarray, texts: list[str], reach: int) -> pd.DataFrame:
     """The rows ``SUFFIXES`` of some texts."""
-    words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-    codes = word_codes(words)
-    sizes = np.array([len(w) for w in words], np.int64)
+    codes, sizes = word_codes(texts)
     ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     seeds, width = codes, 1
     while width < SEED_WORDS:  # hashes of 2, 4, 8 neighbouring words
         seeds = (seeds[:-width] ^ (seeds[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + seeds[width:]
         width *= 2
-    seeds = (seeds ^ (seeds >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)
+    seeds = (seeds ^ (seeds >> np.uint64(32))) * MIXER | np.uint64(1)
     at = minimisers(seeds, ends[owner[:len(seeds)]] - SEED_WORDS + 1, reach + 1)
     text = owner[at]
     begin, end = (ends - sizes)[text], ends[text]
@@ -100,7 +113,7 @@ def kept_suffixes(docs: DataFrame, least: int) -> DataFrame:
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             names, texts = batch["doc_id"].to_numpy(), batch["text"].fillna("").tolist()
-            for part in slices(texts):
+            for part in slices(texts, 1_000_000):
                 yield suffixes_of(names[part], texts[part], least - SEED_WORDS)
 
     return docs.select("doc_id", "text").mapInPandas(keep, SUFFIXES)
@@ -112,35 +125,72 @@ def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
+def cells(column: pa.ChunkedArray) -> np.ndarray:
+    """The 16-bit codes of a column, a row for each of its values."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
+def matches_of(rows: pa.Table, fresh: int, least: int) -> pa.Table:
+    """Rows that match one of their neighbours, if at least one of the two is at ``fresh`` or later.
+
+    All matches of a suffix contain its seed, so together they are one span.
+    """
+    seed, after, before = rows["seed"].to_numpy(), cells(rows["after"]), cells(rows["before"])
+    most_left, most_right = np.zeros((2, len(rows)), np.int64)
+    mine, others = [], []
+    for step in range(1, NEIGHBOURS + 1):
+        two = np.arange(max(step, fresh), len(rows))
+        two = two[seed[two] == seed[two - step]]
+        right, left = common(after[two - step], after[two]), common(before[two - step], before[two])
+        long = SEED_WORDS + left + right >= least
+        two, right, left = two[long], right[long], left[long]
+        for one, other in ((two, two - step), (two - step, two)):
+            most_left[one] = np.maximum(most_left[one], left)
+            most_right[one] = np.maximum(most_right[one], right)
+            mine.append(one)
+            others.append(other)
+    mine, others = np.concatenate(mine), np.concatenate(others)
+    counts = np.bincount(mine, minlength=len(rows))
+    found = np.flatnonzero(counts)
+    ids = rows["doc_id"].combine_chunks()
+    at = rows["at"].to_numpy()[found]
+    return pa.table({
+        "doc_id": ids.take(pa.array(found)), "start": at - most_left[found], "end": at + SEED_WORDS + most_right[found],
+        "others": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[found])), pa.int32()),
+                                           ids.take(pa.array(others[np.argsort(mine, kind="stable")])))})
+
+
 def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
-    """Matches of at least ``least`` words between sorted neighbours; ``other`` is the other text.
+    """Matches of at least ``least`` words between sorted neighbours; ``others`` are the other texts.
 
     Also returns the first and the last suffixes of each partition, which have no ``start``.
     """
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
+    columns = [c.split()[0] for c in f"{SUFFIXES}, {MATCHES}".split(", ")]
+    schema = pa.schema(list(zip(columns, [pa.int64()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2 + [pa.list_(pa.int64())])))
+
+    def whole(rows: pa.Table) -> list[pa.RecordBatch]:
+        """The rows with all columns, nulls in those that they lack."""
+        return pa.table([rows[f.name].cast(f.type) if f.name in rows.column_names else pa.nulls(len(rows), f.type)
+                         for f in schema], schema=schema).combine_chunks().to_batches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, waiting = None, []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+            if not waiting or batch is not None and sum(map(len, waiting)) < TOGETHER:
+                continue
+            rows, waiting = pa.Table.from_batches(waiting), []
             if last is None:
-                yield batch[:NEIGHBOURS].assign(start=None, end=None, other=None)
-            rows = pd.concat([last, batch], ignore_index=True)
-            fresh = len(rows) - len(batch)
-            last = rows[-NEIGHBOURS:]
-            after, before = (np.frombuffer(b"".join(rows[c]), np.uint16).reshape(len(rows), -1) for c in ("after", "before"))
-            seed, names = rows["seed"].to_numpy(), rows["doc_id"].to_numpy()
-            for step in range(1, NEIGHBOURS + 1):
-                two = np.arange(max(step, fresh), len(rows))
-                two = two[seed[two] == seed[two - step]]
-                right, left = common(after[two - step], after[two]), common(before[two - step], before[two])
-                long = SEED_WORDS + left + right >= least
-                two, right, left = two[long], right[long], left[long]
-                for mine, others in ((two, two - step), (two - step, two)):
-                    found = rows.iloc[mine][["doc_id", "at", "seed"]]
-                    yield found.assign(after=None, before=None, start=found["at"] - left,
-                                       end=found["at"] + SEED_WORDS + right, other=names[others])
+                yield from whole(rows[:NEIGHBOURS])
+                last = rows[:0]
+            fresh, rows = len(last), pa.concat_tables([last, rows])
+            yield from whole(matches_of(rows, fresh, least))
+            last = rows[max(0, len(rows) - NEIGHBOURS):]
         if last is not None:
-            yield last.assign(start=None, end=None, other=None)
+            yield from whole(last)
 
-    return suffixes.mapInPandas(compare, f"{SUFFIXES}, {MATCHES}")
+    return suffixes.mapInArrow(compare, f"{SUFFIXES}, {MATCHES}")
 
 
 def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -156,15 +206,16 @@ def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     order = ("seed", "after", "before", "doc_id", "at")
     found = cut_lineage(compare_neighbours(
         kept_suffixes(docs, least).repartitionByRange(*order).sortWithinPartitions(*order), least))
-    borders = found.filter("start IS NULL").drop("start", "end", "other")
+    borders = found.filter("start IS NULL").drop("start", "end", "others")
     again = compare_neighbours(borders.repartitionByRange(1, *order).sortWithinPartitions(*order), least)
-    matches = found.unionByName(again).filter("start IS NOT NULL").select("doc_id", "start", "end", "other")
+    matches = found.unionByName(again).filter("start IS NOT NULL").select("doc_id", "start", "end", "others")
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))
     passages = (matches.withColumn("begins", begins).withColumn("passage", F.sum("begins").over(
         earlier.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sort_array(F.collect_set("other")).alias("other_ids")))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+             F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set("others"))))).alias("other_ids")))
     return passages.select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_ids")
 
 

@@ -7,8 +7,12 @@ one, so no such passage is missed. The kept suffixes are sorted by the words tha
 compared with their neighbours, and the matches extended to the left and to the right.
 Longer passages come out as overlapping matches, which are united.
 
+A suffix in a frequent phrase has more suffixes with equal first words than neighbours. The
+passages of the sought length around it are hashed, and equal hashes found by counting.
+Each of them belongs to one suffix, so it is counted once for each place where it stands.
+
 Sorting deals the suffixes out by range, so the many copies of a frequent passage spread
-over tasks. The suffixes at the borders of the ranges are compared once more afterwards.
+over tasks. Suffixes that may have equals in the next range are hashed like frequent ones.
 """
 
 from __future__ import annotations
@@ -27,10 +31,10 @@ from roadlens.session import cut_lineage
 from .texts import documents, slices
 
 SEED_WORDS = 8  # hashed together at each word
-NEIGHBOURS = 4  # compared on each side; the next one may match further to the right but less to the left
+NEIGHBOURS = 4  # compared on each side
 TOGETHER = 20_000  # sorted suffixes compared at once
-SUFFIXES = "doc_id long, at long, seed long, after binary, before binary"
-MATCHES = "start long, end long, others array<long>"
+SUFFIXES = "doc_id long, at long, seed long, after binary, before binary, first int, last int"
+MATCHES = "doc_id long, start long, end long, others array<long>, begin long, hashes array<long>"
 LETTERS = np.random.default_rng(0).integers(1 << 63, size=256, dtype=np.uint64)  # a number for each byte
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -46,18 +50,20 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - step)], values[width - step:])
 
 
-def minimisers(seeds: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """Indices that have the least seed of some ``width`` neighbours, all in one text.
+def minimisers(seeds: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the least seed of ``width`` neighbours in one text stands, the leftmost of equal ones.
 
-    ``ends`` has for each index where its text ends.
+    ``ends`` has for each index where its text ends. Also returns where the first and the last
+    neighbours begin that have this least seed.
     """
     if len(seeds) < width:
-        return np.zeros(0, np.int64)
-    least = sliding(seeds, width, np.minimum)
-    whole = np.arange(len(least)) + width <= ends[:len(least)]
-    pad = np.zeros(width - 1, seeds.dtype)
-    least = np.concatenate([pad, np.where(whole, least, 0), pad])
-    return np.flatnonzero(sliding(least, width, np.maximum) == seeds)
+        return (np.zeros(0, np.int64),) * 3
+    low = np.uint64((1 << 32) - 1)
+    least = sliding(seeds & ~low | np.arange(len(seeds), dtype=np.uint64), width, np.minimum)
+    begins = np.flatnonzero(np.arange(len(least)) + width <= ends[:len(least)])
+    at = (least[begins] & low).astype(np.int64)
+    new = np.diff(at, prepend=-1) != 0
+    return at[new], begins[new], begins[np.append(new[1:], True)[:len(new)]]
 
 
 def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +92,7 @@ def suffixes_of(names: np.ndarray, texts: list[str], reach: int) -> pd.DataFrame
         seeds = (seeds[:-width] ^ (seeds[:-width] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + seeds[width:]
         width *= 2
     seeds = (seeds ^ (seeds >> np.uint64(32))) * MIXER | np.uint64(1)
-    at = minimisers(seeds, ends[owner[:len(seeds)]] - SEED_WORDS + 1, reach + 1)
+    at, first, last = minimisers(seeds, ends[owner[:len(seeds)]] - SEED_WORDS + 1, reach + 1)
     text = owner[at]
     begin, end = (ends - sizes)[text], ends[text]
     pad = np.zeros(reach, np.uint16)
@@ -100,7 +106,8 @@ def suffixes_of(names: np.ndarray, texts: list[str], reach: int) -> pd.DataFrame
     return pd.DataFrame({
         "doc_id": names[text], "at": at - begin, "seed": seeds[at].view(np.int64),
         "after": after.astype(np.uint16).view(cells).ravel().tolist(),
-        "before": np.ascontiguousarray(before.astype(np.uint16)).view(cells).ravel().tolist()})
+        "before": np.ascontiguousarray(before.astype(np.uint16)).view(cells).ravel().tolist(),
+        "first": (at - first).astype(np.int32), "last": (at - last).astype(np.int32)})
 
 
 def kept_suffixes(docs: DataFrame, least: int) -> DataFrame:
@@ -108,6 +115,7 @@ def kept_suffixes(docs: DataFrame, least: int) -> DataFrame:
 
     ``after`` has the words after the seed and ``before`` those before it, the nearest first;
     zeros stand beyond the text's borders. Together they span a passage of ``least`` words.
+    The passages of this length that belong to a suffix begin ``first`` to ``last`` words before it.
     """
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,16 +138,37 @@ def cells(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
 
 
-def matches_of(rows: pa.Table, fresh: int, least: int) -> pa.Table:
-    """Rows that match one of their neighbours, if at least one of the two is at ``fresh`` or later.
+def passage_hashes(seed: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Hashes of all passages around each seed, from the one that begins furthest to the left on."""
+    reach = after.shape[1]
+    sides = [np.zeros((len(seed), reach + 1), np.uint64) for _ in range(2)]
+    factors = np.random.default_rng(0).integers(1 << 63, size=(2, reach), dtype=np.uint64)
+    for sums, codes, by_place in zip(sides, (before, after), factors, strict=True):
+        np.cumsum(codes * by_place, axis=1, out=sums[:, 1:])
+    found = (sides[0][:, ::-1] + sides[1] + seed.view(np.uint64)[:, None]) * MIXER
+    return (found ^ (found >> np.uint64(32))).view(np.int64)
+
+
+def lists(values: pa.Array, counts: np.ndarray, empty: np.ndarray) -> pa.Array:
+    """Consecutive ``values`` as lists of so many each, null where ``empty``."""
+    offsets = pa.array(np.append(0, np.cumsum(counts)), pa.int32(), mask=np.append(empty, False))
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def matches_of(rows: pa.Table, part: slice, least: int) -> pa.RecordBatch:
+    """The rows ``MATCHES`` of a part of the sorted suffixes, of which ``rows`` has some more on both sides.
 
-    All matches of a suffix contain its seed, so together they are one span.
+    All matches of a suffix contain its seed, so together they are one span. A suffix with
+    more equal seeds than neighbours also has the hashes of its passages, from ``begin`` on.
     """
     seed, after, before = rows["seed"].to_numpy(), cells(rows["after"]), cells(rows["before"])
-    most_left, most_right = np.zeros((2, len(rows)), np.int64)
+    size, reach = len(rows), after.shape[1]
+    most_left, most_right = np.zeros((2, size), np.int64)
+    follows = np.full(size + 1, reach)  # words that a suffix shares with the one before it; unknown at the borders
     mine, others = [], []
+    follows[1:size] = np.where(seed[1:] == seed[:-1], common(after[:-1], after[1:]), -1)
     for step in range(1, NEIGHBOURS + 1):
-        two = np.arange(max(step, fresh), len(rows))
+        two = np.arange(step, size)
         two = two[seed[two] == seed[two - step]]
         right, left = common(after[two - step], after[two]), common(before[two - step], before[two])
         long = SEED_WORDS + left + right >= least
@@ -150,47 +179,63 @@ def matches_of(rows: pa.Table, fresh: int, least: int) -> pa.Table:
             mine.append(one)
             others.append(other)
     mine, others = np.concatenate(mine), np.concatenate(others)
-    counts = np.bincount(mine, minlength=len(rows))
-    found = np.flatnonzero(counts)
-    ids = rows["doc_id"].combine_chunks()
-    at = rows["at"].to_numpy()[found]
-    return pa.table({
-        "doc_id": ids.take(pa.array(found)), "start": at - most_left[found], "end": at + SEED_WORDS + most_right[found],
-        "others": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts[found])), pa.int32()),
-                                           ids.take(pa.array(others[np.argsort(mine, kind="stable")])))})
+    counts = np.bincount(mine, minlength=size)
+    far = np.arange(size)
+    busy = (seed[np.maximum(far - NEIGHBOURS - 1, 0)] == seed) | (seed[np.minimum(far + NEIGHBOURS + 1, size - 1)] == seed)
+    # No other text goes on like this one for longer than the suffixes sorted next to it.
+    first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
+    last = np.maximum(last, reach - np.maximum(follows[:-1], follows[1:]))
+    busy &= first >= last
+    found = np.flatnonzero((counts > 0) | busy)
+    found = found[(found >= part.start) & (found < part.stop)]
+    ids, at, matched = rows["doc_id"].combine_chunks(), rows["at"].to_numpy(), counts[found] > 0
+    inside = np.isin(mine, found)
+    others = others[inside][np.argsort(mine[inside], kind="stable")]
+    hashed = found[busy[found]]
+    begins = reach - np.arange(reach + 1)
+    wanted = (begins <= first[hashed, None]) & (begins >= last[hashed, None])
+    hashes = passage_hashes(seed[hashed], after[hashed], before[hashed])[wanted]
+    return pa.record_batch({
+        "doc_id": ids.take(pa.array(found)),
+        "start": pa.array((at - most_left)[found], mask=~matched),
+        "end": pa.array((at + SEED_WORDS + most_right)[found], mask=~matched),
+        "others": lists(ids.take(pa.array(others)), counts[found], ~matched),
+        "begin": pa.array((at - first)[found], mask=~busy[found]),
+        "hashes": lists(pa.array(hashes), np.where(busy, first - last + 1, 0)[found], ~busy[found])})
 
 
 def compare_neighbours(suffixes: DataFrame, least: int) -> DataFrame:
-    """Matches of at least ``least`` words between sorted neighbours; ``others`` are the other texts.
-
-    Also returns the first and the last suffixes of each partition, which have no ``start``.
-    """
-    columns = [c.split()[0] for c in f"{SUFFIXES}, {MATCHES}".split(", ")]
-    schema = pa.schema(list(zip(columns, [pa.int64()] * 3 + [pa.binary()] * 2 + [pa.int64()] * 2 + [pa.list_(pa.int64())])))
-
-    def whole(rows: pa.Table) -> list[pa.RecordBatch]:
-        """The rows with all columns, nulls in those that they lack."""
-        return pa.table([rows[f.name].cast(f.type) if f.name in rows.column_names else pa.nulls(len(rows), f.type)
-                         for f in schema], schema=schema).combine_chunks().to_batches()
+    """The rows ``MATCHES`` of sorted suffixes: matches of at least ``least`` words, and hashes."""
+    around = NEIGHBOURS + 1
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, waiting = None, []
+        waiting, done = [], 0
         for batch in chain(batches, [None]):
             if batch is not None:
                 waiting.append(batch)
             if not waiting or batch is not None and sum(map(len, waiting)) < TOGETHER:
                 continue
-            rows, waiting = pa.Table.from_batches(waiting), []
-            if last is None:
-                yield from whole(rows[:NEIGHBOURS])
-                last = rows[:0]
-            fresh, rows = len(last), pa.concat_tables([last, rows])
-            yield from whole(matches_of(rows, fresh, least))
-            last = rows[max(0, len(rows) - NEIGHBOURS):]
-        if last is not None:
-            yield from whole(last)
+            rows = pa.Table.from_batches(waiting)
+            until = len(rows) - (around if batch is not None else 0)
+            if len(rows):
+                yield matches_of(rows, slice(done, until), least)
+            kept = max(0, until - around)
+            waiting, done = rows[kept:].combine_chunks().to_batches(), until - kept
+
+    return suffixes.mapInArrow(compare, MATCHES)
+
 
-    return suffixes.mapInArrow(compare, f"{SUFFIXES}, {MATCHES}")
+def repeated_hashes(found: DataFrame, least: int) -> DataFrame:
+    """Passages of ``least`` words whose hash occurs again, without those inside a match of their suffix."""
+    hashed = found.filter("hashes IS NOT NULL").select(
+        "doc_id", "start", "end", "begin", F.posexplode("hashes").alias("place", "hash"))
+    repeated = hashed.groupBy("hash").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("one"), F.max("doc_id").alias("two")).filter("n > 1").drop("n")
+    begin = F.col("begin") + F.col("place")
+    new = hashed.filter(F.col("start").isNull() | (begin < F.col("start")) | (begin + least > F.col("end")))
+    others = F.when(F.col("one") == F.col("two"), F.array("one")).otherwise(
+        F.filter(F.array("one", "two"), lambda other: ~other.eqNullSafe(F.col("doc_id"))))
+    return new.join(repeated, "hash").select("doc_id", begin.alias("start"), (begin + least).alias("end"), others.alias("others"))
 
 
 def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -206,9 +251,8 @@ def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     order = ("seed", "after", "before", "doc_id", "at")
     found = cut_lineage(compare_neighbours(
         kept_suffixes(docs, least).repartitionByRange(*order).sortWithinPartitions(*order), least))
-    borders = found.filter("start IS NULL").drop("start", "end", "others")
-    again = compare_neighbours(borders.repartitionByRange(1, *order).sortWithinPartitions(*order), least)
-    matches = found.unionByName(again).filter("start IS NOT NULL").select("doc_id", "start", "end", "others")
+    matches = found.filter("start IS NOT NULL").select("doc_id", "start", "end", "others").unionByName(
+        repeated_hashes(found, least))
     earlier = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce((F.col("start") > reached).cast("int"), F.lit(1))

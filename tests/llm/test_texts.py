@@ -198,6 +198,18 @@ def test_shared_passages_against_all_windows(spark, docs, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_shared_passages_around_a_frequent_phrase(spark):
+    # Made-up texts: 60 pairs share 50 words, of which the last 40 also stand in 100 other texts.
+    phrase, rows = sentence(10, 40), []
+    for pair in range(60):
+        shared = f"{sentence(100 + pair, 10)} {phrase}"
+        rows += [(2 * pair + i, f"{sentence(1000 + 2 * pair + i, 29)} begin{i} {shared} end{i} {sentence(2000 + 2 * pair + i, 30)}") for i in (0, 1)]
+    rows += [(1000 + i, f"{sentence(3000 + i, 30)} {phrase} {sentence(4000 + i, 30)}") for i in range(100)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["start"], r["end"], r["other_ids"]) for r in found} == {
+        i: (30, 80, [i ^ 1]) for i in range(120)}
+
+
 def test_fingerprints_and_next_texts(docs, none):
     for blocks in (1, 3):
         found = {r["doc_id"]: r for r in syncmers.fingerprint_edits(docs, blocks).collect()}

@@ -82,6 +82,26 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, done))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International account numbers from left to right.
+
+    Capitals and digits after a space may belong to a number or follow it, so each end at a
+    space is tried, the furthest first, until the checksum holds.
+    """
+    found = IBAN.search(text)
+    while found:
+        start, end = found.span()
+        while end > start and not is_account(text[start:end]):
+            end = text.rfind(" ", start, end)
+        if end > start:
+            yield start, end
+        found = IBAN.search(text, max(start + 1, end))
+
+
+def is_account(text: str) -> bool:
+    return 15 <= len(account := text.replace(" ", "")) <= 34 and mod97(account)
+
+
 def is_ip(text: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in (p.lstrip("0") or "0" for p in text.split(".")))
 
@@ -90,14 +110,13 @@ PATTERNS = {
     "ip": (IP, is_ip),
     "card": (CARD, lambda t: 12 <= len(d := digits(t)) <= 19 and luhn(d)),
     "phone": (PHONE, lambda t: 9 <= len(digits(t)) <= 15),
-    "iban": (IBAN, lambda t: len(a := t.replace(" ", "")) <= 34 and mod97(a)),
     "local_phone": (LOCAL_PHONE, lambda t: 7 <= len(digits(t)) <= 12),
 }
 
 
 def find_spans(text: str) -> list[Span]:
     """All personal data in a text, by start and then in the order of ``KINDS``; offsets count characters."""
-    found = [(a, "email", b) for a, b in emails(text)]
+    found = [(a, "email", b) for a, b in emails(text)] + [(a, "iban", b) for a, b in accounts(text)]
     for kind, (pattern, holds) in PATTERNS.items():
         found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if holds(m[0])]
     spans = []

@@ -118,6 +118,18 @@ def test_personal_data_against_plain_patterns(docs):
     assert [r["text"] for r in personal_data.remove_personal_data(docs).collect()] == [r[1] for r in ROWS]
 
 
+def test_account_numbers_between_other_capitals_and_digits():
+    # Invented texts around the usual sample account numbers.
+    one, two = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    for text in ("{} BIC WESTGB22", "{} I will pay", "{} 2024", "NR 7 AB12 {} OK", "{}", "({})"):
+        for number in (one, two, one.replace(" ", "")):
+            whole = text.format(number)
+            found = [whole[s.start:s.end] for s in personal_data.find_spans(whole) if s.kind == personal_data.KINDS.index("iban")]
+            assert found == [number], whole
+    assert list(personal_data.accounts(f"{one} {two}")) == [(0, len(one)), (len(one) + 1, len(one) + 1 + len(two))]
+    assert not list(personal_data.accounts("GB83 WEST 1234 5698 7654 32 OK"))
+
+
 def test_languages_on_held_out_texts(spark, docs, none):
     draw = random.Random(7)
     letters = {"xx": "abcdef", "yy": "uvwxyz"}

@@ -96,6 +96,7 @@ def fit_languages(labelled: DataFrame, most_texts: int = 5_000, most_grams: int
 
     The model is fitted on a sample of about ``most_texts`` texts, chosen by a hash of the
     text, and holds at most ``most_grams`` entries, so its size doesn't grow with the corpus.
+    Copies of a text in one language count once.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,10 +114,10 @@ def fit_languages(labelled: DataFrame, most_texts: int = 5_000, most_grams: int
                     rows += [(language, length, g, n) for (length, g), n in pieces.items()]
                     yield pd.DataFrame(rows, columns=["lang", "order", "gram", "n"])
 
-    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, most_texts / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counts = (sample.mapInPandas(count, "lang string, order int, gram string, n long")
+    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("hash"))
+    share = min(1.0, most_texts / max(1, labelled.select("lang", "hash").distinct().count()))
+    sample = labelled.filter(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "hash"])
+    counts = (sample.select("lang", "text").mapInPandas(count, "lang string, order int, gram string, n long")
                     .groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
     rows = counts.orderBy(F.desc("n"), "order", "gram", "lang").limit(most_grams).collect()
     return LanguageModel([tuple(r) for r in rows])

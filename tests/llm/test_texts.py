@@ -144,6 +144,13 @@ def test_languages_on_held_out_texts(spark, docs, none):
     assert language.identify_language(docs, language.fit_languages(none)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_copies_of_a_text_count_once_for_its_language(spark):
+    rows = [(sentence(i, 20), lang) for i in range(40) for lang in ("xx", "yy")[:1 + i % 2]]
+    plain, copied = (language.fit_languages(spark.createDataFrame(table, "text string, lang string"))
+                     for table in (rows, rows + rows[:1] * 500))
+    assert plain.words == copied.words and np.array_equal(plain.votes, copied.votes)
+
+
 def test_near_duplicate_keys_find_every_link():
     draw = np.random.default_rng(1)
     one = draw.integers(0, 2**64, 2000, dtype=np.uint64)

@@ -35,11 +35,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-duplicates; rows that
-    repeat a doc_id count as copies, and rows without one can't be kept."""
+    """Keep the document with the smallest doc_id of each group of near-duplicates, or one
+    without a doc_id if none of the group has any. Different texts under one doc_id are
+    documents of their own."""
     limit_batches(spark)
-    kept = near_duplicates(docs, shingle=3, max_bits=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=3)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

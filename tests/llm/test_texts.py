@@ -246,6 +246,17 @@ def test_fingerprints_and_next_texts(docs, none):
     assert len(shared) > 5
 
 
+def test_one_document_of_each_group_is_kept(spark, sf0001):
+    import corpus_pipeline
+
+    # Made-up texts: copies, some without a doc_id, and different ones under one doc_id.
+    one, two, three, four = (sentence(50 + i, 200) for i in range(4))
+    rows = [(None, one), (None, one), (None, two), (7, two), (7, three), (7, three), (9, three), (7, four), (3, four), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, sf0001).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (7, two), (7, three), (3, four), (None, None)], key=str)
+
+
 def test_pipeline_stages(spark, sf0001, docs, none):
     import corpus_pipeline
 

@@ -3,8 +3,9 @@
 Archives are gzipped WARC 1.1 files. A page whose payload equals that of an earlier one is
 a revisit record that only refers to it. Reading gives a table of chunks: a record's payload
 comes as rows of record identifier and chunk number, each with the length and the SHA-256
-digest of the payload up to there. So no task ever holds a whole record, and the last chunk
-of a record has its full digest. Spark reads and writes the files, in any store it knows.
+digest of the payload up to there. The last chunk of a record has its full digest. Spark reads and
+writes the files, in any store it knows. It reads them line by line, so a task holds a whole
+line at once, and with it the whole payload of a page without line feeds.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Well-known-binary (WKB / EWKB) geometry as Spark columns.
 
-Geometry decodes with built-in expressions only: the bytes go to hex, each 4- or
-8-byte word is read in the geometry's byte order, and a double is rebuilt exactly from
-its sign, exponent and mantissa bits. Multipolygons, whose byte offsets depend on every
+Geometry decodes with built-in expressions only: each 4- or 8-byte word is cut from the
+binary value and read in the geometry's byte order, and a double is rebuilt exactly from
+its sign, exponent and mantissa bits. A cut costs the same at any offset, so decoding
+takes time in proportion to the number of vertices. Multipolygons, whose byte offsets depend on every
 earlier ring, are read with ``aggregate`` carrying the offset.
 
 Encoding runs the other way (``point_wkb``, ``line_wkb``, ``multipolygon_wkb``): each
@@ -29,14 +30,15 @@ _SRID_FLAG = 0x20000000
 _Z_OR_M_FLAGS = 0xC0000000
 
 
-def _byte(h: str, off: str, k: int) -> str:
-    return f"substr({h}, 2 * ({off}) + {2 * k + 1}, 2)"
+def _bytes(h: str, off: str, size: int = 1) -> str:
+    """Hex text of ``size`` bytes of the binary value ``h`` at byte offset ``off``."""
+    return f"hex(substr({h}, CAST({off} AS INT) + 1, {size}))"
 
 
 def _word(h: str, le: str, off: str, size: int) -> str:
     """Hex text of ``size`` bytes at byte offset ``off``, most significant byte first."""
-    reversed_bytes = ", ".join(_byte(h, off, k) for k in reversed(range(size)))
-    return f"(CASE WHEN {le} THEN concat({reversed_bytes}) ELSE substr({h}, 2 * ({off}) + 1, {2 * size}) END)"
+    reversed_bytes = ", ".join(_bytes(h, f"({off} + {k})") for k in reversed(range(size)))
+    return f"(CASE WHEN {le} THEN concat({reversed_bytes}) ELSE {_bytes(h, f'({off})', size)} END)"
 
 
 def _u32(h: str, le: str, off: str) -> str:
@@ -68,12 +70,12 @@ def _bind(value: str, var: str, body: str) -> str:
 def _decode(geom: str, expected_type: int, body: str) -> str:
     """Parse the WKB header of column ``geom`` and evaluate ``body`` for valid input.
 
-    Inside ``body``: ``h`` is the hex text, ``a.le`` the byte order flag and ``c.off``
+    Inside ``body``: ``h`` is the binary value, ``a.le`` the byte order flag and ``c.off``
     the byte offset after the header (and SRID word, when present).
     """
-    h_expr = f"hex(`{geom}`)"
-    a_expr = ("named_struct('le', substr(h, 1, 2) = '01', "
-              "'ok', coalesce(length(h) >= 10 AND substr(h, 1, 2) IN ('00', '01'), false))")
+    h_expr = f"`{geom}`"
+    a_expr = (f"named_struct('le', {_bytes('h', '0')} = '01', "
+              f"'ok', coalesce(length(h) >= 5 AND {_bytes('h', '0')} IN ('00', '01'), false))")
     t_expr = f"CASE WHEN a.ok THEN {_u32('h', 'a.le', '1')} END"
     c_expr = (f"named_struct('ok', coalesce((t & {_Z_OR_M_FLAGS}) = 0 AND (t & 268435455) = {expected_type}, false), "
               f"'off', CASE WHEN (t & {_SRID_FLAG}) <> 0 THEN 9 ELSE 5 END)")
@@ -92,7 +94,7 @@ def _xy(off: str, var: str, le: str = "a.le") -> str:
 
 def point_xy(geom_col: str) -> Column:
     """Struct (x, y) of the WKB point in ``geom_col``; null when it does not decode."""
-    body = "CASE WHEN length(h) >= 2 * (c.off + 16) THEN " + _xy("c.off", "b") + " END"
+    body = "CASE WHEN length(h) >= c.off + 16 THEN " + _xy("c.off", "b") + " END"
     return F.expr(_decode(geom_col, WKB_POINT, body)).cast(POINT_TYPE)
 
 
@@ -100,8 +102,8 @@ def line_points(geom_col: str) -> Column:
     """Vertices of the WKB line string in ``geom_col``; null when it does not decode."""
     n = _u32("h", "a.le", "c.off")
     pts = f"transform(sequence(0, n - 1), i -> {_xy('(c.off + 4 + 16 * i)', 'b')})"
-    body = (f"CASE WHEN length(h) >= 2 * (c.off + 4) THEN "
-            + _bind(n, "n", f"CASE WHEN length(h) >= 2 * (c.off + 4 + 16 * n) THEN "
+    body = (f"CASE WHEN length(h) >= c.off + 4 THEN "
+            + _bind(n, "n", f"CASE WHEN length(h) >= c.off + 4 + 16 * n THEN "
                             f"(CASE WHEN n = 0 THEN array() ELSE {pts} END) END")
             + " END")
     return F.expr(_decode(geom_col, WKB_LINESTRING, body)).cast(LINE_TYPE)
@@ -159,17 +161,17 @@ def _ring_step() -> str:
     """Read one ring at ``r.off`` in byte order ``q.le``."""
     n = _u32("h", "q.le", "r.off")
     pts = f"transform({_upto('n')}, i -> {_xy('(r.off + 4 + 16 * i)', 'b', 'q.le')})"
-    ok = "r.ok AND length(h) >= 2 * (r.off + 4) AND length(h) >= 2 * (r.off + 4 + 16 * n)"
+    ok = "r.ok AND length(h) >= r.off + 4 AND length(h) >= r.off + 4 + 16 * n"
     body = (f"named_struct('off', CAST(r.off + 4 + 16 * n AS BIGINT), "
             f"'rings', CAST(CASE WHEN {ok} THEN concat(r.rings, array({pts})) ELSE r.rings END AS {_RINGS_TYPE}), "
             f"'ok', CAST({ok} AS BOOLEAN))")
-    return _bind(f"CASE WHEN r.ok AND length(h) >= 2 * (r.off + 4) THEN {n} ELSE 0 END", "n", body)
+    return _bind(f"CASE WHEN r.ok AND length(h) >= r.off + 4 THEN {n} ELSE 0 END", "n", body)
 
 
 def _part_step() -> str:
     """Read one polygon (its own header, ring count and rings) at ``p.off``."""
-    q_expr = ("named_struct('le', substr(h, 2 * p.off + 1, 2) = '01', "
-              "'ok', p.ok AND length(h) >= 2 * (p.off + 9) AND substr(h, 2 * p.off + 1, 2) IN ('00', '01'))")
+    q_expr = (f"named_struct('le', {_bytes('h', 'p.off')} = '01', "
+              f"'ok', p.ok AND length(h) >= p.off + 9 AND {_bytes('h', 'p.off')} IN ('00', '01'))")
     t = _u32("h", "q.le", "p.off + 1")
     u_expr = (f"named_struct('ok', q.ok AND coalesce(({t} & {_Z_OR_M_FLAGS}) = 0 AND ({t} & 268435455) = {WKB_POLYGON}, false), "
               f"'off', p.off + CASE WHEN ({t} & {_SRID_FLAG}) <> 0 THEN 9 ELSE 5 END)")
@@ -178,8 +180,8 @@ def _part_step() -> str:
              f"(r, j) -> {_ring_step()})")
     after = (f"named_struct('off', CAST(g.off AS BIGINT), 'parts', CAST(CASE WHEN g.ok THEN concat(p.parts, array(g.rings)) "
              f"ELSE p.parts END AS {_PARTS_TYPE}), 'ok', CAST(g.ok AS BOOLEAN))")
-    body = _bind(f"CASE WHEN u.ok AND length(h) >= 2 * (u.off + 4) THEN {nr} ELSE 0 END", "nr",
-                 _bind(f"CASE WHEN u.ok AND length(h) >= 2 * (u.off + 4) THEN {rings} "
+    body = _bind(f"CASE WHEN u.ok AND length(h) >= u.off + 4 THEN {nr} ELSE 0 END", "nr",
+                 _bind(f"CASE WHEN u.ok AND length(h) >= u.off + 4 THEN {rings} "
                        f"ELSE {_zero('CAST(u.off AS BIGINT)', 'rings', _RINGS_TYPE, 'false')} END",
                        "g", after))
     return _bind(q_expr, "q", _bind(u_expr, "u", body))
@@ -191,7 +193,7 @@ def multipolygon_parts(geom_col: str) -> Column:
     n = _u32("h", "a.le", "c.off")
     parts = (f"aggregate({_upto('np')}, {_zero('CAST(c.off + 4 AS BIGINT)', 'parts', _PARTS_TYPE, 'true')}, "
              f"(p, k) -> {_part_step()})")
-    body = ("CASE WHEN length(h) >= 2 * (c.off + 4) THEN "
+    body = ("CASE WHEN length(h) >= c.off + 4 THEN "
             + _bind(n, "np", _bind(parts, "m", "CASE WHEN m.ok THEN m.parts END")) + " END")
     return F.expr(_decode(geom_col, WKB_MULTIPOLYGON, body)).cast(MULTIPOLYGON_TYPE)
 

@@ -8,13 +8,18 @@ null. The helpers below are SQL lambda bodies over one element ``e``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # JSON scalar types that count as numbers.
 NUMERIC_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a name; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_number(e: str = "e") -> str:
     """The element is a JSON number (NaN included; strings excluded)."""
     return f"(schema_of_variant({e}) IN {NUMERIC_TYPES} OR schema_of_variant({e}) LIKE 'DECIMAL%')"
@@ -74,20 +79,35 @@ def is_nan_value(e: str = "e") -> str:
 
 
 def _with_end(cell: str, element: str) -> str:
-    # A cell that is one whole JSON value, and nothing else, is the first of exactly two elements.
-    return (f"from_json(concat('[', `{cell}`, ', \"end\"]'), 'array<{element}>', "
+    # A cell that is one whole JSON value, and nothing else, is the first of exactly two
+    # elements. The second is a mark that the cell can't hold itself, as it is the cell's hash.
+    return (f"from_json(concat('[', `{cell}`, ', \"', {_mark(cell)}, '\"]'), 'array<{element}>', "
             f"map('allowSingleQuotes', 'false'))")
 
 
+def _mark(cell: str) -> str:
+    return f"hex(xxhash64(`{cell}`))"
+
+
+def _begins_list(cell: str) -> Column:
+    return F.rlike(cell, F.lit(r"^[ \t\r\n]*\["))
+
+
 def parse_list(cell: str) -> Column:
-    """The cell's JSON array as ``array<variant>``; null for null cells and all other text."""
+    """The cell's JSON array as ``array<variant>``; null for null cells and all other text.
+
+    An object that repeats a name is an element like any other if the session has
+    ``spark.sql.variant.allowDuplicateKeys`` set (see ``allow_repeated_names``).
+    """
     whole = F.expr(_with_end(cell, "variant"))
-    return F.when((F.size(whole) == 2) & F.ltrim(cell).startswith("["),
+    ended = F.try_variant_get(F.get(whole, F.lit(1)), "$", "string") == F.expr(_mark(cell))
+    return F.when((F.size(whole) == 2) & ended & _begins_list(cell),
                   F.try_variant_get(F.get(whole, F.lit(0)), "$", "array<variant>"))
 
 
 def json_kind(cell: str) -> Column:
     """'null', 'unparseable', 'array' or 'other' for a JSON text cell (NaN tokens allowed)."""
     whole = F.expr(_with_end(cell, "string"))
-    return (F.when(F.col(cell).isNull(), "null").when(F.coalesce(F.size(whole) != 2, F.lit(True)), "unparseable")
-             .when(F.ltrim(cell).startswith("["), "array").otherwise("other"))
+    ended = (F.size(whole) == 2) & (F.get(whole, F.lit(1)) == F.expr(_mark(cell)))
+    return (F.when(F.col(cell).isNull(), "null").when(~F.coalesce(ended, F.lit(False)), "unparseable")
+             .when(_begins_list(cell), "array").otherwise("other"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.session import cut_lineage
 
 MAX_TAG_LENGTH = 255
 AREA_COLUMNS = ("id", "relation_id", "member_type", "sequence_id", "tags")
@@ -47,6 +48,13 @@ def area_members(members: DataFrame, relations: DataFrame) -> DataFrame:
                          F.coalesce("tags", F.create_map().cast("map<string,string>")).alias("tags"))
 
 
+def untagged_members(members: DataFrame) -> DataFrame:
+    """The rows of ``area_members`` with empty tags, for counts that don't read any tag:
+    relation ids are unique, so no relation adds or drops a member."""
+    return members.select(F.col("member_id").alias("id"), "relation_id", "member_type", "sequence_id",
+                          F.create_map().cast("map<string,string>").alias("tags"))
+
+
 def unmatched_members(members: DataFrame, relations: DataFrame) -> DataFrame:
     """Members whose relation is missing or has a null tag map."""
     tagged = relations.filter(F.col("tags").isNotNull()).select(F.col("id").alias("relation_id"))
@@ -74,11 +82,11 @@ def member_type_counts(areas: DataFrame) -> DataFrame:
 def duplicate_members(areas: DataFrame) -> DataFrame:
     """Rows whose member id occurs at least twice, with the number of occurrences.
 
-    Counts are pre-aggregated per id; the join back is skew-split by adaptive execution
-    when one id is very common.
+    Counts are pre-aggregated per id and stored before the join back. Both sides of the
+    join are then plain shuffles, so adaptive execution can split a very common id.
     """
-    counts = (areas.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences"))
-                   .filter(F.col("occurrences") > 1))
+    counts = cut_lineage(areas.groupBy("id").agg(F.count(F.lit(1)).alias("occurrences"))
+                              .filter(F.col("occurrences") > 1))
     return areas.join(counts, "id").select("id", "relation_id", "member_type", "sequence_id", "occurrences")
 
 

@@ -96,21 +96,30 @@ def _edges(src: Column, dst: Column, df: DataFrame) -> DataFrame:
               .filter("high > low").distinct())
 
 
-def _smallest(e: DataFrame) -> DataFrame:
-    # The smallest neighbour of every vertex that has a smaller one; combined map-side.
-    return e.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "v")
+def _with_smallest(e: DataFrame, end: str, how: str) -> tuple[DataFrame, DataFrame]:
+    """The edges with ``least``, the smallest neighbour of the vertex at ``end``, where it has a
+    smaller one; and the stored table of smallest neighbours.
 
-
-def _large_star(e: DataFrame) -> DataFrame:
-    # Each vertex hands its larger neighbours to the smallest of its neighbours and itself.
-    return _edges(F.col("high"), F.coalesce("least", "low"), e.join(_smallest(e), F.col("low") == F.col("v"), "left"))
+    The table is combined map-side and stored first. Both sides of the join are then plain
+    shuffles, so adaptive execution can split the edges of a hub.
+    """
+    smallest = cut_lineage(e.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "v"))
+    return e.join(smallest, F.col(end) == F.col("v"), how), smallest
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _star_round(e: DataFrame) -> DataFrame:
+    """One large-star and one small-star step; the files of what lies between are deleted."""
+    # Each vertex hands its larger neighbours to the smallest of its neighbours and itself.
+    joined, smallest = _with_smallest(e, "low", "left")
+    large = cut_lineage(_edges(F.col("high"), F.coalesce("least", "low"), joined))
+    drop_checkpoint(smallest)
     # Each vertex hands its smaller neighbours and itself to the smallest of them.
-    least = _smallest(e)
-    linked = e.join(least, F.col("high") == F.col("v")).select("low", "least")
-    return _edges(F.col("low"), F.col("least"), linked.union(least))
+    joined, smallest = _with_smallest(large, "high", "inner")
+    both = joined.select("low", "least").union(smallest)
+    small = cut_lineage(_edges(F.col("low"), F.col("least"), both))
+    drop_checkpoint(smallest)
+    drop_checkpoint(large)
+    return small
 
 
 def _is_star_forest(e: DataFrame) -> bool:
@@ -127,22 +136,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex_id, component_id, component_size) of an undirected graph given as (src, dst).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
-    component into a star around its smallest vertex in O(log^2 n) rounds. Every round
-    is a few aggregates and joins, whose hot keys adaptive execution can split, and is
-    checkpointed to the shared folder, so lost executors recompute only one round. The
-    files of a round are deleted once the next one is written.
+    component into a star around its smallest vertex in O(log^2 n) rounds. Every step is an
+    aggregate and a join, stored in the shared folder, so lost executors recompute only one
+    step. The files of a round are deleted once the next one is written.
     """
     vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex_id")).distinct()
     e = cut_lineage(_edges(F.col("src"), F.col("dst"), edges))
     while not _is_star_forest(e):
-        last, e = e, cut_lineage(_small_star(_large_star(e)))
+        last, e = e, _star_round(e)
         drop_checkpoint(last)
     labelled = (vertices.join(e, F.col("vertex_id") == F.col("high"), "left")
                         .select("vertex_id", F.coalesce("low", "vertex_id").alias("component_id")))
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    # Stored, like the smallest neighbours above: most vertices may lie in one component.
+    sizes = cut_lineage(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component_id").select("vertex_id", "component_id", "component_size")
 
 
 def road_network_components(bfmap_ways: DataFrame) -> DataFrame:
     """Connected parts of the road graph, every segment an undirected edge."""
     return connected_components(bfmap_ways.select(F.col("source").alias("src"), F.col("target").alias("dst")))
+
+
+def named_road_components(bfmap_ways: DataFrame, ways: DataFrame) -> DataFrame:
+    """Connected parts of the graph of those segments whose way has a name."""
+    named = named_ways(ways).select(F.col("id").alias("osm_id"))
+    return road_network_components(bfmap_ways.join(named, "osm_id", "left_semi"))

@@ -191,6 +191,24 @@ def pickup_district(pickups: DataFrame, shapes: DataFrame, **kw) -> DataFrame:
                     F.col("d.district_name").alias("district_name"), "way_id")
 
 
+def district_trip_flows(traj: DataFrame, shapes: DataFrame, **kw) -> DataFrame:
+    """Trips with matched roads by the districts in which they start and end (null: in none).
+
+    Both ends of a trip are located in one pass over the districts' cells and then paired
+    again. A trip counts once for each combination of districts that overlap at its ends.
+    """
+    ends = F.array(*[F.struct(F.lit(end).alias("end"), *[F.try_element_at(c, F.lit(at)).alias(c) for c in ("lon", "lat")])
+                     for end, at in (("origin", 1), ("destination", -1))])
+    points = traj.filter(F.size("roads") > 0).select("traj_id", F.inline(ends))
+    located = with_districts_within(points, shapes, **kw).select(
+        "traj_id", "end", F.transform("matches", lambda m: m["pac"]).alias("pacs"))
+    flows = located.groupBy("traj_id").agg(*[
+        F.any_value(F.when(F.col("end") == end, F.col("pacs")), F.lit(True)).alias(end) for end in ("origin", "destination")])
+    return (flows.select(F.explode_outer("origin").alias("origin_pac"), "destination")
+            .select("origin_pac", F.explode_outer("destination").alias("destination_pac"))
+            .groupBy("origin_pac", "destination_pac").agg(F.count(F.lit(1)).alias("trip_count")))
+
+
 def district_pickup_counts(pickups: DataFrame, shapes: DataFrame, tolerance: float = NEAR_TOLERANCE,
                            **kw) -> DataFrame:
     """Pickups near each district (zeros kept), with the district's attributes."""

@@ -57,6 +57,16 @@ def pickup_points(traj: DataFrame) -> DataFrame:
                         F.try_element_at("route", F.lit(1)).alias("way_id")))
 
 
+def trip_ends(traj: DataFrame) -> DataFrame:
+    """Trajectories cut down to their first and last fixes, with all matched roads.
+
+    ``trip_info``, ``pickup_points`` and the road lists of ``trip_roads`` come out the same.
+    """
+    ends = {c: F.slice(c, 1, 1) for c in ("lon", "lat", "route")}
+    ends["tms"] = F.when(F.size("tms") > 2, F.array(F.get("tms", F.lit(0)), F.element_at("tms", -1))).otherwise(F.col("tms"))
+    return traj.withColumns(ends)
+
+
 def _road_list_typed() -> Column:
     return F.filter("roads", lambda r: r.isNotNull())
 
@@ -124,6 +134,7 @@ def parse_text_lists(raw: DataFrame, columns=LIST_COLUMNS) -> DataFrame:
     A job that needs several outputs parses once (and checkpoints); the operators
     below then reuse the parsed columns.
     """
+    J.allow_repeated_names(raw.sparkSession)
     todo = {f"{c}_v": J.parse_list(c) for c in columns if f"{c}_v" not in raw.columns}
     return raw.withColumns(todo) if todo else raw
 

@@ -49,12 +49,12 @@ def relation_id_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def member_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area members per member type."""
-    return A.member_type_counts(_areas(spark, base_dir))
+    return A.member_type_counts(A.untagged_members(_members(spark, base_dir)))
 
 
 def duplicate_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Area members whose member id occurs more than once."""
-    return A.duplicate_members(_areas(spark, base_dir))
+    return A.duplicate_members(A.untagged_members(_members(spark, base_dir)))
 
 
 def tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def tag_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Null count per column of the area table, for the load report."""
-    return A.null_profile(_areas(spark, base_dir), A.AREA_COLUMNS)
+    return A.null_profile(A.untagged_members(_members(spark, base_dir)), A.AREA_COLUMNS)
 
 
 def build_area_members(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Fleet-wide driving-session, night-driving and fatigue reports at the analysis time."""
+"""Fleet-wide driving-session, night-driving and fatigue reports.
+
+Jobs look back ``days_back`` days from the analysis time ``as_of`` (epoch seconds), over the
+whole fleet or the one driver ``devid``.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.operators import fatigue as FT
 from roadlens.operators import sessions as S
 from roadlens.operators import trips as T
+from roadlens.operators.advice import first_usable_advice, parse_advice
+from roadlens.operators.requests import answer_requests
 from roadlens.plans import ANALYSIS_AS_OF
 from roadlens.session import cut_lineage
+from roadlens.sources.tables import read_table
 from roadlens.sources.trajectories import load_trajectories
 
 # Local midnights ending each day of the loaded span, 2025-03-03 to 2025-03-30.
@@ -16,64 +23,81 @@ SPAN_START = 1740931200
 DAILY_AS_OFS = [SPAN_START + k * 86_400 for k in range(1, 29)]
 
 
-def window_trips(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF) -> DataFrame:
+def look_back(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+              devid: str | None = None) -> DataFrame:
+    """Trips of known devices that began in the look-back."""
+    return S.trips_in_window(T.trip_info(load_trajectories(spark, base_dir)), as_of, days_back, devid)
+
+
+def window_trips(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                 devid: str | None = None) -> DataFrame:
     """Trips of the look-back, materialised once in the checkpoint folder.
 
     The window needs only five narrow columns, while deriving them reads the fix-time
     arrays; the sums, the sessions and their stitching all reuse the checkpoint instead
     of rescanning the trajectories.
     """
-    return cut_lineage(S.trips_in_window(T.trip_info(load_trajectories(spark, base_dir)), as_of))
+    return cut_lineage(look_back(spark, base_dir, as_of, days_back, devid))
 
 
-def trips_in_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Trips of known devices that began in the seven days before the analysis time."""
-    return window_trips(spark, base_dir)
+def trips_in_window(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                    devid: str | None = None) -> DataFrame:
+    """Trips of known devices that began in the days before the analysis time."""
+    return look_back(spark, base_dir, as_of, days_back, devid)
 
 
-def night_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+def night_minutes(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                  devid: str | None = None) -> DataFrame:
     """Night minutes (23:00-05:00) per driver over the look-back, counted in hourly steps."""
-    return FT.night_minutes(window_trips(spark, base_dir))
+    return FT.night_minutes(look_back(spark, base_dir, as_of, days_back, devid))
 
 
-def night_minutes_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+def night_minutes_exact(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                        devid: str | None = None) -> DataFrame:
     """Exact night minutes (23:00-05:00) per driver over the look-back."""
-    return FT.night_minutes(window_trips(spark, base_dir), exact=True)
+    return FT.night_minutes(look_back(spark, base_dir, as_of, days_back, devid), exact=True)
 
 
-def driving_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+def driving_sessions(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                     devid: str | None = None) -> DataFrame:
     """Continuous driving sessions per driver: trips merged across rests under 20 minutes."""
-    return S.driving_sessions(window_trips(spark, base_dir))
+    return S.driving_sessions(look_back(spark, base_dir, as_of, days_back, devid))
 
 
-def continuous_driving(spark: SparkSession, base_dir: str) -> DataFrame:
+def continuous_driving(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                       devid: str | None = None) -> DataFrame:
     """Sessions over three hours and the longest session, per driver."""
-    return S.continuous_driving(S.driving_sessions(window_trips(spark, base_dir)))
+    return S.continuous_driving(S.driving_sessions(look_back(spark, base_dir, as_of, days_back, devid)))
 
 
-def recent_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def recent_load(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                devid: str | None = None) -> DataFrame:
     """Trips, driving minutes and night minutes of the last 24 hours, per driver."""
-    return FT.recent_load(window_trips(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.recent_load(look_back(spark, base_dir, as_of, days_back, devid), as_of)
 
 
-def driving_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+def driving_patterns(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                     devid: str | None = None) -> DataFrame:
     """The six-metric driving report per driver, rounded to one decimal."""
-    return FT.driving_patterns(window_trips(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.driving_patterns(window_trips(spark, base_dir, as_of, days_back, devid), as_of)
 
 
-def rest_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:
+def rest_recommendation(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                        devid: str | None = None) -> DataFrame:
     """Rule-based fatigue grade, reason and rest advice per driver."""
-    return FT.rest_recommendation(window_trips(spark, base_dir), ANALYSIS_AS_OF)
+    return FT.rest_recommendation(window_trips(spark, base_dir, as_of, days_back, devid), as_of)
 
 
-def fatigue_grade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def fatigue_grade_counts(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                         devid: str | None = None) -> DataFrame:
     """Drivers per fatigue grade and how many of them need rest."""
-    return FT.fatigue_grade_counts(rest_recommendation(spark, base_dir))
+    return FT.fatigue_grade_counts(rest_recommendation(spark, base_dir, as_of, days_back, devid))
 
 
-def rest_methods(spark: SparkSession, base_dir: str) -> DataFrame:
+def rest_methods(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                 devid: str | None = None) -> DataFrame:
     """Rest methods suited to each driver's fatigue grade."""
-    return FT.rest_methods(rest_recommendation(spark, base_dir))
+    return FT.rest_methods(rest_recommendation(spark, base_dir, as_of, days_back, devid))
 
 
 def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,9 +108,21 @@ def daily_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return FT.daily_fatigue_grades(span, DAILY_AS_OFS)
 
 
-def driver_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Driving patterns and rule-based recommendation per driver, as two nested records."""
-    return FT.driver_analysis(window_trips(spark, base_dir), ANALYSIS_AS_OF)
+def driver_analysis(spark: SparkSession, base_dir: str, as_of: int = ANALYSIS_AS_OF, days_back: int = 7,
+                    devid: str | None = None, model_advice: bool = False) -> DataFrame:
+    """Driving patterns and rest recommendation per driver, as two nested records.
+
+    With ``model_advice`` the stored model replies replace the rules where a driver has a
+    usable one.
+    """
+    advice = first_usable_advice(parse_advice(read_table(spark, base_dir, "replies"))) if model_advice else None
+    return FT.driver_analysis(window_trips(spark, base_dir, as_of, days_back, devid), as_of, advice=advice)
+
+
+def answer_report_requests(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """Driving report and rest advice for each of many requests (devid, as_of, days_back, use_llm)."""
+    return answer_requests(T.trip_info(load_trajectories(spark, base_dir)), requests,
+                           parse_advice(read_table(spark, base_dir, "replies")))
 
 
 # Expected-result SQL (DuckDB, over the input tables as views), used by the tests. Night

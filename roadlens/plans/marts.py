@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import marts as M
+from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
-from roadlens.session import output_dir
+from roadlens.session import cut_lineage, output_dir
 from roadlens.sources import sinks
+from roadlens.sources.tables import read_table
 from roadlens.sources.trajectories import load_trajectories
 
 # Start of 2025-03-17 local: trips before it form the stored behaviour mart, later
@@ -76,7 +78,7 @@ def ranked_roads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate hundred most travelled roads from bounded per-task summaries."""
+    """The hundred most travelled roads with their counts, which are exact."""
     return M.approx_top_roads(_trip_roads(spark, base_dir))
 
 
@@ -96,6 +98,37 @@ def upsert_driver_behavior(spark: SparkSession, base_dir: str, split: int = REFR
     return spark.read.parquet(merged)
 
 
+# What adds up to a mart's control total.
+CONTROLS = {"driver_trip_profile": "sum(trip_count)", "driver_behavior": "sum(total_trips)",
+            "road_popularity": "sum(frequence)", "pickup_district": "count(district_code)",
+            "district_pickup_counts": "sum(pickup_count)"}
+
+
+def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all marts from one stored state of the trips and report what each holds.
+
+    The trajectories are read once: what the marts need of every trip is stored first. Each
+    mart is replaced as a whole, so a rerun leaves the same tables.
+    """
+    trips = cut_lineage(T.trip_ends(load_trajectories(spark, base_dir)))
+    shapes = SP.district_shapes(read_table(spark, base_dir, "districts"))
+    facts, pickups = T.trip_info(trips), T.pickup_points(trips)
+    marts = {
+        "driver_trip_profile": M.driver_trip_profile(facts),
+        "driver_behavior": M.driver_behavior(facts),
+        "road_popularity": M.road_popularity(cut_lineage(M.road_frequency(T.trip_roads(trips)))),
+        "pickup_district": SP.pickup_district(pickups, shapes),
+        "district_pickup_counts": SP.district_pickup_counts(pickups, shapes),
+    }
+    outputs = {name: (df, output_dir(spark, "warehouse", "marts", name)) for name, df in marts.items()}
+    counts = sinks.load_tables(outputs)
+    report = []
+    for name, (df, path) in outputs.items():
+        sinks.require_output_columns(spark, path, df.columns, name)
+        report.append((name, counts[name], spark.read.parquet(path).agg(F.expr(CONTROLS[name])).first()[0] or 0))
+    return spark.createDataFrame(report, "mart_name string, row_count bigint, control_total bigint")
+
+
 # Expected-result SQL (DuckDB, over the input tables as views), used by the tests.
 
 _TRIPS = """

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import network as N
+from roadlens.operators import routes as R
+from roadlens.operators.trips import trip_roads
 from roadlens.session import output_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
+from roadlens.sources.trajectories import load_trajectories
 
 
 def decode_node_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,6 +77,21 @@ def road_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.road_network_components(read_table(spark, base_dir, "bfmap_ways"))
 
 
+def named_road_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected parts of the road graph when only roads with a name may be used."""
+    return N.named_road_components(read_table(spark, base_dir, "bfmap_ways"), read_table(spark, base_dir, "ways"))
+
+
+def check_matched_routes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each matched trip jumps between roads that don't meet or that the graph lacks."""
+    return R.check_matched_routes(trip_roads(load_trajectories(spark, base_dir)), read_table(spark, base_dir, "bfmap_ways"))
+
+
+def road_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean driving speed on every road for each hour of the day."""
+    return R.road_speed_profile(read_table(spark, base_dir, "trajectories", ("lon", "lat", "tms", "roads")))
+
+
 OUTPUT_COLUMNS = {
     "road_points": ("node_id", "lon", "lat", "way_id", "sequence_id"),
     "roads": ("road_id", "gid", "source", "target", "length", "reverse", "priority", "class_id", "points", "tags"),
@@ -90,15 +108,14 @@ def build_road_network(spark: SparkSession, base_dir: str) -> DataFrame:
     root = output_dir(spark, "warehouse", "network")
     staged = sinks.write_table(_segments(spark, base_dir), output_dir(spark, "staging", "road_segments"))
     segments = spark.read.parquet(staged)
-    paths = sinks.write_tables({
+    outputs = {
         "road_points": (_road_points(spark, base_dir), f"{root}/road_points"),
         "roads": (N.roads(segments), f"{root}/roads"),
         "road_segments": (N.segments_wkt(segments), output_dir(spark, "exports", "road_segments")),
-    })
-    counts = {}
-    for name, path in paths.items():
+    }
+    counts = sinks.load_tables(outputs)
+    for name, (_, path) in outputs.items():
         sinks.require_output_columns(spark, path, OUTPUT_COLUMNS[name], name)
-        counts[name] = sinks.count_rows(spark, path)
     return sinks.counts_frame(spark, "output_name", counts)
 
 

@@ -70,11 +70,15 @@ def approx_district_distinct_drivers(spark: SparkSession, base_dir: str) -> Data
     return SP.approx_district_distinct_drivers(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 
+def district_trip_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips by the districts in which they start and end."""
+    return SP.district_trip_flows(load_trajectories(spark, base_dir), _shapes(spark, base_dir))
+
+
 def district_pickup_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole district job: log extents, replace the count mart, report the run.
 
-    The near-district lists are computed once per pickup and reused for the counts
-    and the unmatched total.
+    Pickups are located twice, for the counts and for the total of unmatched ones.
     """
     pickups = _pickups(spark, base_dir)
     shapes = _shapes(spark, base_dir)

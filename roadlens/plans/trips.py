@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadlens.operators import overlaps
 from roadlens.operators import trips as T
 from roadlens.session import cut_lineage, output_dir
-from roadlens.sources import sinks
+from roadlens.sources import history, sinks
 from roadlens.sources.tables import TRAJECTORY_COLUMNS, require_columns, table_path
 from roadlens.sources.trajectories import load_trajectories, load_trajectory_text, with_row_position
 
@@ -82,7 +84,9 @@ def quarantine_bad_trajectories(spark: SparkSession, base_dir: str, reject_dir:
     return bad
 
 
-SPLIT_TABLES = ("trip_info", "pickup_points", "trip_roads")
+def device_trip_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices whose trips overlap in time, a sign that several vehicles share the id."""
+    return overlaps.device_trip_overlaps(trip_info(spark, base_dir))
 
 
 def ingest_trajectories(spark: SparkSession, base_dir: str, target_dir: str | None = None,
@@ -100,12 +104,20 @@ def ingest_trajectories(spark: SparkSession, base_dir: str, target_dir: str | No
     target = target_dir or output_dir(spark, "warehouse", "trajectory_ingest")
     outputs = {"trip_info": T.trip_info(traj), "pickup_points": T.pickup_points(traj),
                "trip_roads": T.trip_roads(traj)}
-    paths = sinks.write_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
-    counts = {name: sinks.count_rows(spark, p) for name, p in paths.items()}
+    counts = sinks.load_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
     sinks.reconcile(raw.count(), counts["trip_info"], "trip_info load")
     return sinks.counts_frame(spark, "table_name", counts)
 
 
+def load_trip_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Replace the trip history, divided by local trip date, and report on each date."""
+    path = history.write_history(trip_info(spark, base_dir), path or output_dir(spark, "warehouse", "trip_history"))
+    dates = history.history_dates(spark, path)
+    held = dates.agg(F.sum("trip_count")).first()[0] or 0
+    sinks.reconcile(_trips(spark, base_dir).count(), held, "trip history load")
+    return dates
+
+
 def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str | None = None,
                            table: str = "trajectory_text") -> DataFrame:
     """Whole text ingest: validate, quarantine, write the split tables, report quality."""
@@ -120,8 +132,7 @@ def ingest_trajectory_text(spark: SparkSession, base_dir: str, target_dir: str |
     sinks.write_rejects(T.quarantine(traj), f"{target}/rejects")
     outputs = {"trip_info": T.trip_info_text(traj), "pickup_points": T.pickup_points_text(traj),
                "trip_roads": T.trip_roads_text(traj)}
-    paths = sinks.write_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
-    counts = {name: sinks.count_rows(spark, p) for name, p in paths.items()}
+    counts = sinks.load_tables({name: (df, f"{target}/{name}") for name, df in outputs.items()})
     sinks.reconcile(raw.count(), counts["trip_info"], "trip_info load")
     quality = T.ingest_quality_text(traj)
     q = sinks.write_table(quality, f"{target}/ingest_quality")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,12 +36,25 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite", **o
     df.write.format("jdbc").mode(mode).options(**jdbc_write_options(url, table, **options)).save()
 
 
-def write_tables(outputs: Mapping[str, tuple[DataFrame, str]]) -> dict[str, str]:
-    """Write independent outputs ``{name: (df, path)}`` as concurrent Spark jobs, so their
-    scans share the cluster instead of queueing; returns ``{name: path}``. Any failed
-    write raises after the others finish."""
+def load_table(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` and return the rows it then holds.
+
+    Spark counts the rows as it writes them; the load fails if reading them back gives
+    another number.
+    """
+    handed_on = Observation()
+    write_table(df.observe(handed_on, F.count(F.lit(1)).alias("rows")), path)
+    held = count_rows(df.sparkSession, path)
+    reconcile(handed_on.get["rows"], held, f"load of {path}")
+    return held
+
+
+def load_tables(outputs: Mapping[str, tuple[DataFrame, str]]) -> dict[str, int]:
+    """Load independent tables ``{name: (df, path)}`` as concurrent Spark jobs, so their
+    scans share the cluster instead of queueing; returns ``{name: rows}``. Any failed
+    load raises after the others finish."""
     with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
-        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in outputs.items()}
+        futures = {name: pool.submit(load_table, df, path) for name, (df, path) in outputs.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

@@ -36,11 +36,19 @@ def test_write_truncates_and_batches():
                     "numPartitions": "4"}
 
 
-def test_concurrent_writes_land_whole(spark, tmp_path):
-    from roadlens.sources.sinks import write_tables
+def test_concurrent_loads_land_whole(spark, tmp_path):
+    from roadlens.sources.sinks import load_tables
     frames = {f"t{k}": (spark.range(0, 1000 * (k + 1)), str(tmp_path / f"t{k}")) for k in range(3)}
-    paths = write_tables(frames)
-    assert {n: spark.read.parquet(p).count() for n, p in paths.items()} == {"t0": 1000, "t1": 2000, "t2": 3000}
+    assert load_tables(frames) == {"t0": 1000, "t1": 2000, "t2": 3000}
+    assert {n: spark.read.parquet(p).count() for n, (_, p) in frames.items()} == {"t0": 1000, "t1": 2000, "t2": 3000}
     with pytest.raises(Exception):
-        write_tables({"bad": (spark.range(3).selectExpr("raise_error('made-up failure') AS x"), str(tmp_path / "bad")),
+        load_tables({"bad": (spark.range(3).selectExpr("raise_error('made-up failure') AS x"), str(tmp_path / "bad")),
                       "good": (spark.range(3), str(tmp_path / "good"))})
+
+
+def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
+    from roadlens.sources import sinks
+
+    monkeypatch.setattr(sinks, "count_rows", lambda spark, path: 999)
+    with pytest.raises(RuntimeError, match="expected 1000 rows, read back 999"):
+        sinks.load_table(spark.range(1000), str(tmp_path / "short"))

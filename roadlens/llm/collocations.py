@@ -183,11 +183,15 @@ def mine_collocations(docs: DataFrame, most: int = 2_000, least_count: int = 10,
         if settled is not None:
             limits = limits.join(settled.select("lang").distinct(), "lang", "left_anti")
         limits = cut_lineage(limits)
-        if limits.isEmpty():
+        languages = limits.count()
+        if not languages:
             break
         bitmap = docs.sparkSession.sparkContext.broadcast(
             pair_bitmap(pairs.join(limits, "lang").filter(bound >= F.col("limit"))))
-        triples = count_phrases(docs.join(limits, "lang", "left_semi"),
+        unsettled = docs
+        if settled is not None:  # a few languages are looked up in each task; very many need a shuffle
+            unsettled = docs.join(F.broadcast(limits) if languages <= 10_000 else limits, "lang", "left_semi")
+        triples = count_phrases(unsettled,
                                 lambda lang, codes, words, bits=bitmap: count_triples(lang, codes, words, bits.value))
         triples = cut_lineage(scored_triples(triples.filter(F.col("n") >= least_count), pairs))
         around = (triples.select("lang", "a", F.explode(F.array("head", "tail")).alias("phrase"))

@@ -9,7 +9,7 @@ Layers:
   streaming  Structured Streaming forms of the ingest and the kept-current marts
 """
 
-__version__ = "0.1.2"
+__version__ = "0.2.0"
 
 import sys as _sys
 

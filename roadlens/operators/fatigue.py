@@ -28,8 +28,13 @@ def _with_night(trips: DataFrame, utc_offset: int, exact: bool = False) -> DataF
 def night_minutes(window_trips: DataFrame, exact: bool = False,
                   utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
     """Night minutes (23:00-05:00 local) per device: stepped count by default, or exact."""
-    return (_with_night(window_trips, utc_offset, exact)
-            .groupBy("devid").agg((F.sum("night_seconds") / 60.0).alias("night_minutes")))
+    return night_seconds(window_trips, exact, utc_offset).select(
+        "devid", (F.col("night_seconds") / 60.0).alias("night_minutes"))
+
+
+def night_seconds(window_trips: DataFrame, exact: bool = False, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
+    """``night_minutes`` in whole seconds."""
+    return _with_night(window_trips, utc_offset, exact).groupBy("devid").agg(F.sum("night_seconds").alias("night_seconds"))
 
 
 def trip_sums(window_trips: DataFrame, as_of: Column | int, keys: Sequence[str] = ("devid",),

@@ -49,6 +49,11 @@ def stream_fatigue_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return J.stream_fatigue_grades(spark, (base_dir, "trajectories.parquet"), ANALYSIS_AS_OF)
 
 
+def stream_night_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Night minutes per driver over the look-back, kept current as trips arrive."""
+    return J.stream_night_minutes(spark, (base_dir, "trajectories.parquet"), ANALYSIS_AS_OF)
+
+
 # Expected-result SQL: a stream, once its input is consumed, equals its batch job.
 
 STREAM_TRIP_INGEST_SQL = trips_plans.TRIP_INFO_SQL
@@ -56,4 +61,5 @@ STREAM_DRIVER_PROFILE_SQL = marts_plans.DRIVER_TRIP_PROFILE_SQL
 STREAM_ROAD_FREQUENCY_SQL = marts_plans.ROAD_FREQUENCY_SQL
 STREAM_LONG_SESSION_ALERTS_SQL = fatigue_plans.STREAM_LONG_SESSIONS_SQL
 STREAM_FATIGUE_GRADES_SQL = fatigue_plans.STREAM_FATIGUE_GRADES_SQL
+STREAM_NIGHT_MINUTES_SQL = fatigue_plans.NIGHT_MINUTES_SQL
 STREAM_REPLY_ASSEMBLY_SQL = advice_plans.ASSEMBLE_REPLIES_SQL

@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 TRAJECTORY_COLUMNS = ("devid", "lon", "lat", "tms", "roads", "route")
 
 
+def is_database(source: str) -> bool:
+    """Whether a source or target is a database's JDBC address instead of a folder."""
+    return source.startswith("jdbc:")
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` in ``base_dir``: ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
@@ -17,8 +22,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: Iterable[str] | None = None, where: str | Column | None = None) -> DataFrame:
-    """Read one table; ``where`` filters and ``columns`` prunes, both pushed to the scan."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one table of a folder, or of the database at a ``jdbc:`` address.
+
+    ``where`` filters and ``columns`` prunes, both pushed to the scan.
+    """
+    df = read_jdbc(spark, base_dir, name) if is_database(base_dir) else spark.read.parquet(table_path(base_dir, name))
     if where is not None:
         df = df.filter(where)
     if columns is not None:

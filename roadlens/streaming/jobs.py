@@ -9,6 +9,7 @@ own outputs. The returned DataFrame reads the job's final table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from roadlens.operators import sessions as S
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
 from roadlens.sources.tables import TRAJECTORY_COLUMNS, require_columns
-from roadlens.streaming.state import (KeyedChangelog, TailChangelog, file_offsets, read_partitioned, stream_root,
+from roadlens.streaming.state import (file_offsets, newest_groups, newest_rows, read_partitioned, stream_root,
                                       write_batch_partition)
 
 
@@ -99,12 +100,12 @@ def stream_trip_info(spark: SparkSession, source: tuple[str, str], max_files: in
 
 def _aggregate_stream(spark: SparkSession, name: str, source: tuple[str, str], stream: DataFrame,
                       keys: list[str], finish=None) -> DataFrame:
-    """Run a streaming aggregation in update mode: each batch writes only the groups it
-    changed to a keyed changelog; the result is every group's newest row."""
+    """Run a streaming aggregation in update mode. Spark's streaming state holds the running
+    results; each batch writes the groups it changed, and the newest row of each counts."""
     root = stream_root(spark, name, source)
-    table = KeyedChangelog(spark, os.path.join(root, "table"), keys)
-    _run(stream, os.path.join(root, "_checkpoint"), table.commit, mode="update")
-    result = table.read()
+    table = os.path.join(root, "table")
+    _run(stream, os.path.join(root, "_checkpoint"), lambda df, batch_id: write_batch_partition(df, table, batch_id), "update")
+    result = newest_rows(spark, table, keys)
     if result is None:
         result = spark.createDataFrame([], stream.schema)
     return finish(result) if finish else result
@@ -173,84 +174,46 @@ def stream_reply_assembly(spark: SparkSession, source: tuple[str, str], max_file
     return _aggregate_stream(spark, "reply_assembly", source, agg, ["devid", "_b"], finish)
 
 
-def _touched_recompute(spark: SparkSession, name: str, source: tuple[str, str], max_files: int | None, recompute,
-                       relevant=None) -> DataFrame:
-    """Append trip facts to a history table; after each batch, recompute the output rows
-    of the devices the batch touched, over their whole history, and write just those
-    devices' rows to a keyed changelog. Late trips therefore correct earlier output.
-    New trips never remove a device's row, so changed rows are all a batch writes.
+def stream_night_minutes(spark: SparkSession, source: tuple[str, str], as_of: int, days_back: int = 7,
+                         max_files: int | None = None) -> DataFrame:
+    """Night minutes per driver over a look-back, kept current as running sums of seconds."""
+    trips = T.trip_info(_file_stream(spark, source, max_files).withColumn("traj_id", F.lit(0).cast("bigint")))
+    agg = FT.night_seconds(S.trips_in_window(trips, as_of, days_back))
+    return _aggregate_stream(spark, f"night_minutes_{as_of}_{days_back}", source, agg, ["devid"], lambda r: r.select(
+        "devid", (F.col("night_seconds") / 60.0).alias("night_minutes")))
+
+
+def _recompute_touched(spark: SparkSession, name: str, source: tuple[str, str], max_files: int | None,
+                       relevant: Callable[[DataFrame], DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep a per-device report current whose rows depend on the order of all trips of a device.
 
-    ``relevant`` keeps only the trips the output can depend on (for a fixed look-back,
-    the window's trips), so the history and each recompute stay within it."""
+    A batch appends its ``relevant`` trips to the stored ones, and then writes the ``report``
+    anew for the devices it has trips of. Late trips therefore correct earlier rows. A batch
+    reads the stored trips of its own devices only.
+    """
     root = stream_root(spark, name, source)
-    history = os.path.join(root, "trip_history")
-    ledger = os.path.join(root, "_ledger")
-    table = KeyedChangelog(spark, os.path.join(root, "table"), ["devid"])
+    stored, table, ledger = (os.path.join(root, part) for part in ("trips", "table", "_ledger"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = T.trip_info(_numbered(batch, batch_id, ledger)).filter(
-            F.col("devid").isNotNull() & F.col("begin_time").isNotNull())
-        if relevant is not None:
-            trips = relevant(trips)
-        write_batch_partition(trips, history, batch_id)
-        hist = read_partitioned(spark, history).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}")).select("devid").distinct()
-        table.commit(recompute(hist.join(touched, "devid", "left_semi")), batch_id)
+        write_batch_partition(relevant(T.trip_info(_numbered(batch, batch_id, ledger))), stored, batch_id)
+        trips = read_partitioned(spark, stored).filter(F.col("batch_id") <= batch_id)
+        touched = trips.filter(F.col("batch_id") == batch_id).select("devid").distinct()
+        write_batch_partition(report(trips.drop("batch_id").join(touched, "devid", "left_semi")), table, batch_id)
 
     _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
-    result = table.read()
-    return result
+    return newest_groups(spark, table, "devid")
 
 
 def stream_long_session_alerts(spark: SparkSession, source: tuple[str, str], max_files: int | None = None) -> DataFrame:
-    """Sessions over three hours across each device's whole history, corrected as late
-    trips arrive.
-
-    A batch can only change a device's sessions from the last stored session that
-    begins at or before the batch's earliest trip of that device; earlier sessions keep
-    their trips and ends. So each batch re-sessions just that tail of each touched
-    device's history and writes only the new tail and the cut to a tail changelog.
-    """
-    root = stream_root(spark, "long_session_alerts", source)
-    history = os.path.join(root, "trip_history")
-    ledger = os.path.join(root, "_ledger")
-    table = TailChangelog(spark, os.path.join(root, "sessions"), "devid", "begin_time")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        trips = T.trip_info(_numbered(batch, batch_id, ledger)).filter(
-            F.col("devid").isNotNull() & F.col("begin_time").isNotNull())
-        write_batch_partition(trips, history, batch_id)
-        fresh = spark.read.parquet(os.path.join(history, f"batch_id={batch_id}"))
-        earliest = fresh.groupBy("devid").agg(F.min("begin_time").alias("_lo"))
-        stored = table.current(batch_id - 1)
-        if stored is None:
-            cuts = earliest.select("devid", F.col("_lo").alias("cut"))
-        else:
-            before = (stored.join(earliest, "devid")
-                            .filter(F.col("begin_time") <= F.col("_lo"))
-                            .groupBy("devid").agg(F.max("begin_time").alias("_start")))
-            cuts = earliest.join(before, "devid", "left").select(
-                "devid", F.coalesce("_start", "_lo").alias("cut"))
-        cuts = cuts.cache()
-        # The earliest cut bounds what this batch can touch; as a plain literal it is
-        # pushed to the Parquet scan, so row groups of older history are skipped.
-        floor = cuts.agg(F.min("cut")).first()[0]
-        hist = (read_partitioned(spark, history)
-                .filter((F.col("batch_id") <= batch_id) & (F.col("begin_time") >= F.lit(floor)))
-                .drop("batch_id"))
-        tail = hist.join(cuts, "devid").filter(F.col("begin_time") >= F.col("cut"))
-        redone = S.driving_sessions(tail.drop("cut")).drop("session_id")
-        table.commit(redone, cuts, batch_id)
-        cuts.unpersist()
-
-    _run(_file_stream(spark, source, max_files), os.path.join(root, "_checkpoint"), handle)
-    return S.long_sessions(table.current()).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
+    """Sessions over three hours across each device's whole history, corrected as late trips arrive."""
+    sessions = _recompute_touched(
+        spark, "long_session_alerts", source, max_files,
+        relevant=lambda trips: trips.filter("devid IS NOT NULL AND begin_time IS NOT NULL"), report=S.driving_sessions)
+    return S.long_sessions(sessions).select("devid", "begin_time", "end_time", "duration_minutes", "trip_count")
 
 
 def stream_fatigue_grades(spark: SparkSession, source: tuple[str, str], as_of: int, max_files: int | None = None) -> DataFrame:
     """Fatigue grade and rest flag per device at ``as_of``, kept current as trips arrive."""
-    def recompute(hist: DataFrame) -> DataFrame:
-        rec = FT.rest_recommendation(S.trips_in_window(hist, as_of), as_of)
-        return rec.select("devid", "fatigue_level", "needs_rest")
-    return _touched_recompute(spark, "fatigue_grades", source, max_files, recompute,
-                              relevant=lambda t: S.trips_in_window(t, as_of))
+    return _recompute_touched(
+        spark, "fatigue_grades", source, max_files, relevant=lambda trips: S.trips_in_window(trips, as_of),
+        report=lambda trips: FT.rest_recommendation(trips, as_of).select("devid", "fatigue_level", "needs_rest"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from roadlens.session import output_dir
+from roadlens.session import cut_lineage, output_dir
 
 
 def stream_root(spark: SparkSession, name: str, source) -> str:
@@ -71,127 +71,28 @@ def file_offsets(spark: SparkSession, ledger: str, batch: DataFrame, batch_id: i
     return entry.select("file_path", "offset")
 
 
-class VersionedTable:
-    """A table replaced as a whole per batch: version ``v=<batch_id>`` plus a small log.
+def newest_rows(spark: SparkSession, table: str, keys: list[str]) -> DataFrame | None:
+    """Each key's row from the newest batch that wrote one, or None before the first batch.
 
-    Readers take the newest logged version; a replayed batch rebuilds its version from
-    the version before it, so the result does not depend on retries.
+    Batches write only the rows they changed; one aggregate, combined map-side, finds the
+    current ones.
     """
+    changes = read_partitioned(spark, table)
+    if changes is None:
+        return None
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return newest.select(*keys, "row.*")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.log = os.path.join(root, "_versions")
-
-    def _latest_id(self, before: int | None = None) -> int | None:
-        log = _read_or_none(self.spark, self.log)
-        if log is None:
-            return None
-        if before is not None:
-            log = log.filter(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
-
-    def path(self, version: int) -> str:
-        """Folder of one version."""
-        return os.path.join(self.root, f"v={version}")
-
-    def previous(self, batch_id: int) -> DataFrame | None:
-        """The newest version written by an earlier batch, or None."""
-        v = self._latest_id(before=batch_id)
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write this batch's version and log it."""
-        df.write.mode("overwrite").parquet(self.path(batch_id))
-        write_batch_partition(self.spark.createDataFrame([(batch_id,)], "version bigint"), self.log, batch_id)
-
-    def read(self) -> DataFrame | None:
-        """The newest version, or None."""
-        v = self._latest_id()
-        return None if v is None else self.spark.read.parquet(self.path(v))
-
-
-class KeyedChangelog:
-    """A keyed table kept current by writing only the rows each batch changed.
-
-    Batch ``N`` writes its changed rows as partition ``batch_id=N`` (replaced on a replay),
-    so a batch costs what it changed, not the size of the table. Every ``compact_every``
-    batches the current rows are also written as a snapshot; a read merges the newest
-    snapshot with the few batches of changes after it, keeping each key's newest row.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 16):
-        self.spark, self.keys, self.compact_every = spark, list(keys), compact_every
-        self.changes = os.path.join(root, "changes")
-        self.snapshots = VersionedTable(spark, os.path.join(root, "snapshots"))
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write this batch's changed rows; compact when the batch closes a period."""
-        write_batch_partition(df, self.changes, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            # Built from earlier snapshots only, so a replay never reads its own first try.
-            self.snapshots.commit(self._current(batch_id, snapshot_before=batch_id), batch_id)
-
-    def _current(self, upto: int | None, snapshot_before: int | None = None) -> DataFrame | None:
-        changes = read_partitioned(self.spark, self.changes)
-        if changes is None:
-            return None
-        if snapshot_before is None and upto is not None:
-            snapshot_before = upto + 1
-        v = self.snapshots._latest_id(before=snapshot_before)
-        if upto is not None:
-            changes = changes.filter(F.col("batch_id") <= upto)
-        if v is not None:
-            changes = changes.filter(F.col("batch_id") > v).unionByName(
-                self.spark.read.parquet(self.snapshots.path(v)).withColumn("batch_id", F.lit(v)))
-        values = [c for c in changes.columns if c not in self.keys and c != "batch_id"]
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
-        return newest.select(*self.keys, *[F.col("_r")[c].alias(c) for c in values])
-
-    def read(self) -> DataFrame | None:
-        """The current rows: each key's newest row, or None before the first batch."""
-        return self._current(None)
-
-
-class TailChangelog:
-    """Ordered rows per key, where a batch replaces each touched key's rows from a cut on.
-
-    Batch ``N`` writes ``(key, cut)`` for every key it touched and that key's new rows
-    from the cut on, as partitions ``batch_id=N`` (replaced on a replay). A row written by
-    batch ``b`` stays current unless a later batch cut its key at or before the row's
-    ``order`` value. Every ``compact_every`` batches the current rows become a snapshot,
-    so a batch writes what it changed and a read merges a snapshot with a few batches.
-    """
+def newest_groups(spark: SparkSession, table: str, key: str) -> DataFrame | None:
+    """All rows of each ``key`` from the newest batch that wrote any, or None before the first batch.
 
-    def __init__(self, spark: SparkSession, root: str, key: str, order: str, compact_every: int = 16):
-        self.spark, self.key, self.order, self.compact_every = spark, key, order, compact_every
-        self.rows = os.path.join(root, "rows")
-        self.cuts = os.path.join(root, "cuts")
-        self.snapshots = VersionedTable(spark, os.path.join(root, "snapshots"))
-
-    def commit(self, rows: DataFrame, cuts: DataFrame, batch_id: int) -> None:
-        """Write this batch's cuts (``key``, ``cut``) and rows; compact at a period's end."""
-        write_batch_partition(cuts.select(self.key, "cut"), self.cuts, batch_id)
-        write_batch_partition(rows, self.rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            # Built from earlier snapshots only, so a replay never reads its own first try.
-            self.snapshots.commit(self.current(batch_id, snapshot_before=batch_id), batch_id)
-
-    def current(self, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame | None:
-        """Rows current after batch ``upto`` (the newest batch when None)."""
-        rows = read_partitioned(self.spark, self.rows)
-        if rows is None:
-            return None
-        cuts = read_partitioned(self.spark, self.cuts)
-        if upto is not None:
-            rows, cuts = rows.filter(F.col("batch_id") <= upto), cuts.filter(F.col("batch_id") <= upto)
-        if snapshot_before is None and upto is not None:
-            snapshot_before = upto + 1
-        v = self.snapshots._latest_id(before=snapshot_before)
-        if v is not None:
-            snapshot = self.spark.read.parquet(self.snapshots.path(v)).withColumn("batch_id", F.lit(v))
-            rows = rows.filter(F.col("batch_id") > v).unionByName(snapshot)
-            cuts = cuts.filter(F.col("batch_id") > v)
-        later = cuts.select(F.col(self.key).alias("_ck"), F.col("batch_id").alias("_cb"), "cut")
-        replaced = ((rows[self.key] == later["_ck"]) & (later["_cb"] > rows["batch_id"])
-                    & (later["cut"] <= rows[self.order]))
-        return rows.join(later, replaced, "left_anti").drop("batch_id")
+    For tables in which a batch replaces all rows of the keys it touched. The newest batch of
+    every key is stored first, so that adaptive execution can split a key with many rows.
+    """
+    rows = read_partitioned(spark, table)
+    if rows is None:
+        return None
+    newest = cut_lineage(rows.groupBy(key).agg(F.max("batch_id").alias("batch_id")))
+    return rows.join(newest, [key, "batch_id"]).drop("batch_id")

@@ -130,3 +130,30 @@ def test_replies_with_comments_and_open_quotes(spark):
     got = AD.parse_advice(spark.createDataFrame([(str(i), r) for i, r in enumerate(replies)], "devid string, reply string"))
     rows = [r for r in got.orderBy("devid").collect()]
     assert [r["is_error"] for r in rows] == [False] * 3 and rows[2]["recommendation"] == "a,]b"
+
+
+def test_replies_in_the_wider_json5_syntax(spark):
+    # Replies made up for the test: numbers, repeated names and continued lines that plain JSON lacks.
+    replies = {"{a: .5, b: +1, c: 0x1F, d: -5.e3, needs_rest: true, recommendation: 'keep: +1, .5'}": (True, "keep: +1, .5"),
+               "{needs_rest: true, needs_rest: false}": (False, ""), "{recommendation: 'one \\\ntwo'}": (False, "one two"),
+               "{x: [1, +2, .3], y: +Infinity,}": (False, ""), "{recommendation: \"ends in \\\\\", a: .5}": (False, "ends in \\"),
+               "{a: 1.2.3}": None, "{needs_rest: 0x1}": None}
+    df = spark.createDataFrame([(str(i), r) for i, r in enumerate(replies)], "devid string, reply string")
+    got = [None if r["is_error"] else (r["needs_rest"], r["recommendation"]) for r in AD.parse_advice(df).collect()]
+    assert got == list(replies.values())
+
+
+def test_driver_behavior_against_plain_python(spark, sf0001):
+    from collections import defaultdict
+
+    trips = defaultdict(list)
+    for r in T.trip_info(load_trajectories(spark, sf0001)).collect():
+        trips[r["devid"]].append((r["travel_time"], None if r["begin_time"] is None else (r["begin_time"] + 28_800) // 3600 % 24))
+    want = {}
+    for device, rows in trips.items():
+        times, hours = [t for t, _ in rows], [h for _, h in rows if h is not None]
+        want[device] = (len(rows), int(sum(times) / len(times)), max(times), min(times), sum(times),
+                        sum(5 <= h < 12 for h in hours), sum(12 <= h < 18 for h in hours), sum(18 <= h < 22 for h in hours),
+                        sum(h >= 22 or h < 5 for h in hours))
+    got = M.driver_behavior(T.trip_info(load_trajectories(spark, sf0001))).drop("last_updated").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == want

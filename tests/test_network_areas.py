@@ -7,6 +7,7 @@ import struct
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens.functions import geometry as G
@@ -137,15 +138,72 @@ def test_star_forest_check(spark):
     assert not check([(3, 1), (3, 2)])
 
 
-def test_components_spread_a_hub(spark):
-    # The edges of a hub stay spread over all partitions, whichever end the hub is.
-    for hub in (0, 10**9):
-        pairs = spark.range(1, 100_001).select(F.col("id").alias("src"), F.lit(hub).alias("dst"))
-        edges = N._edges(F.col("src"), F.col("dst"), pairs).repartition(16, "high", "low")
-        sizes = [r["count"] for r in edges.groupBy(F.spark_partition_id()).count().collect()]
-        assert len(sizes) == 16 and max(sizes) < 2 * 100_000 / 16
-        parts = N.connected_components(pairs).agg(F.count_distinct("component_id"), F.max("component_size")).first()
-        assert tuple(parts) == (1, 100_001)
+@pytest.fixture
+def shuffled_joins(spark):
+    """No broadcasts, and low limits from which adaptive execution splits a partition."""
+    adaptive = "spark.sql.adaptive."
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", f"{adaptive}skewJoin.skewedPartitionThresholdInBytes": "16k",
+                f"{adaptive}skewJoin.skewedPartitionFactor": "1.5", f"{adaptive}advisoryPartitionSizeInBytes": "16k",
+                f"{adaptive}coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def largest_task(df) -> int:
+    """Rows in the largest partition that a join gives."""
+    return max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_joins_split_a_hub(spark, shuffled_joins):
+    for hub, end, how in ((0, "low", "left"), (10**9, "high", "inner")):
+        pairs = spark.range(1, 200_001).select(F.col("id").alias("src"), F.lit(hub).alias("dst"))
+        edges = N._edges(F.col("src"), F.col("dst"), pairs)
+        assert largest_task(N._with_smallest(edges, end, how)[0]) < 200_000
+    parts = N.connected_components(pairs).agg(F.count_distinct("component_id"), F.max("component_size")).first()
+    assert tuple(parts) == (1, 200_001)
+
+
+def test_repeated_members_are_split(spark, shuffled_joins):
+    half = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+    members = spark.range(200_000).select(half.alias("member_id"), F.col("id").alias("relation_id"),
+                                          F.lit("W").alias("member_type"), F.lit(0).alias("sequence_id"))
+    found = A.duplicate_members(A.untagged_members(members))
+    assert largest_task(found) < 100_000 and found.count() == 100_001
+
+
+def test_detailed_borders_decode_in_linear_time(spark):
+    import math
+    import struct
+    import time
+
+    from roadlens.functions.geometry import decode_multipolygons
+    from tests.wkb_plain import parse_multipolygon
+
+    def seconds(vertices: int) -> float:
+        ring = [(math.cos(i), math.sin(i)) for i in range(vertices)]
+        wkb = (struct.pack("<BIIBII", 1, 6, 1, 1, 3, 1) + struct.pack("<I", vertices) + b"".join(struct.pack("<dd", *p) for p in ring))
+        start = time.monotonic()
+        row = decode_multipolygons(spark.createDataFrame([(1, bytearray(wkb))], "pac long, geom binary"), "pac", "geom").first()
+        taken = time.monotonic() - start
+        assert [[[p.asDict() for p in r] for r in part] for part in row["parts"]] == parse_multipolygon(wkb)
+        return taken
+
+    seconds(10)  # the first query compiles
+    assert seconds(20_000) < 15
+
+
+def test_named_roads_connect_within_the_whole_graph(spark, sf001):
+    named = {w["id"] for w in read_table(spark, sf001, "ways").collect() if w["tags"] and "name" in w["tags"]}
+    ways = read_table(spark, sf001, "bfmap_ways").select("osm_id", "source", "target").collect()
+    want = _union_find([(w["source"], w["target"]) for w in ways if w["osm_id"] in named])
+    assert {r["vertex_id"]: r["component_id"] for r in PN.named_road_components(spark, sf001).collect()} == want
 
 
 def test_area_members_keep_every_member(spark, odd):

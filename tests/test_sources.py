@@ -52,3 +52,38 @@ def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "count_rows", lambda spark, path: 999)
     with pytest.raises(RuntimeError, match="expected 1000 rows, read back 999"):
         sinks.load_table(spark.range(1000), str(tmp_path / "short"))
+
+
+def test_jobs_take_their_arguments(spark, sf0001, tmp_path):
+    from roadlens.__main__ import run_job
+
+    earlier = run_job(spark, "trips_in_window", sf0001, as_of=1742140800, days_back=3, devid=None).collect()
+    assert earlier and all(1742140800 - 3 * 86_400 <= r["begin_time"] <= 1742140800 for r in earlier)
+    one = earlier[0]["devid"]
+    run_job(spark, "driving_patterns", sf0001, str(tmp_path / "one"), as_of=1742140800, devid=one)
+    assert [r["devid"] for r in spark.read.parquet(str(tmp_path / "one")).collect()] == [one]
+    with pytest.raises(ValueError, match="takes no devid"):
+        run_job(spark, "road_frequency", sf0001, devid=one)
+
+
+def test_jobs_read_and_write_databases(spark, sf0001, monkeypatch):
+    # No database runs here: tables of the folder stand in for those at the address.
+    from roadlens import __main__ as command
+    from roadlens.sources import tables
+
+    written = {}
+    monkeypatch.setattr(tables, "read_jdbc", lambda spark, url, table: spark.read.parquet(tables.table_path(sf0001, table)))
+    monkeypatch.setattr(command, "write_jdbc", lambda df, url, table: written.update({(url, table): df.count()}))
+    command.run_job(spark, "single_way_nodes", URL, URL)
+    assert written == {(URL, "single_way_nodes"): command.run_job(spark, "single_way_nodes", sf0001).count()}
+
+
+def test_model_advice_in_the_driver_job(spark, sf0001):
+    from roadlens.operators.advice import first_usable_advice
+    from roadlens.plans import advice, fatigue
+
+    usable = {r["devid"]: r["recommendation"] for r in first_usable_advice(advice.parse_advice(spark, sf0001)).collect()}
+    rules = {r["devid"]: r["rest_recommendation"]["recommendation"] for r in fatigue.driver_analysis(spark, sf0001).collect()}
+    got = fatigue.driver_analysis(spark, sf0001, model_advice=True).collect()
+    assert {r["devid"]: r["rest_recommendation"]["recommendation"] for r in got} == {d: usable.get(d, t) for d, t in rules.items()}
+    assert set(usable) & set(rules)

@@ -103,21 +103,44 @@ def test_alerts_follow_shuffled_arrivals(spark):
     assert want.count() > 0
 
 
-def test_keyed_changelog_compacts_and_replays(spark, tmp_path):
-    from roadlens.streaming.state import KeyedChangelog
-    table = KeyedChangelog(spark, str(tmp_path / "t"), ["k"], compact_every=2)
-    schema = "k string, n bigint"
-    # Changed rows per batch, as an update-mode aggregation emits them; None keys included.
+def test_newest_rows_of_each_key(spark, tmp_path):
+    from roadlens.streaming.state import newest_groups, newest_rows, write_batch_partition
+    table = str(tmp_path / "t")
+    assert newest_rows(spark, table, ["k"]) is None and newest_groups(spark, table, "k") is None
+    # Changed rows by batch, as an update-mode aggregation emits them; null keys included.
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [(None, 1)], [("b", 5), (None, 2)], [], [("c", 1)]]
     want = {}
     for batch_id, changed in enumerate(batches):
-        table.commit(spark.createDataFrame(changed, schema), batch_id)
-        if batch_id == 3:
-            # A replayed batch rewrites its own changes and snapshot only.
-            table.commit(spark.createDataFrame(changed, schema), batch_id)
+        for _ in range(2 if batch_id == 3 else 1):  # batch 3 is replayed
+            write_batch_partition(spark.createDataFrame(changed, "k string, n bigint"), table, batch_id)
         want.update(dict(changed))
-        assert {r["k"]: r["n"] for r in table.read().collect()} == want
-    assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))
+        assert {r["k"]: r["n"] for r in newest_rows(spark, table, ["k"]).collect()} == want
+    write_batch_partition(spark.createDataFrame([("a", 7), ("a", 8)], "k string, n bigint"), table, 6)
+    assert rows(newest_groups(spark, table, "k"), ["k", "n"]) == [("a", 7), ("a", 8), ("b", 5), ("c", 1)]
+
+
+def test_streams_go_on_after_a_restart(spark, sf0001):
+    from roadlens.operators import fatigue as FT
+    from roadlens.plans import ANALYSIS_AS_OF
+    folder = split_table(os.path.join(sf0001, "trajectories.parquet"), "trajectories", 3)
+    late = tempfile.mkdtemp(prefix="roadlens-late-")
+    shutil.move(os.path.join(folder, "trajectories-2.parquet"), os.path.join(late, "trajectories-2.parquet"))
+    source = (folder, "trajectories-*.parquet")
+
+    def results():
+        return (J.stream_night_minutes(spark, source, ANALYSIS_AS_OF, max_files=1), J.stream_driver_profile(spark, source),
+                J.stream_fatigue_grades(spark, source, ANALYSIS_AS_OF, max_files=1), J.stream_long_session_alerts(spark, source))
+
+    early = [rows(df) for df in results()]
+    shutil.move(os.path.join(late, "trajectories-2.parquet"), os.path.join(folder, "trajectories-2.parquet"))
+    trips = T.trip_info(batch_trips(spark, folder, "trajectories-*.parquet"))
+    window = S.trips_in_window(trips, ANALYSIS_AS_OF)
+    dated = trips.filter("devid IS NOT NULL AND begin_time IS NOT NULL")
+    wanted = (FT.night_minutes(window), M.driver_trip_profile(trips),
+              FT.rest_recommendation(window, ANALYSIS_AS_OF).select("devid", "fatigue_level", "needs_rest"),
+              S.long_sessions(S.driving_sessions(dated)).drop("session_id"))
+    late = [rows(df) for df in results()]
+    assert late == [rows(df) for df in wanted] and late[:2] != early[:2]
 
 
 def test_fatigue_grade_stream_equals_batch(spark, sf0001):
@@ -131,32 +154,6 @@ def test_fatigue_grade_stream_equals_batch(spark, sf0001):
     assert rows(got, cols) == rows(want, cols)
 
 
-def test_tail_changelog_cuts_compacts_and_replays(spark, tmp_path):
-    from roadlens.streaming.state import TailChangelog
-    table = TailChangelog(spark, str(tmp_path / "t"), "k", "t", compact_every=2)
-    rows_schema, cuts_schema = "k string, t long, v string", "k string, cut long"
-    # Each batch: (cut per touched key, that key's rows from the cut on).
-    batches = [
-        ([("a", 0), ("b", 0)], [("a", 0, "a0"), ("a", 10, "a1"), ("b", 5, "b0")]),
-        ([("a", 10)], [("a", 10, "a1x"), ("a", 20, "a2")]),
-        ([("b", 0)], [("b", 5, "b0x")]),
-        ([("a", 0)], [("a", 0, "a-all")]),
-        ([], []),
-        ([("c", 3)], [("c", 3, "c0")]),
-    ]
-    want = {}
-    for batch_id, (cuts, new) in enumerate(batches):
-        for _ in range(2 if batch_id == 3 else 1):  # batch 3 is replayed
-            table.commit(spark.createDataFrame(new, rows_schema), spark.createDataFrame(cuts, cuts_schema), batch_id)
-        for k, cut in cuts:
-            want = {kt: v for kt, v in want.items() if not (kt[0] == k and kt[1] >= cut)}
-        want.update({(k, t): v for k, t, v in new})
-        got = {(r["k"], r["t"]): r["v"] for r in table.current().collect()}
-        assert got == want
-        assert {(r["k"], r["t"]) for r in table.current(batch_id).collect()} == set(want)
-    assert os.path.isdir(str(tmp_path / "t" / "snapshots" / "v=3"))
-
-
 def test_streams_read_folder_tables_in_path_order(spark, sf0001):
     # The file that comes first by name is the newest.
     parts = split_table(os.path.join(sf0001, "trajectories.parquet"), "trajectories", 2)

@@ -175,3 +175,15 @@ def test_text_around_a_list_is_no_list(spark):
     rows = df.select(JL.json_kind("cell").alias("kind"), F.size(JL.parse_list("cell")).alias("n")).collect()
     assert [r["kind"] for r in rows] == ["unparseable"] * 3 + ["other"] + ["array"] * 3
     assert [r["n"] for r in rows] == [None] * 4 + [2, 0, 1]
+
+
+def test_white_space_marks_and_repeated_names_in_lists(spark):
+    # Cells made up for the test, with the list they hold and the problem they have.
+    cells = {"\n[1,2]": ([1.0, 2.0], "array"), "\t [1]": ([1.0], "array"), "[1],2]": ([], "unparseable"),
+             "[1,2],[3]]": ([], "unparseable"), '[{"a":1,"a":2}, 5]': ([None, 5.0], "array"), '[1],"end"]': ([], "unparseable"),
+             ' {"a":1}': ([], "other")}
+    raw = spark.createDataFrame([(i, "d", *[c] * 5) for i, c in enumerate(cells)],
+                                "traj_id long, devid string, lon string, lat string, tms string, roads string, route string")
+    kinds = [r[0] for r in T.with_kinds(raw).orderBy("traj_id").select("tms_kind").collect()]
+    lists = [r[0] for r in T.normalise_text(raw).orderBy("traj_id").select("tms").collect()]
+    assert list(zip(lists, kinds)) == list(cells.values())

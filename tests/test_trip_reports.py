@@ -59,7 +59,8 @@ def test_history_look_back_reads_only_its_dates(spark, sf0001, tmp_path):
     as_of, days = 1742140800 + 3600, 2
     recent = history.history_since(spark, path, as_of, days)
     files = {f.split("trip_date=")[1][:10] for f in recent.select(F.input_file_name()).distinct().toPandas().iloc[:, 0]}
-    assert files == {"2025-03-15", "2025-03-16", "2025-03-17"}
+    dates = {str(r[0]) for r in history.history_dates(spark, path).collect()}
+    assert files == dates & {"2025-03-15", "2025-03-16", "2025-03-17"} and len(dates) > 10
     assert "PartitionFilters: [isnotnull(trip_date" in recent._jdf.queryExecution().toString()
     kept = recent.filter(F.col("begin_time").between(as_of - days * DAY, as_of) & F.col("devid").isNotNull())
     assert kept.count() == fatigue.trips_in_window(spark, sf0001, as_of, days).count() > 0

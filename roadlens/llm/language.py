@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.session import cut_lineage
+
 from .texts import documents, slices
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -91,12 +93,13 @@ class LanguageModel:
         return found.tolist(), score.tolist()
 
 
-def fit_languages(labelled: DataFrame, most_texts: int = 5_000, most_grams: int = 60_000) -> LanguageModel:
+def fit_languages(labelled: DataFrame, most_texts: int = 5_000, least_share: float = 2e-5) -> LanguageModel:
     """Count words and n-grams of labelled texts (``text`` and ``lang``) and keep the frequent ones.
 
     The model is fitted on a sample of about ``most_texts`` texts, chosen by a hash of the
-    text, and holds at most ``most_grams`` entries, so its size doesn't grow with the corpus.
-    Copies of a text in one language count once.
+    text. It holds the words, and the n-grams of each length, that make up at least
+    ``least_share`` of those of their language. A rare language so keeps its vocabulary, and
+    the model's size doesn't grow with the corpus. Copies of a text in one language count once.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,8 +122,10 @@ def fit_languages(labelled: DataFrame, most_texts: int = 5_000, most_grams: int
     sample = labelled.filter(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["lang", "hash"])
     counts = (sample.select("lang", "text").mapInPandas(count, "lang string, order int, gram string, n long")
                     .groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
-    rows = counts.orderBy(F.desc("n"), "order", "gram", "lang").limit(most_grams).collect()
-    return LanguageModel([tuple(r) for r in rows])
+    counts = cut_lineage(counts)
+    all_of_kind = counts.groupBy("lang", "order").agg(F.sum("n").alias("all"))
+    frequent = counts.join(all_of_kind, ["lang", "order"]).filter(F.col("n") >= least_share * F.col("all"))
+    return LanguageModel([tuple(r) for r in frequent.select("lang", "order", "gram", "n").orderBy("order", "gram", "lang").collect()])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -14,7 +14,7 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .texts import documents
@@ -138,10 +138,10 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``spans``, an array of (kind, start, end, score), and ``redacted``, the text without them.
+def personal_data(text: str) -> Column:
+    """A struct of ``spans``, an array of (kind, start, end, score), and ``redacted``, the text without them.
 
-    A null text has no spans and stays null. Existing columns of these names are replaced.
+    A null text has no spans and stays null.
     """
 
     @F.pandas_udf("spans array<struct<kind:string,start:long,end:long,score:double>>, redacted string")
@@ -153,16 +153,26 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
                           for spans in found],
                 "redacted": [t and redact(t, spans) for t, spans in zip(batch, found, strict=True)]})
 
+    return find(text)
+
+
+def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``spans`` and ``redacted`` (see ``personal_data``) to ``docs``, in place of columns of these names."""
     kept = [c for c in docs.columns if c not in ("spans", "redacted")]
-    return docs.withColumn("_found", find(text)).select(*kept, "_found.spans", "_found.redacted")
+    return docs.withColumn("_found", personal_data(text)).select(*kept, "_found.spans", "_found.redacted")
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` kept in step."""
-    clean = with_spans(docs).withColumn("text", F.col("redacted"))
+    """``docs`` with personal data in ``text`` replaced by its kind, and ``n_chars`` kept in step.
+
+    All other columns keep their values. Null texts stay null, rows are independent, and an
+    empty table stays empty.
+    """
+    found = docs.select(F.struct("*").alias("row"), personal_data("text")["redacted"].alias("text"))
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 A byte-pair tokenizer joins the neighbouring symbols whose union ranks first, again and
 again. Only the number of symbols left at the end matters here, so the words of many texts
 are held as one ragged numpy array and merged in step: in each round every word joins its
-own lowest-ranked pair. No piece of the vocabulary continues over a space, therefore words
-can be merged apart from each other and each distinct word only once.
+own lowest-ranked pair, and wherever it occurs if the result can't depend on their order. No piece of the vocabulary continues over a
+space, therefore words can be merged apart from each other and each distinct word only once.
+In the same way a word is cut between two characters that no piece holds side by side, so
+long words, and texts without spaces, take few rounds too.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from .texts import WordTable, documents, slices, tokenizer_file
 
 SPACE = "▁"  # stands for a space inside pieces
 UNKNOWN = np.iinfo(np.int64).max
-LONG = 2000
+LAST_CODE = 0x110000
 
 
 class PieceMerger:
@@ -37,11 +39,13 @@ class PieceMerger:
         if any(SPACE in piece.lstrip(SPACE) for piece in ids):
             raise ValueError("a piece of this model continues over a space")
         #: Symbol of each character; one outside the vocabulary falls back to its UTF-8 bytes.
-        points = np.arange(0x110000)
+        points = np.arange(LAST_CODE)
         self.symbol = size + 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF)
         for piece, i in ids.items():
             if len(piece) == 1:
                 self.symbol[ord(piece)] = i
+        #: Characters that some piece holds side by side.
+        self.beside = np.unique([ord(a) * LAST_CODE + ord(b) for piece in ids for a, b in zip(piece, piece[1:])])
         self.base = size + 5
         self.pieces = np.ones(self.base, np.int64)
         self.pieces[size + 1:] = (1, 2, 3, 4)
@@ -58,6 +62,13 @@ class PieceMerger:
         self.keys = np.array(sorted(joins), np.int64)
         self.ranks = np.array([joins[k][0] for k in self.keys.tolist()] + [UNKNOWN], np.int64)
         self.joined = np.array([joins[k][1] for k in self.keys.tolist()] + [0], np.int64)
+        # A piece may be joined everywhere at once if nothing ranks before or with it that it is a part of.
+        next_rank = np.full(self.base, UNKNOWN)
+        for side in np.divmod(self.keys, self.base):
+            np.minimum.at(next_rank, side, self.ranks[:-1])
+        tied = np.bincount([order[score] for score in scores.values()])[self.ranks[:-1]] > 1
+        self.together = np.append((next_rank[self.joined[:-1]] > self.ranks[:-1]) & ~tied, False)
+        self.reach = 2 * max(map(len, ids))
         self.longest_blank = max(len(p) for p in ids if not p.strip(SPACE))
         self.blank_pieces = {len(p) for p in ids if not p.strip(SPACE)}
 
@@ -72,10 +83,13 @@ class PieceMerger:
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, its pieces with one space before it, and whether that space stays alone."""
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbols, owner = self.symbol[codes], np.repeat(np.arange(len(words)), lengths)
+        codes = np.frombuffer((SPACE + SPACE.join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        begins = np.zeros(len(codes), bool)
+        begins[np.cumsum(lengths) - lengths] = True
+        owner = np.cumsum(begins | ~np.isin(np.roll(codes, 1) * LAST_CODE + codes, self.beside)) - 1  # a part of a word
+        symbols, first_parts = self.symbol[codes], owner[begins]
         joins = self.pairs(symbols, owner, np.arange(len(symbols)))
-        count, alone = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        count, alone = np.zeros(owner[-1] + 1, np.int64), np.zeros(owner[-1] + 1, bool)
         while len(symbols):
             first = np.flatnonzero(np.diff(owner, prepend=-1))
             lengths = np.diff(first, append=len(symbols))
@@ -87,7 +101,11 @@ class PieceMerger:
                 count[ended] = np.add.reduceat(self.pieces[symbols], first)[over]
                 alone[ended] = symbols[first[over]] == self.space
             spots = np.flatnonzero((rank == np.repeat(best, lengths)) & (rank != UNKNOWN))
-            spots = spots[np.diff(owner[spots], prepend=-1) != 0]  # the leftmost such pair of each word
+            # Such pairs may overlap, as in a run of one letter: from the left, every second one joins.
+            run = np.maximum.accumulate(np.where(np.diff(spots, prepend=-2) > 1, np.arange(len(spots)), 0))
+            # Others wait for the pair on their left, unless it is too far away for its piece to reach them.
+            leftmost = (np.diff(owner[spots], prepend=-1) != 0) | (np.diff(spots, prepend=0) > self.reach)
+            spots = spots[leftmost | self.together[joins[spots]] & ((np.arange(len(spots)) - run) % 2 == 0)]
             symbols[spots] = self.joined[joins[spots]]
             keep = np.repeat(~over, lengths)
             keep[spots + 1] = False
@@ -97,20 +115,15 @@ class PieceMerger:
                 joins[spots] = self.pairs(symbols, owner, spots)
                 before = spots[spots > 0] - 1
                 joins[before] = self.pairs(symbols, owner, before)
-        return count, alone
+        return np.add.reduceat(count, first_parts), alone[first_parts]
 
     def count(self, words: list[str]) -> list[int]:
-        """Pieces of each word with one space before it.
-
-        Merging in step takes a round for each join of the longest word, so the few words
-        of more than ``LONG`` characters are left to the model itself.
-        """
-        counts = self.merge([w if len(w) <= LONG else "" for w in words])[0].tolist()
-        return [n if len(w) <= LONG else len(self.model.encode(w)) for n, w in zip(counts, words, strict=True)]
+        """Pieces of each word with one space before it."""
+        return self.merge(words)[0].tolist()
 
     def stands_alone(self, word: str) -> bool:
         """Whether the space before ``word`` is a piece of its own."""
-        return self.model.encode(word, out_type=str)[0] == SPACE if len(word) > LONG else bool(self.merge([word])[1][0])
+        return bool(self.merge([word])[1][0])
 
     def blank(self, length: int) -> int:
         """Pieces of a run of spaces: they all rank alike, so the leftmost pair joins first."""

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm import (language, mixing, packing, passages, personal_data, repetition, simhash, syncmers,
                           token_counts, warc)
@@ -261,8 +262,81 @@ def test_pipeline_stages(spark, sf0001, docs, none):
     import corpus_pipeline
 
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+    # Extra columns with the names of the stages' own results keep their values.
+    names = ("score", "spans", "redacted", "lang_pred", "fingerprint", "component_id", "row", "key", "copies", "size")
+    values = {name: f"own {name}" for name in names}
+    extra = docs.drop("start").withColumns({name: F.lit(value) for name, value in values.items()})
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        for table in (docs, none):
-            assert stage(spark, table, sf0001).columns == docs.columns
-            stage(spark, table, sf0001).count()
-    assert os.environ["TOKENIZER_DIR"]
+        for table in (extra, extra.limit(0)):
+            found = stage(spark, table, sf0001)
+            assert found.columns == extra.columns
+            assert all(r[name] == value for r in found.collect() for name, value in values.items())
+    pieces = corpus_pipeline.pack_sequences(spark, extra, sf0001).toPandas()
+    assert set(pieces["doc_id"]) == {r[0] for r in ROWS} and corpus_pipeline.pack_sequences(spark, none, sf0001).count() == 0
+
+
+def test_a_common_fingerprint_is_split(spark):
+    adaptive = "spark.sql.adaptive."
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", f"{adaptive}skewJoin.skewedPartitionThresholdInBytes": "16k",
+                f"{adaptive}skewJoin.skewedPartitionFactor": "1.5", f"{adaptive}advisoryPartitionSizeInBytes": "16k",
+                f"{adaptive}coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table = spark.range(0, 60_000, 1, 16).select(F.xxhash64("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a copied text")
+                                           .otherwise(F.concat(F.lit("text "), F.md5(F.col("id").cast("string")))).alias("text"))
+        sizes = Counter(r[1] for r in simhash.near_duplicates(table).select("doc_id", F.spark_partition_id()).collect())
+        assert sizes.total() == 60_000 and max(sizes.values()) < 40_000
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_fingerprints_bit_by_bit():
+    from xxhash import xxh64
+
+    draw = random.Random(11)
+    for text in ["", " ", "One", "one TWO", "É é"] + [sentence(i, draw.randint(1, 60)).title() for i in range(50)]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text, 3) == bits
+
+
+def test_long_words_and_texts_without_spaces():
+    from sentencepiece import SentencePieceProcessor
+
+    file, draw = tokenizer_file("piece_bpe_32k.model"), random.Random(12)
+    merger, model = token_counts.PieceMerger(file), SentencePieceProcessor(model_file=file)
+    texts = [letters * n for letters in ("x", "=", "ab", "the", "aab") for n in (1, 2, 3, 7, 500, 3000)]
+    texts += ["".join(draw.choice("etaoinshrdlu0中") for _ in range(9000)), sentence(13, 3000).replace(" ", "")]
+    assert token_counts.piece_counts(texts, merger, WordTable(merger.count)) == [len(x) for x in model.encode(texts)]
+
+
+def test_word_line_and_symbol_counts():
+    draw = random.Random(14)
+    texts = ["".join(draw.choice(["a", "bc", "é", "#", "*|", " ", " ", "\n", "\n", "\t"]) for _ in range(40)) for _ in range(300)]
+    counts = repetition.repetition_counts(texts)
+    for text, row in zip(texts, counts.to_dict("records"), strict=True):
+        lines = [line for line in text.split("\n") if line.split()]
+        assert row["word_chars"] == sum(map(len, text.split())) and row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+        assert row["n_dup_lines"] == len(lines) - len(set(lines))
+
+
+def test_packed_pieces_hold_their_documents_ids(docs):
+    import zlib
+
+    from tokenizers import Tokenizer
+
+    same = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    ids = {r[0]: np.array(same.encode(r[1] or "", add_special_tokens=False).ids + [0], "<u4") for r in ROWS}
+    for r in packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect():
+        assert r["ids_crc32"] == zlib.crc32(ids[r["doc_id"]][r["start"]:r["start"] + r["length"]].tobytes())
+
+
+def test_rare_languages_keep_their_words(spark):
+    rows = [(sentence(i, 300), "en") for i in range(200)] + [("zwölf boxkämpfer jagen viktor quer", "de"), ("über den großen sylter deich", "de")]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.predict(["Viktor jagt über den Deich", sentence(999, 20)])[0] == ["de", "en"]

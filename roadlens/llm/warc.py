@@ -1,61 +1,73 @@
 """WARC archives of web pages, written and read back in pieces of bounded size.
 
-Archives are gzipped WARC 1.1 files. A page whose payload equals that of an earlier one is
-a revisit record that only refers to it. Reading gives a table of chunks: a record's payload
-comes as rows of record identifier and chunk number, each with the length and the SHA-256
-digest of the payload up to there. The last chunk of a record has its full digest. Spark reads and
-writes the files, in any store it knows. It reads them line by line, so a task holds a whole
-line at once, and with it the whole payload of a page without line feeds.
+Archives are WARC 1.1 files with one gzip member for each record, the layout that common
+readers expect. A page whose payload equals that of an earlier one is a revisit record that
+only refers to it. Reading gives a table of chunks: a record's payload comes as rows of
+record identifier and chunk number, each with the length and the SHA-256 digest of the payload
+up to there. The last chunk of a record has its full digest. Each task reads its files in
+fixed-size blocks straight from the shared store, so it never holds a whole record.
 """
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from typing import BinaryIO
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.session import cut_lineage, output_dir
 from roadlens.sources.tables import read_table
 
+from .texts import limit_batches
+
 END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+BLOCK = 1 << 20
 #: Columns of the chunk table.
 CHUNKS = ("record_id string, record_type string, refers_to string, header_digest string, chunk long, "
           "data binary, bytes_so_far long, digest_so_far string, last boolean")
 
 
+def store_of(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path or address, and the path within it."""
+    return FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
 def first_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of every page whose payload an earlier page has, by its ``digest``."""
+    """(page_id, refers_to) of every page whose payload an earlier page has, by its ``digest``.
+
+    The first pages are stored before the join, so that a payload with very many copies is split.
+    """
     large = pages.filter(F.col("payload_bytes") >= least_bytes).select("page_id", "digest")
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return large.join(first, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
-
+    return large.join(cut_lineage(first), "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
 
-def record_text(date: str) -> Column:
-    """A page's record, without the two line ends that close it."""
-    def line(name: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
 
-    def urn(page: str) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("")), F.lit(">"))
+def record_parts(page: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None, date: str) -> Iterator[bytes]:
+    """A page's record in pieces: its headers, the payload unless the page is a revisit, and the end."""
+    def urn(name: int | None) -> str:
+        return f"<urn:page:{'' if name is None else name}>"
 
-    revisit = F.col("refers_to").isNotNull()
-    http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
-                    F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
-    body = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
-    url = F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")  # a line end would begin a new header
-    return F.concat(
-        F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn("page_id")), line("WARC-Date", F.lit(date)), line("WARC-Target-URI", url),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        F.when(revisit, F.concat(line("WARC-Refers-To", urn("refers_to")), line("WARC-Profile", F.lit(REVISIT_PROFILE))))
-         .otherwise(""),
-        F.lit("Content-Type: application/http; msgtype=response\r\n"),
-        line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"), body)
+    revisit = refers_to is not None
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
+    address = re.sub(r"\s", "%20", url or "")  # a line end would begin a new header
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {urn(page)}", f"WARC-Date: {date}",
+             f"WARC-Target-URI: {address}", f"WARC-Payload-Digest: sha256:{digest}"]
+    if revisit:
+        lines += [f"WARC-Refers-To: {urn(refers_to)}", f"WARC-Profile: {REVISIT_PROFILE}"]
+    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + (0 if revisit else len(html))}"]
+    yield "\r\n".join(lines).encode() + END + http
+    for at in range(0, 0 if revisit else len(html), BLOCK):
+        yield html[at:at + BLOCK]
+    yield END
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: str = "1970-01-01T00:00:00Z") -> None:
@@ -64,12 +76,44 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 100, date: st
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the smallest
     page_id is a response and the others revisit it. A null html is an empty payload, a null
     url an empty one, and a page without an id is always a response. Rows that repeat a
-    page_id are written as often. ``date`` is the time of capture that the records name.
+    page_id are written as often, and an empty table gives an empty folder. ``date`` is the
+    time of capture that the records name. A task names its file when it is complete, so one
+    that is run again replaces it.
     """
     full = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumns(
         {"payload_bytes": F.octet_length("html"), "digest": F.sha2("html", 256)})
-    records = full.join(first_copies(full, least_bytes), "page_id", "left").select(record_text(date).alias("value"))
-    records.write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
+    records = full.join(first_copies(full, least_bytes), "page_id", "left").select(
+        "page_id", "url", F.col("html").cast("binary").alias("html"), "digest", "refers_to")
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = store_of(path)
+        name, count = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        unfinished = f"{folder}/_{uuid4().hex}"
+        with store.open_output_stream(unfinished, compression=None) as file:
+            for batch in batches:
+                for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                    member = zlib.compressobj(wbits=31)
+                    for part in record_parts(*row, date):
+                        file.write(member.compress(part))
+                    file.write(member.flush())
+                    count += 1
+        store.move(unfinished, name)
+        yield pa.RecordBatch.from_pydict({"records": [count]})
+
+    store, folder = store_of(path)
+    store.create_dir(folder)
+    records.mapInArrow(write, "records long").agg(F.sum("records")).collect()
+
+
+def unzipped(file: BinaryIO) -> Iterator[bytes]:
+    """The contents of a gzip file of any number of members, at most ``BLOCK`` bytes at a time."""
+    member = zlib.decompressobj(31)
+    while data := file.read(BLOCK):
+        while data:
+            yield member.decompress(data, BLOCK)
+            data = member.unconsumed_tail
+            if member.eof:
+                data, member = member.unused_data, zlib.decompressobj(31)
 
 
 class Input:
@@ -130,11 +174,11 @@ def read_records(parts: Iterable[bytes], chunk_bytes: int) -> Iterator[tuple]:
         source.until(END)
 
 
-def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20, rows: int = 256) -> DataFrame:
+def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = BLOCK, rows: int = 256) -> DataFrame:
     """The payloads of the gzipped archives in ``path`` as a table of chunks (see ``CHUNKS``).
 
-    Each file is read from its start to its end by one task, line by line. A record without
-    a payload has one empty chunk. ``rows`` is the number of chunks handed on at once.
+    Each file is read from its start to its end by one task. A record without a payload has
+    one empty chunk. ``rows`` is the number of chunks handed on at once.
     """
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, CHUNKS.split(", "))])
@@ -144,16 +188,20 @@ def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = 1 << 20, rows
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
-        for row in read_records((b"\n".join([*lines.column(0).to_pylist(), b""]) for lines in batches), chunk_bytes):
-            found.append(row)
-            if len(found) == rows or len(row[5]) == chunk_bytes:
-                yield batch(found)
-                found = []
+        for name in (name for files in batches for name in files.column(0).to_pylist()):
+            store, file = store_of(name)
+            with store.open_input_stream(file, compression=None) as opened:
+                for row in read_records(unzipped(opened), chunk_bytes):
+                    found.append(row)
+                    if len(found) == rows or len(row[5]) == chunk_bytes:
+                        yield batch(found)
+                        found = []
         if found:
             yield batch(found)
 
-    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").cast("binary"))
-    return lines.mapInArrow(read, CHUNKS)
+    # Only the names are read here: Spark leaves out the contents, and shares out the files by size.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path).select("path")
+    return files.mapInArrow(read, CHUNKS)
 
 
 def archive_report(chunks: DataFrame) -> DataFrame:
@@ -168,8 +216,8 @@ def archive_report(chunks: DataFrame) -> DataFrame:
     records = cut_lineage(chunks.filter("last").select(
         page("record_id").alias("page_id"), "bytes_so_far", "digest_so_far", "header_digest", "record_type",
         page("refers_to").alias("refers_to")))
-    sources = records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("bytes_so_far").alias("source_bytes"))
+    sources = cut_lineage(records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to")).agg(
+        F.max("bytes_so_far").alias("source_bytes")))
     revisit = F.col("record_type") == "revisit"
     return records.join(sources, "refers_to", "left").select(
         "page_id", F.when(revisit, F.col("source_bytes")).otherwise(F.col("bytes_so_far")).alias("payload_bytes"),
@@ -179,6 +227,7 @@ def archive_report(chunks: DataFrame) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to archives in the shared folder, read them back and report on each page."""
+    limit_batches(spark)
     path = output_dir(spark, "archives", uuid4().hex)
     write_archives(read_table(spark, folder, "pages"), path)
     return archive_report(read_chunks(spark, path))

@@ -207,6 +207,42 @@ def test_archives_round_trip(spark, tmp_path):
         assert read[f"urn:page:{page}"] == (b"" if page in (7, 9) else payload)
 
 
+def test_archives_have_a_gzip_member_for_each_record(spark, tmp_path):
+    import zlib
+
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(50)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "new"))
+    members = 0
+    for file in (tmp_path / "new").glob("*.warc.gz"):
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            record = member.decompress(data)
+            assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") and member.eof
+            data, members = member.unused_data, members + 1
+    assert members == 50
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.archive_report(warc.read_chunks(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_long_lines_are_read_in_bounded_memory(tmp_path):
+    import tracemalloc
+    import zlib
+
+    size = 200_000_000  # a page of one line
+    member = zlib.compressobj(1, wbits=31)
+    with open(tmp_path / "long.warc.gz", "wb") as file:
+        for part in warc.record_parts(1, "u", b"x" * size, "", None, "1970-01-01T00:00:00Z"):
+            file.write(member.compress(part))
+        file.write(member.flush())
+    tracemalloc.start()
+    with open(tmp_path / "long.warc.gz", "rb") as file:
+        total = sum(len(row[5]) for row in warc.read_records(warc.unzipped(file), 1 << 20))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == size and most < 20_000_000
+
+
 def test_shared_passages_against_all_windows(spark, docs, none):
     seen = Counter()
     texts = {r[0]: (r[1] or "").split() for r in ROWS}

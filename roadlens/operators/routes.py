@@ -58,25 +58,51 @@ def great_circle_metres(lon1: Column, lat1: Column, lon2: Column, lat2: Column)
     return 2 * EARTH_RADIUS_METRES * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def road_speed_profile(traj: DataFrame, bbox: tuple[float, float, float, float] = CITY_BBOX,
-                       utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
-    """Mean driving speed on every road by local hour, from neighbouring fixes on the same road.
+def driven_pairs(traj: DataFrame, bbox: tuple[float, float, float, float] = CITY_BBOX) -> DataFrame:
+    """Each two neighbouring fixes of a trip on the same road: way_id, tms (of the first), metres
+    and seconds between them, and ``devid`` if the trips have it.
 
     Fixes need all four values, a place in the box (min_lon, min_lat, max_lon, max_lat) and
-    growing times. Lists of unequal length are read as far as all reach. The pairs are summed
-    by road and hour within each task before the shuffle.
+    growing times. Lists of unequal length are read as far as all reach.
     """
     west, south, east, north = bbox
     fixes = F.arrays_zip("lon", "lat", "tms", "roads")
-    pairs = (traj.select(F.inline(_neighbours(fixes))).select(
-        *[F.col(end)[name].alias(f"{name}{end}") for end in ("0", "1") for name in ("lon", "lat", "tms", "roads")]))
+    device = [c for c in ("devid",) if c in traj.columns]
+    pairs = (traj.select(*device, F.inline(_neighbours(fixes))).select(*device, *[
+        F.col(end)[name].alias(f"{name}{end}") for end in ("0", "1") for name in ("lon", "lat", "tms", "roads")]))
     # NaN is greater than any number, so the upper limits leave it out.
     usable = (F.col("roads0") == F.col("roads1")) & (F.col("tms1") > F.col("tms0"))
     for end in ("0", "1"):
         usable &= (F.col(f"lon{end}").between(west, east) & F.col(f"lat{end}").between(south, north)
                    & (F.abs(f"tms{end}") < float("inf")))
-    sums = pairs.filter(usable).groupBy(F.col("roads0").alias("way_id"), TP.local_hour("tms0", utc_offset).alias("hour")).agg(
-        F.count(F.lit(1)).alias("pair_count"),
-        F.sum(great_circle_metres(F.col("lon0"), F.col("lat0"), F.col("lon1"), F.col("lat1"))).alias("distance_m"),
-        F.sum(F.col("tms1") - F.col("tms0")).alias("drive_seconds"))
+    return pairs.filter(usable).select(
+        *device, F.col("roads0").alias("way_id"), F.col("tms0").alias("tms"),
+        great_circle_metres(F.col("lon0"), F.col("lat0"), F.col("lon1"), F.col("lat1")).alias("metres"),
+        (F.col("tms1") - F.col("tms0")).alias("seconds"))
+
+
+def road_speed_profile(pairs: DataFrame, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
+    """Mean speed of ``driven_pairs`` on every road by local hour.
+
+    The pairs are summed by road and hour within each task before the shuffle.
+    """
+    sums = pairs.groupBy("way_id", TP.local_hour("tms", utc_offset).alias("hour")).agg(
+        F.count(F.lit(1)).alias("pair_count"), F.sum("metres").alias("distance_m"), F.sum("seconds").alias("drive_seconds"))
     return sums.withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("drive_seconds"))
+
+
+def speed_limits(ways: DataFrame) -> DataFrame:
+    """(way_id, limit_kmh) of every way whose ``maxspeed`` tag is a plain number."""
+    limit = F.regexp_extract(F.try_element_at("tags", F.lit("maxspeed")), r"^\s*([0-9]+)\s*$", 1)
+    return (ways.select(F.col("id").alias("way_id"), limit.try_cast("double").alias("limit_kmh"))
+            .filter("limit_kmh IS NOT NULL").dropDuplicates(["way_id"]))
+
+
+def report_speeding(pairs: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per driver: seconds on roads with a speed limit, those above it, and the largest excess."""
+    speed = 3.6 * F.col("metres") / F.col("seconds")
+    excess = F.greatest(speed - F.col("limit_kmh"), F.lit(0.0))
+    return (pairs.filter("devid IS NOT NULL").join(limits, "way_id").groupBy("devid").agg(
+        F.sum("seconds").alias("limited_seconds"),
+        F.sum(F.when(speed > F.col("limit_kmh"), F.col("seconds")).otherwise(0.0)).alias("speeding_seconds"),
+        F.max(excess).alias("max_excess_kmh")))

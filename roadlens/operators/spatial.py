@@ -249,6 +249,45 @@ def approx_district_distinct_drivers(pickups: DataFrame, shapes: DataFrame,
                   .withColumn("distinct_devices", F.coalesce("distinct_devices", F.lit(0)).cast("bigint")))
 
 
+def pickup_hotspots(pickups: DataFrame, cells: tuple[int, int, int, int] = (6275, 2225, 6374, 2324),
+                    cell_millionths: int = 20_000, least_z: float = 2.576, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
+    """Grid cells and local hours in which significantly more trips start than elsewhere.
+
+    ``cells`` is the range of the grid (first x, first y, last x, last y) in cells of
+    ``cell_millionths`` millionths of a degree. The score is Getis-Ord Gi*: pickups of a cell
+    and its neighbours in place and hour against those of all cells, empty ones included.
+    """
+    x0, y0, x1, y1 = cells
+
+    def cell(c: str) -> Column:
+        return F.floor(F.round(F.col(c) * 1_000_000) / cell_millionths)
+
+    def inside(x: Column, y: Column) -> Column:
+        return x.between(x0, x1) & y.between(y0, y1)
+
+    counts = (pickups.filter("tms IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)")
+              .groupBy(cell("lon").alias("x"), cell("lat").alias("y"), TP.local_hour("tms", utc_offset).alias("h"))
+              .agg(F.count(F.lit(1)).alias("own")).filter(inside(F.col("x"), F.col("y"))))
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = counts
+    for axis in ("x", "y", "h"):
+        around = around.withColumn(f"d{axis}", F.explode(steps))
+    own = F.when((F.col("dx") == 0) & (F.col("dy") == 0) & (F.col("dh") == 0), F.col("own")).otherwise(0)
+    blocks = (around.select((F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"),
+                            F.pmod(F.col("h") + F.col("dh"), F.lit(24)).alias("h"), F.col("own").alias("near"), own.alias("own"))
+              .filter(inside(F.col("x"), F.col("y")))
+              .groupBy("x", "y", "h").agg(F.sum("near").alias("b"), F.sum("own").alias("own")))
+    n = 24.0 * (x1 - x0 + 1) * (y1 - y0 + 1)
+    totals = counts.agg((F.sum("own") / n).alias("m"), (F.sum(F.col("own") * F.col("own")) / n).alias("squares"))
+    m, squares = (totals.select(c).scalar() for c in ("m", "squares"))
+    # A block at the grid's border lacks the cells beyond it.
+    w = 3 * (3 - F.col("x").isin(x0, x1).cast("int")) * (3 - F.col("y").isin(y0, y1).cast("int"))
+    spread = F.sqrt(squares - m * m) * F.sqrt((n * w - w * w) / (n - 1))
+    return (blocks.withColumn("z_score", F.try_divide(F.col("b") - m * w, spread)).filter(F.col("z_score") >= least_z)
+            .select(F.col("x").cast("int").alias("cell_x"), F.col("y").cast("int").alias("cell_y"),
+                    F.col("h").cast("int").alias("hour"), F.col("own").alias("pickup_count"), "z_score"))
+
+
 def pickup_extent(pickups: DataFrame) -> DataFrame:
     """Bounding coordinates over non-null, non-NaN values, and the row count."""
     def clean(c: str) -> Column:

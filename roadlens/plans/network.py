@@ -89,7 +89,18 @@ def check_matched_routes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def road_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean driving speed on every road for each hour of the day."""
-    return R.road_speed_profile(read_table(spark, base_dir, "trajectories", ("lon", "lat", "tms", "roads")))
+    return R.road_speed_profile(R.driven_pairs(read_table(spark, base_dir, "trajectories", ("lon", "lat", "tms", "roads"))))
+
+
+def report_speeding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each driver drove faster than the roads' speed limits.
+
+    The limits are written as a table first: Spark then knows their size and can choose to
+    send them to all tasks, or to shuffle both sides and split busy roads.
+    """
+    limits = sinks.write_table(R.speed_limits(read_table(spark, base_dir, "ways")), output_dir(spark, "staging", "speed_limits"))
+    trips = read_table(spark, base_dir, "trajectories", ("devid", "lon", "lat", "tms", "roads"))
+    return R.report_speeding(R.driven_pairs(trips), spark.read.parquet(limits))
 
 
 OUTPUT_COLUMNS = {

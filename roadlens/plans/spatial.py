@@ -50,6 +50,11 @@ def unmatched_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.unmatched_pickups(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 
+def pickup_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places and hours in which significantly more trips start than elsewhere."""
+    return SP.pickup_hotspots(_pickups(spark, base_dir))
+
+
 def pickup_extent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounding coordinates and row count of the pickups, for the run log."""
     return SP.pickup_extent(_pickups(spark, base_dir))

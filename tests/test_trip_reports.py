@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.operators import overlaps, routes
+from roadlens.operators import overlaps
 from roadlens.operators.requests import answer_requests
 from roadlens.plans import fatigue, marts, network, spatial as spatial_jobs, trips
 from roadlens.sources import history
@@ -116,8 +116,8 @@ def test_matched_routes(spark, folder):
     assert got == want and (folder.endswith("odd") or sum(w[2] for w in want.values()))
 
 
-def test_road_speeds(spark, folder):
-    want = defaultdict(lambda: [0, 0.0, 0.0])
+def plain_pairs(folder: str):
+    """(devid, road, time, metres, seconds) of each two usable neighbouring fixes."""
     for r in table(folder, "trajectories"):
         fixes = list(zip(*(r[c] or [] for c in ("lon", "lat", "tms", "roads"))))
         for a, b in zip(fixes, fixes[1:]):
@@ -126,16 +126,59 @@ def test_road_speeds(spark, folder):
             if all(125.5 <= x <= 127.5 and 44.5 <= y <= 46.5 for x, y in (a[:2], b[:2])):
                 (x1, y1), (x2, y2) = [tuple(map(math.radians, p[:2])) for p in (a, b)]
                 h = math.sin((y2 - y1) / 2) ** 2 + math.cos(y1) * math.cos(y2) * math.sin((x2 - x1) / 2) ** 2
-                row = want[a[3], int((a[2] + 8 * 3600) % DAY // 3600)]
-                row[0] += 1
-                row[1] += 2 * 6_371_000 * math.asin(math.sqrt(h))
-                row[2] += b[2] - a[2]
-    got = {(r[0], r[1]): r for r in network.road_speed_profile(spark, folder).collect()}
-    assert set(got) == set(want)
+                yield r["devid"], a[3], a[2], 2 * 6_371_000 * math.asin(math.sqrt(h)), b[2] - a[2]
+
+
+def test_road_speeds(spark, folder):
+    want = defaultdict(lambda: [0, 0.0, 0.0])
+    for _, road, at, metres, seconds in plain_pairs(folder):
+        row = want[road, int((at + 8 * 3600) % DAY // 3600)]
+        row[:] = row[0] + 1, row[1] + metres, row[2] + seconds
+    result = network.road_speed_profile(spark, folder)
+    got = {(r[0], r[1]): r for r in result.collect()}
+    assert set(got) == set(want) and "Python" not in result._jdf.queryExecution().toString()
     for key, (n, metres, seconds) in want.items():
         assert got[key]["pair_count"] == n
         assert tuple(got[key][3:]) == pytest.approx((metres, seconds, 3.6 * metres / seconds), rel=1e-9, abs=1e-6)
-    assert "Python" not in routes.road_speed_profile(spark.read.parquet(f"{folder}/trajectories.parquet"))._jdf.queryExecution().toString()
+
+
+def test_speeding(spark, folder):
+    limits = {}
+    for r in table(folder, "ways"):
+        limit = (dict(r["tags"] or ()).get("maxspeed") or "").strip()
+        if limit.isdigit():
+            limits[r["id"]] = int(limit)
+    want = defaultdict(lambda: [0.0, 0.0, 0.0])
+    for device, road, _, metres, seconds in plain_pairs(folder):
+        if device is not None and road in limits:
+            row, excess = want[device], 3.6 * metres / seconds - limits[road]
+            row[:] = row[0] + seconds, row[1] + seconds * (excess > 0), max(row[2], excess)
+    got = {r[0]: tuple(r[1:]) for r in network.report_speeding(spark, folder).collect()}
+    assert set(got) == set(want) and want
+    for device, row in want.items():
+        assert got[device] == pytest.approx(tuple(row), rel=1e-9, abs=1e-6)
+
+
+def test_hotspots(spark, folder):
+    counts = Counter()
+    for r in table(folder, "trajectories"):
+        lon, lat, tms = (r[c][0] if r[c] else None for c in ("lon", "lat", "tms"))
+        if r["roads"] and None not in (lon, lat, tms) and not math.isnan(lon + lat + tms):
+            x, y = (round(v * 1_000_000) // 20_000 for v in (lon, lat))
+            if 6275 <= x <= 6374 and 2225 <= y <= 2324:
+                counts[x, y, (int(tms) + 28_800) % DAY // 3600] += 1
+    n, total = 240_000, counts.total()
+    mean, spread = total / n, math.sqrt(sum(c * c for c in counts.values()) / n - (total / n) ** 2)
+    want = {}
+    for x, y, h in {(x + i, y + j, (h + k) % 24) for x, y, h in counts for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)}:
+        if 6275 <= x <= 6374 and 2225 <= y <= 2324:
+            block = [(a, b, (h + k) % 24) for a in range(max(x - 1, 6275), min(x + 1, 6374) + 1)
+                     for b in range(max(y - 1, 2225), min(y + 1, 2324) + 1) for k in (-1, 0, 1)]
+            w = len(block)
+            z = (sum(counts[c] for c in block) - mean * w) / (spread * math.sqrt((n * w - w * w) / (n - 1)))
+            if z >= 2.576:
+                want[x, y, h] = (counts[x, y, h], pytest.approx(z, rel=1e-6))
+    assert want and {tuple(r[:3]): tuple(r[3:]) for r in spatial_jobs.pickup_hotspots(spark, folder).collect()} == want
 
 
 def inside(x: float, y: float, parts) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import cut_lineage
+from roadlens.session import cut_lineage, drop_checkpoint
 
 MAX_TAG_LENGTH = 255
 AREA_COLUMNS = ("id", "relation_id", "member_type", "sequence_id", "tags")
@@ -106,3 +106,34 @@ def null_profile(df: DataFrame, columns: tuple[str, ...] | None = None) -> DataF
     cols = list(columns or df.columns)
     wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     return wide.unpivot([], cols, "column_name", "null_count")
+
+
+def nested_relations(members: DataFrame) -> DataFrame:
+    """(outer, inner) of every relation that lies in another one, at any depth; circles allowed.
+
+    Each round joins the pairs found so far with themselves and so doubles the depth.
+    """
+    pairs = cut_lineage(members.filter("member_type = 'R'").select(
+        F.col("relation_id").alias("outer"), F.col("member_id").alias("inner")).distinct())
+    found, before = pairs.count(), 0
+    while found > before:
+        further = pairs.select(F.col("outer").alias("inner"), F.col("inner").alias("innermost"))
+        longer = pairs.join(further, "inner").select("outer", F.col("innermost").alias("inner"))
+        last, pairs = pairs, cut_lineage(pairs.union(longer).distinct())
+        drop_checkpoint(last)
+        before, found = found, pairs.count()
+    return pairs
+
+
+def area_traffic(members: DataFrame, relations: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Per relation: its roads, those that trips drove on, and how often, nested relations included.
+
+    ``frequency`` has ``way_id`` and ``frequence``. A road counts once for each relation.
+    """
+    direct = members.filter("member_type = 'W'").select("relation_id", F.col("member_id").alias("way_id"))
+    inner = nested_relations(members).join(direct.withColumnRenamed("relation_id", "inner"), "inner")
+    roads = direct.union(inner.select(F.col("outer").alias("relation_id"), "way_id")).distinct()
+    traffic = roads.join(frequency, "way_id", "left").groupBy("relation_id").agg(
+        F.count(F.lit(1)).alias("road_count"), F.count("frequence").alias("driven_roads"), F.sum("frequence").alias("frequence"))
+    named = relations.select(F.col("id").alias("relation_id"), F.try_element_at("tags", F.lit("name")).alias("area_name"))
+    return named.join(traffic, "relation_id", "left").fillna(0, ["road_count", "driven_roads", "frequence"])

@@ -249,6 +249,39 @@ def approx_district_distinct_drivers(pickups: DataFrame, shapes: DataFrame,
                   .withColumn("distinct_devices", F.coalesce("distinct_devices", F.lit(0)).cast("bigint")))
 
 
+def forecast_district_pickups(pickups: DataFrame, shapes: DataFrame, begin: int, weeks: int = 3, prior: float = 24.0,
+                              utc_offset: int = TP.UTC_PLUS_8, **kw) -> DataFrame:
+    """Expected and actual pickups of every district in each hour of the week from ``begin`` on.
+
+    Learned from the ``weeks`` before: a district's daily pickups, spread over the hours of the
+    day as its own pickups were, and over the weekdays as those of all districts. A district
+    with few pickups leans on the hours of all districts, which count like ``prior`` of its own.
+    """
+    day, week = TP.DAY, 7 * TP.DAY
+    located = with_districts_within(pickups.filter(F.col("tms").between(begin - weeks * week, begin + week - 1)), shapes, **kw)
+    hours = (located.select(F.explode("matches").alias("d"), F.floor(F.col("tms") / TP.HOUR).alias("hour"))
+             .groupBy(F.col("d.pac").alias("pac"), "hour").agg(F.count(F.lit(1)).alias("n")))
+    hours = cut_lineage(hours.withColumns({
+        "hour_start": F.col("hour") * TP.HOUR, "h": TP.local_hour(F.col("hour") * TP.HOUR, utc_offset),
+        "weekday": F.floor(TP.local_seconds(F.col("hour") * TP.HOUR, utc_offset) / day) % 7}))
+    past = hours.filter(F.col("hour_start") < begin)
+    everyone = past.agg(F.sum("n").alias("everyone"))
+    by_hour, by_weekday = (past.groupBy(c).agg(F.sum("n").alias(f"n_{c}")) for c in ("h", "weekday"))
+    own = past.groupBy("pac").agg(F.sum("n").alias("own"))
+    own_hours = past.groupBy("pac", "h").agg(F.sum("n").alias("own_h"))
+    actual = hours.filter(F.col("hour_start") >= begin).select("pac", "hour_start", F.col("n").alias("actual_pickups"))
+    coming = shapes.select("pac", F.explode(F.sequence(
+        F.lit(begin).cast("long"), F.lit(begin + week - 1).cast("long"), F.lit(TP.HOUR).cast("long"))).alias("hour_start"))
+    coming = coming.withColumns({"h": TP.local_hour("hour_start", utc_offset),
+                                 "weekday": F.floor(TP.local_seconds("hour_start", utc_offset) / day) % 7})
+    filled = (coming.join(own, "pac", "left").join(own_hours, ["pac", "h"], "left").join(by_hour, "h", "left")
+              .join(by_weekday, "weekday", "left").join(actual, ["pac", "hour_start"], "left")
+              .fillna(0, ["own", "own_h", "n_h", "n_weekday", "actual_pickups"]).withColumn("everyone", everyone.scalar()))
+    of_day = (F.col("own_h") + prior * F.col("n_h") / F.col("everyone")) / (F.col("own") + prior)
+    expected = F.col("own") / (7 * weeks) * of_day * 7 * F.col("n_weekday") / F.col("everyone")
+    return filled.select("pac", "hour_start", "actual_pickups", F.coalesce(expected, F.lit(0.0)).alias("forecast_pickups"))
+
+
 def pickup_hotspots(pickups: DataFrame, cells: tuple[int, int, int, int] = (6275, 2225, 6374, 2324),
                     cell_millionths: int = 20_000, least_z: float = 2.576, utc_offset: int = TP.UTC_PLUS_8) -> DataFrame:
     """Grid cells and local hours in which significantly more trips start than elsewhere.

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import areas as A
+from roadlens.operators.marts import road_frequency
+from roadlens.operators.trips import trip_roads
 from roadlens.session import output_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
+from roadlens.sources.trajectories import load_trajectories
 
 
 def _members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +70,12 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.null_profile(A.untagged_members(_members(spark, base_dir)), A.AREA_COLUMNS)
 
 
+def area_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the roads of every map relation are driven, nested relations included."""
+    frequency = road_frequency(trip_roads(load_trajectories(spark, base_dir)))
+    return A.area_traffic(_members(spark, base_dir), _relations(spark, base_dir), frequency)
+
+
 def build_area_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the area table and its Parquet export, verify both against the member count."""
     members = _members(spark, base_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import spatial as SP
 from roadlens.operators import trips as T
+from roadlens.plans import ANALYSIS_AS_OF
 from roadlens.session import output_dir
 from roadlens.sources import sinks
 from roadlens.sources.tables import read_table
@@ -50,6 +51,12 @@ def unmatched_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     return SP.unmatched_pickups(_pickups(spark, base_dir), _shapes(spark, base_dir))
 
 
+def forecast_district_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected pickups of every district in each hour of the week before the analysis time,
+    learned from the three weeks before it, beside the actual ones."""
+    return SP.forecast_district_pickups(_pickups(spark, base_dir), _shapes(spark, base_dir), ANALYSIS_AS_OF - 7 * 86_400)
+
+
 def pickup_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places and hours in which significantly more trips start than elsewhere."""
     return SP.pickup_hotspots(_pickups(spark, base_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators import overlaps
 from roadlens.operators.requests import answer_requests
-from roadlens.plans import fatigue, marts, network, spatial as spatial_jobs, trips
+from roadlens.plans import areas, fatigue, marts, network, spatial as spatial_jobs, trips
 from roadlens.sources import history
 from tests.wkb_plain import parse_multipolygon
 
@@ -207,6 +207,48 @@ def test_trip_flows(spark, folder):
     assert {(r[0], r[1]): r[2] for r in spatial_jobs.district_trip_flows(spark, folder).collect()} == want
 
 
+def test_area_traffic(spark, folder):
+    direct, nested = defaultdict(set), defaultdict(set)
+    for r in table(folder, "relation_members"):
+        {"W": direct, "R": nested}.get(r["member_type"], defaultdict(set))[r["relation_id"]].add(r["member_id"])
+    driven = Counter(x for r in table(folder, "trajectories") if r["tms"] is not None for x in r["roads"] or [] if x is not None)
+    want = {}
+    for r in table(folder, "relations"):
+        seen, todo = set(), [r["id"]]
+        while todo:
+            if (one := todo.pop()) not in seen:
+                seen.add(one)
+                todo += nested[one]
+        roads = set().union(*(direct[s] for s in seen))
+        want[r["id"]] = (dict(r["tags"] or ()).get("name"), len(roads), sum(x in driven for x in roads), sum(driven[x] for x in roads))
+    assert {r["relation_id"]: (r["area_name"], r["road_count"], r["driven_roads"], r["frequence"])
+            for r in areas.area_traffic(spark, folder).collect()} == want
+
+
+def test_nesting_in_circles(spark):
+    from roadlens.operators.areas import nested_relations
+
+    pairs = [(1, 2), (2, 3), (3, 1), (4, 1), (5, 6), (6, 7), (7, 8), (8, 9), (9, 10)]
+    members = spark.createDataFrame([(*p, "R") for p in pairs] + [(1, 99, "W")], "relation_id long, member_id long, member_type string")
+    want = {(a, b) for a in (1, 2, 3, 4) for b in (1, 2, 3)} | {(a, b) for a in range(5, 10) for b in range(a + 1, 11)}
+    assert {tuple(r) for r in nested_relations(members).collect()} == want
+
+
+def test_forecast_beats_plain_ones(spark, sf001):
+    begin = 1742745600
+    rows = spatial_jobs.forecast_district_pickups(spark, sf001).collect()
+    places = [r["pac"] for r in table(sf001, "districts")]
+    assert sorted((r["pac"], r["hour_start"]) for r in rows) == sorted((p, begin + 3600 * h) for p in places for h in range(168))
+    actual = Counter()
+    for r in spatial_jobs.pickup_district(spark, sf001).join(trips.pickup_points(spark, sf001).select("traj_id", "tms"), "traj_id").collect():
+        if r["district_code"] is not None and r["tms"] is not None:
+            actual[int(r["district_code"]), r["tms"] // 3600 * 3600] += 1
+    assert all(r["actual_pickups"] == actual[r["pac"], r["hour_start"]] and 0 <= r["forecast_pickups"] < 1e6 for r in rows)
+    ours, none, last_week = (sum((f(r) - r["actual_pickups"]) ** 2 for r in rows) for f in (
+        lambda r: r["forecast_pickups"], lambda r: 0, lambda r: actual[r["pac"], r["hour_start"] - 604_800]))
+    assert ours < min(none, last_week)
+
+
 def requests_frame(spark, rows):
     return spark.createDataFrame(rows, "devid string, as_of long, days_back int, use_llm boolean")
 

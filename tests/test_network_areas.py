@@ -122,6 +122,12 @@ def test_components_long_chain(spark):
     assert set(got[v] for v in range(201)) == {0} and got[1001] == 1000
 
 
+def test_components_rounds_do_not_multiply_size_estimates(spark):
+    edges = spark.range(200).selectExpr("id AS src", "id + 1 AS dst")
+    plan = N.connected_components(edges)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes().bit_length() < 1000
+
+
 def test_components_hub_loops_and_repeats(spark):
     # A hub that is not the smallest vertex, self-loops, repeated and reversed edges.
     pairs = [(50, i) for i in range(1, 100) if i != 50] + [(7, 7), (3, 50), (50, 3), (200, 201), (201, 200), (300, 300)]

@@ -162,6 +162,16 @@ def test_near_duplicate_keys_find_every_link():
     assert all(set(a) & set(b) for a, b in zip(filed.tolist(), sought.tolist(), strict=True))
 
 
+def test_long_chains_of_revisions_keep_size_estimates_short(spark):
+    # Made-up revisions of one text; each replaces a word of the one before.
+    words, revisions = [f"w{i}" for i in range(1500)], []
+    for i in range(400):
+        words[i * 7 % 1500] = f"new{i}"
+        revisions.append((i * 149 % 400, " ".join(words)))
+    first = simhash.first_of_each_group(spark.createDataFrame(revisions, "doc_id long, text string"))
+    assert first._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 2000
+
+
 def test_near_duplicates_against_all_pairs(spark, docs, none):
     base = sentence(8, 400).split()
     rows = ROWS[:10] + [(100 + i, " ".join(base[:i * 7] + ["new"] + base[i * 7 + 1:]), "a", "en", 5) for i in range(30)]

Personal data: number patterns are tried only on numbers (op2_personal_data)

Symptom: finding personal data took 148 CPU seconds for each GB of documents, 141 of them in Python.
Evidence: a profile shows the time in the patterns for account numbers, IP addresses and local phone numbers; each starts with a look behind, so it was tried at every character of every text.
Fix: one fast search finds the numbers in a text, and the four number patterns run only there; the account pattern starts with a capital and looks behind after it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 230 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1251 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 151 -> 98 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,10 +26,13 @@ LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Numbers are matched whole, from their first digit on, so a long run of digits is read once.
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+CARD = re.compile(r"[0-9](?:[ -]?[0-9]){11,}")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The look behind comes after the first capital: a search for a set of characters is several times faster.
+IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9])")
+# From the first to the last digit of what the four kinds of numbers above consist of; 1.2.3.4 is the shortest.
+NUMBERS = re.compile(r"[0-9][0-9 ().+/-]{5,}[0-9]")
 
 #: Words that speak of a kind of data, in the languages of the corpus.
 CONTEXT = {
@@ -108,17 +111,24 @@ def is_ip(text: str) -> bool:
 
 PATTERNS = {
     "ip": (IP, is_ip),
-    "card": (CARD, lambda t: 12 <= len(d := digits(t)) <= 19 and luhn(d)),
+    "card": (CARD, lambda t: len(d := digits(t)) <= 19 and luhn(d)),
     "phone": (PHONE, lambda t: 9 <= len(digits(t)) <= 15),
     "local_phone": (LOCAL_PHONE, lambda t: 7 <= len(digits(t)) <= 12),
 }
 
 
+def numbers(text: str) -> Iterator[tuple[int, str, int]]:
+    """What ``PATTERNS`` find; they are tried only on the text's numbers, each with the sign or bracket before it."""
+    for area in NUMBERS.finditer(text):
+        for kind, (pattern, holds) in PATTERNS.items():
+            for m in pattern.finditer(text, max(0, area.start() - 1), area.end()):
+                if holds(m[0]):
+                    yield m.start(), kind, m.end()
+
+
 def find_spans(text: str) -> list[Span]:
     """All personal data in a text, by start and then in the order of ``KINDS``; offsets count characters."""
-    found = [(a, "email", b) for a, b in emails(text)] + [(a, "iban", b) for a, b in accounts(text)]
-    for kind, (pattern, holds) in PATTERNS.items():
-        found += [(m.start(), kind, m.end()) for m in pattern.finditer(text) if holds(m[0])]
+    found = [(a, "email", b) for a, b in emails(text)] + [(a, "iban", b) for a, b in accounts(text)] + [*numbers(text)]
     spans = []
     for start, kind, end in found:
         before = re.findall(r"[^\W\d_][\w-]*", text[max(0, start - NEAR):start].lower())

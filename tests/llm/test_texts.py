@@ -131,6 +131,25 @@ def test_account_numbers_between_other_capitals_and_digits():
     assert not list(personal_data.accounts("GB83 WEST 1234 5698 7654 32 OK"))
 
 
+def test_numbers_are_those_of_the_whole_text():
+    """Looking only at a text's numbers finds what the patterns find in all of it, whatever stands around them."""
+    account = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+    draw = random.Random(8)
+    # Invented pieces of numbers, some with right checksums.
+    parts = ["a", "X", " ", " ", ".", "-", "/", "+", "(", ")", "\n", "é", "٣", "1", "25", "020", "555 0199", "1.2.3.4",
+             "4111 1111 1111 1111", "+1 202-555-0123", "GB82 WEST 1234 5698 7654 32", "AB12"]
+    seen = Counter()
+    for _ in range(5000):
+        text = "".join(draw.choice(parts) for _ in range(draw.randint(0, 20)))
+        plain = [(m.start(), kind, m.end()) for kind, (pattern, holds) in personal_data.PATTERNS.items()
+                 for m in pattern.finditer(text) if holds(m[0])]
+        assert sorted(personal_data.numbers(text)) == sorted(plain), text
+        assert personal_data.IBAN.findall(text) == account.findall(text), text
+        seen.update(kind for _, kind, _ in plain)
+    assert set(seen) == set(personal_data.PATTERNS)
+    assert not list(personal_data.numbers("")) and not list(personal_data.numbers("in 2024, 15 of 300"))
+
+
 def test_languages_on_held_out_texts(spark, docs, none):
     draw = random.Random(7)
     letters = {"xx": "abcdef", "yy": "uvwxyz"}

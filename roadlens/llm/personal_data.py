Personal data: texts without any sign of it stay in Arrow (op2_personal_data)

Symptom: with patterns on numbers only, the job still took 38 CPU seconds for each GB of documents, 30 of them in Python.
Evidence: every text became a Python string and was searched for numbers and account numbers, though many have neither these nor an @.
Fix: Arrow searches each batch once for an @, a number or the start of an account number; only texts with one of them are read in Python.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 230 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1251 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 34 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 151 -> 98 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,6 +14,8 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ IBAN = re.compile(r"[A-Z](?<![A-Za-z0-9][A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9])")
 # From the first to the last digit of what the four kinds of numbers above consist of; 1.2.3.4 is the shortest.
 NUMBERS = re.compile(r"[0-9][0-9 ().+/-]{5,}[0-9]")
+# Every text with personal data has one of these: the sign of an address, the start of an account number or a number.
+SIGNS = "@|[A-Z]{2}[0-9]{2}|" + NUMBERS.pattern
 
 #: Words that speak of a kind of data, in the languages of the corpus.
 CONTEXT = {
@@ -138,6 +142,14 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def spans_of_all(texts: pa.Array) -> Iterator[list[Span]]:
+    """``find_spans`` of each text; texts without any of ``SIGNS`` never leave Arrow. A null text has no spans."""
+    signs = pc.match_substring_regex(texts, SIGNS)
+    signed = iter(texts.filter(signs).to_pylist())
+    for sign in signs.to_pylist():
+        yield find_spans(next(signed)) if sign else []
+
+
 def redact(text: str, spans: list[Span]) -> str:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     parts, done = [], 0
@@ -192,17 +204,18 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     four kinds that need no context.
     """
     counts = [f"n_{kind}" for kind in BASE]
+    row = pa.struct([("doc_id", pa.int64()), *((c, pa.int64()) for c in counts),
+                     ("base_sha256", pa.string()), ("spans", pa.string())])
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for name, text in zip(batch["doc_id"], batch["text"], strict=True):
-                spans = find_spans(text)
+            for name, spans in zip(batch["doc_id"].to_pylist(), spans_of_all(batch["text"]), strict=True):
                 texts = [f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in spans]
                 base = ",".join(t for t, s in zip(texts, spans, strict=True) if s.kind < len(BASE))
                 kinds = [s.kind for s in spans]
                 rows.append((name, *map(kinds.count, range(len(BASE))), sha256(base.encode()).hexdigest(), ",".join(texts)))
-            yield pd.DataFrame(rows, columns=["doc_id", *counts, "base_sha256", "spans"])
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row))
 
     schema = f"doc_id long, {', '.join(f'{c} long' for c in counts)}, base_sha256 string, spans string"
-    return documents(spark, folder, "doc_id", "text").mapInPandas(report, schema)
+    return documents(spark, folder, "doc_id", "text").mapInArrow(report, schema)

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,10 +147,35 @@ def test_numbers_are_those_of_the_whole_text():
         assert sorted(personal_data.numbers(text)) == sorted(plain), text
         assert personal_data.IBAN.findall(text) == account.findall(text), text
         seen.update(kind for _, kind, _ in plain)
+        assert [*personal_data.spans_of_all(pa.array([text]))] == [personal_data.find_spans(text)]
     assert set(seen) == set(personal_data.PATTERNS)
     assert not list(personal_data.numbers("")) and not list(personal_data.numbers("in 2024, 15 of 300"))
 
 
+def test_personal_data_of_a_folder(spark, tmp_path):
+    # Invented documents: null, empty, without any number, repeated ids, a missing id beside a large one.
+    rows = [(1, None), (2, ""), (3, "no number at all, é"), (4, "a.b@c.example or 10.0.0.1"), (4, "a.b@c.example or 10.0.0.1"),
+            (4, "call +1 202-555-0123"), (None, "iban GB82 WEST 1234 5698 7654 32"), (2**60 + 1, "in 2024"), (5, "tel 020 555 0199")]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    found = personal_data.document_personal_data(spark, str(tmp_path)).collect()
+    spans = [personal_data.find_spans(text or "") for _, text in rows]
+    assert [(r["doc_id"], r["spans"]) for r in found] == [
+        (name, ",".join(f"{personal_data.KINDS[s.kind]}:{s.start}:{s.end}" for s in some)) for (name, _), some in zip(rows, spans, strict=True)]
+    assert [r["n_email"] + r["n_ip"] + r["n_card"] + r["n_phone"] for r in found] == [0, 0, 0, 2, 2, 1, 0, 0, 0]
+    assert found[0]["base_sha256"] == found[6]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_only_texts_with_a_sign_of_personal_data_are_read(monkeypatch):
+    texts = [None, "", "no number", "in 2024, 15 of 300", "GB82WEST12345698765432", "a@b.example", "1.2.3.4", "tel 020 5550"]
+    read = []
+    monkeypatch.setattr(personal_data, "find_spans", lambda text: read.append(text) or [])
+    assert [*personal_data.spans_of_all(pa.array(texts))] == [[]] * len(texts)
+    assert read == texts[4:]
+    read.clear()
+    assert [*personal_data.spans_of_all(pa.array(texts).slice(3))] == [[]] * 5
+    assert read == texts[4:]
+
+
 def test_languages_on_held_out_texts(spark, docs, none):
     draw = random.Random(7)
     letters = {"xx": "abcdef", "yy": "uvwxyz"}
